@@ -190,3 +190,57 @@ def lasso_forecast(spark: SparkSession, data_dir: str, k: int = 5, train=(200801
                    test=(201226, 201401), alpha: float = 0.1) -> DataFrame:
     """The same forecast with an L1 penalty; nonzero coefficients per article are logged."""
     return selected_article_forecast(spark, data_dir, k, train, test, alpha=alpha)[0]
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+TOP_CORRELATED_ARTICLES_SQL = "WITH " + I.API_PANEL_SQL + "," + I.ILI_TARGET_SQL + """,
+pairs AS (
+  SELECT p.article, p.value AS x, t.target AS y
+  FROM scaled_api p JOIN ili_target t ON t.epiweek = p.epiweek
+  WHERE p.epiweek BETWEEN 200801 AND 201401
+    AND p.epiweek NOT BETWEEN 200914 AND 200939 AND p.epiweek NOT BETWEEN 201250 AND 201310
+),
+r AS (
+  SELECT article, regr_count(y, x) AS paired_weeks,
+         CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) * regr_syy(y, x) > 0
+              THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r
+  FROM pairs GROUP BY article
+)
+SELECT CAST(row_number() OVER (ORDER BY r DESC, article) AS INTEGER) AS rank, article, r, paired_weeks
+FROM r WHERE r IS NOT NULL ORDER BY r DESC, article LIMIT 5"""
+
+PER_ARTICLE_FORECAST_SQL = "WITH " + I.API_PANEL_SQL + "," + I.ILI_TARGET_SQL + """,
+kept AS (SELECT * FROM scaled_api
+         WHERE epiweek NOT BETWEEN 200914 AND 200939 AND epiweek NOT BETWEEN 201250 AND 201310),
+feat AS (
+  SELECT article, epiweek, lag(value, 1) OVER (PARTITION BY article ORDER BY epiweek) AS x,
+         row_number() OVER (PARTITION BY article ORDER BY epiweek) AS rn
+  FROM kept
+),
+rows AS (
+  SELECT f.article, f.epiweek, f.x, t.target AS y FROM feat f JOIN ili_target t ON t.epiweek = f.epiweek
+  WHERE f.rn > 1 AND f.x IS NOT NULL AND t.target IS NOT NULL
+    AND f.epiweek NOT BETWEEN 200914 AND 200939 AND f.epiweek NOT BETWEEN 201250 AND 201310
+),
+fit AS (
+  SELECT article,
+         coalesce(regr_slope(y, x) FILTER (WHERE epiweek BETWEEN 200801 AND 201401), 0) AS slope,
+         coalesce(regr_intercept(y, x) FILTER (WHERE epiweek BETWEEN 200801 AND 201401),
+                  avg(y) FILTER (WHERE epiweek BETWEEN 200801 AND 201401)) AS intercept,
+         count(*) FILTER (WHERE epiweek BETWEEN 200801 AND 201401) AS train_weeks
+  FROM rows GROUP BY article
+),
+scored AS (
+  SELECT f.article, f.slope, f.intercept, f.train_weeks,
+         avg(power(r.y - (f.intercept + f.slope * r.x), 2)) FILTER (WHERE r.epiweek BETWEEN 201401 AND 201652) AS mse,
+         sum(power(r.y - (f.intercept + f.slope * r.x), 2)) FILTER (WHERE r.epiweek BETWEEN 201401 AND 201652) AS sse,
+         var_pop(r.y) FILTER (WHERE r.epiweek BETWEEN 201401 AND 201652)
+           * count(*) FILTER (WHERE r.epiweek BETWEEN 201401 AND 201652) AS sst,
+         count(*) FILTER (WHERE r.epiweek BETWEEN 201401 AND 201652) AS test_weeks
+  FROM fit f JOIN rows r ON r.article = f.article GROUP BY ALL
+)
+SELECT article, slope, intercept, mse, CASE WHEN sst > 0 THEN 1 - sse / sst END AS r2, train_weeks, test_weeks,
+       CAST(row_number() OVER (ORDER BY CASE WHEN sst > 0 THEN 1 - sse / sst END DESC NULLS LAST, article) AS INTEGER)
+         AS rank
+FROM scored WHERE train_weeks > 0"""

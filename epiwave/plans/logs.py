@@ -192,3 +192,38 @@ def daily_totals_database_export(spark: SparkSession, data_dir: str, url: str |
         if n:
             log.warning("%d rows have titles longer than %d characters and were not written", n, title_length)
     return rows
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+_PARSED_LINES = """
+parsed AS (
+  SELECT file_name, line, string_split(line, ' ') AS f,
+         strptime(regexp_extract(file_name, 'pagecounts-([0-9]{8})-([0-9]{2})', 1)
+                  || regexp_extract(file_name, 'pagecounts-([0-9]{8})-([0-9]{2})', 2), '%Y%m%d%H') AS hour
+  FROM page_log_lines
+),
+typed AS (
+  SELECT *, len(f) >= 4 AND regexp_full_match(f[3], '[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AS ok
+  FROM parsed
+)"""
+
+PARSE_LOG_LINES_SQL = "WITH " + _PARSED_LINES + """
+SELECT file_name, hour, ok,
+       CASE WHEN ok THEN f[1] END AS project, CASE WHEN ok THEN f[2] END AS raw_title,
+       CASE WHEN ok THEN TRY_CAST(f[3] AS BIGINT) END AS views,
+       CASE WHEN ok AND regexp_full_match(f[4], '[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS bytes,
+       line
+FROM typed"""
+
+LOG_DAY_SCAN_SQL = "WITH " + _PARSED_LINES + """
+SELECT CAST(hour AS DATE) AS date, count(DISTINCT file_name) AS files, count(DISTINCT hour) AS hours,
+       count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lines
+FROM typed GROUP BY 1"""
+
+LOG_FILE_INVENTORY_SQL = "WITH " + _PARSED_LINES + """,
+per_file AS (SELECT file_name, min(hour) AS hour, count(*) AS lines, count(DISTINCT line) AS distinct_lines
+             FROM typed GROUP BY file_name)
+SELECT file_name, hour, lines, distinct_lines, lines - distinct_lines AS repeated,
+       count(*) OVER (PARTITION BY hour) AS names_for_hour
+FROM per_file"""

@@ -251,3 +251,149 @@ def shared_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     names = raw.select(F.col("series").alias("n")).distinct().intersect(api.select(F.col("article").alias("n")).distinct())
     return (weeks.select(F.lit("epiweek").alias("kind"), F.col("epiweek").cast("string").alias("value"))
             .unionByName(names.select(F.lit("article").alias("kind"), F.col("n").alias("value"))))
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+ENVELOPE_RECORDS_SQL = "WITH " + I.WIKI_RECORDS_SQL + """
+SELECT response_id, requested_at, article, epiweek, c AS "count", total, hour FROM wiki_rec"""
+
+ENVELOPE_ERRORS_SQL = """
+SELECT endpoint, response_id, CAST(result AS INTEGER) AS result, message, epiweeks,
+       CAST(coalesce(len(epidata), 0) AS INTEGER) AS records
+FROM wiki_responses WHERE result IS DISTINCT FROM 1
+UNION ALL
+SELECT endpoint, response_id, CAST(result AS INTEGER), message, epiweeks, CAST(coalesce(len(epidata), 0) AS INTEGER)
+FROM fluview_responses WHERE result IS DISTINCT FROM 1"""
+
+WIKI_RECORD_CONFLICTS_SQL = "WITH " + I.WIKI_RECORDS_SQL + """
+SELECT article, epiweek, count(*) AS fetches, count(DISTINCT c) AS distinct_counts, min(c) AS min_count,
+       max(c) AS max_count, first(c ORDER BY requested_at DESC, response_id DESC) AS latest_count
+FROM wiki_rec WHERE c IS NOT NULL GROUP BY article, epiweek HAVING count(DISTINCT c) >= 2"""
+
+WIKI_WEEKLY_PANEL_SQL = "WITH " + I.API_PANEL_SQL + """
+SELECT article, epiweek, views, imputed FROM api_panel"""
+
+IMPUTE_MEDIAN_SQL = "WITH " + I.WIKI_RECORDS_SQL + """,
+g AS (
+  SELECT a.article, w.epiweek, o.c
+  FROM (SELECT DISTINCT article FROM wiki_obs) a CROSS JOIN (SELECT DISTINCT epiweek FROM wiki_rec) w
+  LEFT JOIN wiki_obs o ON o.article = a.article AND o.epiweek = w.epiweek
+)
+SELECT article, CAST(epiweek AS INTEGER) AS epiweek,
+       CAST(coalesce(CAST(c AS DOUBLE), median(c) OVER (PARTITION BY article)) AS DOUBLE) AS views,
+       c IS NULL AS imputed
+FROM g"""
+
+MINMAX_NORMALIZE_SQL = "WITH " + I.API_PANEL_SQL + """
+SELECT article, epiweek, value FROM scaled_api"""
+
+EXCLUDE_PERIODS_SQL = "WITH " + I.API_PANEL_SQL + """
+SELECT article, epiweek, views, imputed FROM api_panel
+WHERE epiweek NOT BETWEEN 200914 AND 200939 AND epiweek NOT BETWEEN 201250 AND 201310"""
+
+LAG_SERIES_SQL = "WITH " + I.API_PANEL_SQL + """,
+kept AS (SELECT * FROM api_panel
+         WHERE epiweek NOT BETWEEN 200914 AND 200939 AND epiweek NOT BETWEEN 201250 AND 201310),
+lagged AS (SELECT article, epiweek, lag(views, 1) OVER (PARTITION BY article ORDER BY epiweek) AS lagged,
+                  row_number() OVER (PARTITION BY article ORDER BY epiweek) AS rn FROM kept)
+SELECT article, epiweek, lagged FROM lagged WHERE rn > 1"""
+
+EPIWEEK_START_DATES_SQL = "WITH " + I.WIKI_RECORDS_SQL + """,
+w AS (SELECT DISTINCT epiweek, epiweek // 100 AS y, epiweek % 100 AS n FROM wiki_rec)
+SELECT CAST(epiweek AS INTEGER) AS epiweek,
+       CAST(make_date(y, 1, 4) - CAST(dayofweek(make_date(y, 1, 4)) AS INTEGER) + 7 * (n - 1) AS DATE) AS mmwr_start,
+       CAST(make_date(y, 1, 1) + CAST((8 - isodow(make_date(y, 1, 1))) % 7 AS INTEGER) + 7 * (n - 1) - 1 AS DATE)
+         AS monday_variant
+FROM w"""
+
+WIKI_SHARE_PANEL_SQL = "WITH " + I.WIKI_RECORDS_SQL + """
+SELECT article, epiweek, c AS views, total,
+       CASE WHEN total IS NULL OR total = 0 THEN NULL ELSE c::DOUBLE / total END AS share
+FROM wiki_obs"""
+
+WATCHLIST_PANEL_SQL = "WITH " + I.API_PANEL_SQL + """,
+names AS (SELECT DISTINCT regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS name FROM watchlist)
+SELECT article, epiweek, views, imputed FROM api_panel WHERE article IN (SELECT name FROM names WHERE name <> '')"""
+
+WATCHLIST_COVERAGE_SQL = "WITH " + I.WIKI_RECORDS_SQL + """,
+names AS (
+  SELECT name, CAST(min(line_no) AS INTEGER) AS first_line
+  FROM (SELECT regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS name, line_no FROM watchlist)
+  WHERE name <> '' GROUP BY name
+),
+api AS (SELECT article, count(DISTINCT epiweek) AS n FROM wiki_rec WHERE c IS NOT NULL GROUP BY article),
+hourly AS (
+  SELECT CASE WHEN length(series) >= 3 THEN lower(substr(series, 4)) ELSE series END AS s, count(*) AS n
+  FROM hourly_counts GROUP BY 1
+)
+SELECT name, first_line, CAST(coalesce(api.n, 0) AS BIGINT) AS api_weeks, CAST(coalesce(hourly.n, 0) AS BIGINT) AS hourly_rows
+FROM names LEFT JOIN api ON api.article = names.name LEFT JOIN hourly ON hourly.s = names.name"""
+
+HOURLY_EPIWEEK_PANEL_SQL = "WITH " + I.HOURLY_PANEL_SQL + """
+SELECT series, epiweek, views FROM hourly_panel"""
+
+RELATIVE_WEEKLY_PANEL_SQL = "WITH " + I.HOURLY_PANEL_SQL + """,
+en AS (
+  SELECT year(d + CAST(3 - dayofweek(d) AS INTEGER)) * 100 + (dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS epiweek,
+         sum(views) AS total
+  FROM (SELECT CAST(ts AS DATE) AS d, views FROM project_hours WHERE project = 'en') GROUP BY 1
+)
+SELECT series, p.epiweek, CASE WHEN en.total IS NULL OR en.total = 0 THEN NULL ELSE p.views::DOUBLE / en.total END AS share
+FROM hourly_panel p LEFT JOIN en ON en.epiweek = p.epiweek"""
+
+MEAN_NORMALIZE_SQL = "WITH " + I.HOURLY_PANEL_SQL + """
+SELECT series, epiweek,
+       CASE WHEN max(views) OVER w = min(views) OVER w THEN NULL
+            ELSE (views - avg(views) OVER w) / (max(views) OVER w - min(views) OVER w) END AS value
+FROM hourly_panel WINDOW w AS (PARTITION BY series)"""
+
+HOURLY_TO_DAILY_SQL = """
+WITH d AS (SELECT series, CAST(ts AS DATE) AS date, sum(views) AS views, count(*) AS hours
+           FROM hourly_counts GROUP BY 1, 2),
+span AS (SELECT series, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+         FROM d GROUP BY series)
+SELECT span.series, span.date, CAST(coalesce(d.views, 0) AS BIGINT) AS views, CAST(coalesce(d.hours, 0) AS BIGINT) AS hours
+FROM span LEFT JOIN d ON d.series = span.series AND d.date = span.date"""
+
+HOURLY_GAP_REPORT_SQL = """
+SELECT series, min(ts) AS first_ts, max(ts) AS last_ts,
+       date_diff('hour', min(ts), max(ts)) + 1 AS expected_hours,
+       count(DISTINCT ts) AS present_hours,
+       date_diff('hour', min(ts), max(ts)) + 1 - count(DISTINCT ts) AS missing_hours,
+       count(*) - count(DISTINCT ts) AS repeated_rows,
+       count(*) FILTER (WHERE views IS NULL) AS null_views
+FROM hourly_counts GROUP BY series"""
+
+SIGNAL_ROLLUP_SQL = """
+SELECT series, CAST(year(d + CAST(3 - dayofweek(d) AS INTEGER)) * 100 + (dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS INTEGER)
+         AS period,
+       CAST(sum(views) AS BIGINT) AS views, count(*) AS "rows"
+FROM (SELECT series, CAST(ts AS DATE) AS d, views FROM hourly_counts WHERE views IS NOT NULL)
+GROUP BY 1, 2"""
+
+RAW_VS_API_DIFFERENCE_SQL = "WITH " + I.API_PANEL_SQL + "," + I.HOURLY_PANEL_SQL + """
+SELECT a.article, a.epiweek, h.views AS raw_views, a.views AS api_views, h.views - a.views AS diff
+FROM hourly_panel h JOIN api_panel a ON a.article = h.series AND a.epiweek = h.epiweek
+WHERE a.views IS NOT NULL"""
+
+HOURLY_TARGET_COMPARISON_SQL = """
+WITH wk AS (
+  SELECT series, CAST(ts AS DATE) + CAST((6 - dayofweek(CAST(ts AS DATE))) AS INTEGER) AS week_end, views
+  FROM hourly_counts
+),
+agg AS (SELECT series, week_end, sum(views) AS v FROM wk GROUP BY 1, 2),
+span AS (SELECT series, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end
+         FROM agg GROUP BY series),
+filled AS (
+  SELECT span.series, span.week_end, CAST(coalesce(agg.v, 0) AS BIGINT) AS views
+  FROM span LEFT JOIN agg ON agg.series = span.series AND agg.week_end = span.week_end
+  WHERE span.week_end BETWEEN DATE '2011-01-01' AND DATE '2014-01-04'
+),
+target AS (SELECT obs_date, avg(wili) AS target FROM daily_wili GROUP BY obs_date)
+SELECT series, week_end, views,
+       CASE WHEN max(views) OVER w = min(views) OVER w THEN NULL
+            ELSE (views - avg(views) OVER w) / (max(views) OVER w - min(views) OVER w) END AS normalized,
+       target.target
+FROM filled LEFT JOIN target ON target.obs_date = filled.week_end
+WINDOW w AS (PARTITION BY series)"""

@@ -62,3 +62,59 @@ def split_summary(spark: SparkSession, data_dir: str, train=(200801, 201226), te
     """Training, test and shared weeks of a split of the target weeks and the percentage split."""
     weeks = exclude_weeks(I.ili_target(spark, data_dir), DEFAULT_EXCLUSIONS)
     return split_counts(weeks, tuple(train), tuple(test))
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+ILI_TARGET_SERIES_SQL = "WITH " + I.ILI_TARGET_SQL + """
+SELECT epiweek, target, issue FROM ili_target"""
+
+SELECT_SIGNALS_SQL = "WITH " + I.ILI_TARGET_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY region, epiweek
+    ORDER BY issue DESC, release_date DESC NULLS LAST, lag DESC NULLS LAST, num_ili DESC NULLS LAST,
+             num_patients DESC NULLS LAST, num_providers DESC NULLS LAST, wili DESC NULLS LAST,
+             ili DESC NULLS LAST) AS rn
+  FROM flu_rec
+)
+SELECT region, epiweek, issue, lag, release_date, num_ili, num_patients, num_providers, wili, ili
+FROM ranked WHERE rn = 1"""
+
+SELECT_REVISION_SQL = "WITH " + I.ILI_TARGET_SQL + """,
+starts AS (
+  SELECT *,
+         make_date(epiweek // 100, 1, 4) - CAST(dayofweek(make_date(epiweek // 100, 1, 4)) AS INTEGER)
+           + 7 * (epiweek % 100 - 1) AS e_start,
+         make_date(issue // 100, 1, 4) - CAST(dayofweek(make_date(issue // 100, 1, 4)) AS INTEGER)
+           + 7 * (issue % 100 - 1) AS i_start
+  FROM flu_rec
+)
+SELECT region, epiweek, issue, lag, num_ili, num_patients, wili, ili FROM starts
+WHERE date_diff('day', e_start, i_start) // 7 = 1"""
+
+REVISION_BACKFILL_PROFILE_SQL = "WITH " + I.ILI_TARGET_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region, epiweek ORDER BY issue DESC, ili DESC NULLS LAST) AS rn,
+         first(ili ORDER BY issue DESC, ili DESC NULLS LAST) OVER (PARTITION BY region, epiweek) AS final_ili
+  FROM flu_rec
+),
+rel AS (SELECT region, lag, (ili - final_ili) / final_ili AS r FROM ranked
+        WHERE rn > 1 AND ili IS NOT NULL AND final_ili > 0)
+SELECT region, lag, count(*) AS weeks, avg(r) AS mean_rel_change, avg(abs(r)) AS mean_abs_rel_change,
+       max(abs(r)) AS max_abs_rel_change
+FROM rel GROUP BY region, lag"""
+
+SPLIT_SUMMARY_SQL = "WITH " + I.ILI_TARGET_SQL + """,
+w AS (SELECT epiweek FROM ili_target
+      WHERE epiweek NOT BETWEEN 200914 AND 200939 AND epiweek NOT BETWEEN 201250 AND 201310),
+c AS (SELECT count(*) FILTER (WHERE epiweek BETWEEN 200801 AND 201226) AS train_weeks,
+             count(*) FILTER (WHERE epiweek BETWEEN 201226 AND 201401) AS test_weeks,
+             count(*) FILTER (WHERE epiweek BETWEEN 200801 AND 201226 AND epiweek BETWEEN 201226 AND 201401)
+               AS shared_weeks FROM w)
+SELECT train_weeks, test_weeks, shared_weeks,
+       CASE WHEN train_weeks + test_weeks > 0 THEN CAST(floor(100 * train_weeks / (train_weeks + test_weeks)) AS INTEGER) END
+         AS train_pct,
+       CASE WHEN train_weeks + test_weeks > 0
+            THEN 100 - CAST(floor(100 * train_weeks / (train_weeks + test_weeks)) AS INTEGER) END AS test_pct
+FROM c"""
