@@ -7,12 +7,11 @@ title that dominates the logs from concentrating raw lines in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiwave.functions import titles as T
+from epiwave.operators.rows import compute_once
 from epiwave.sources.pagelogs import file_date, file_hour, parse_fields
 
 
@@ -24,7 +23,7 @@ def classify_lines(lines: DataFrame, project: str = "en", loose_file_rule: bool
     Unparseable lines and other projects are removed.
     """
     parsed = parse_fields(lines).where(F.col("ok") & (F.col("project") == F.lit(project)))
-    cleaned = parsed.select("file_name", "raw_title", "views", T.clean_title("raw_title").alias("cleaned"))
+    cleaned = compute_once(parsed, ["file_name", "raw_title", "views"], cleaned=T.clean_title("raw_title"))
     return cleaned.select(
         "file_name", "raw_title", "views", "cleaned",
         T.drop_reason("cleaned", loose_file_rule).alias("reason"),
@@ -60,9 +59,9 @@ def hourly_title_series(survivors: DataFrame, titles_df: DataFrame | None = None
 def filter_audit(lines: DataFrame, project: str = "en", loose_file_rule: bool = False) -> DataFrame:
     """Per (date, reason): lines and requests, where reason is a drop rule, 'kept' or 'malformed'."""
     parsed = parse_fields(lines).where(~F.col("ok") | (F.col("project") == F.lit(project)))
-    cleaned = T.clean_title("raw_title")
+    parsed = compute_once(parsed, ["file_name", "ok", "views"], _cleaned=T.clean_title("raw_title"))
     reason = F.when(~F.col("ok"), F.lit("malformed")).otherwise(
-        F.coalesce(T.drop_reason(cleaned, loose_file_rule), F.lit("kept")))
+        F.coalesce(T.drop_reason("_cleaned", loose_file_rule), F.lit("kept")))
     return (parsed
             .select(file_date("file_name").alias("date"), reason.alias("reason"),
                     F.coalesce(F.col("views"), F.lit(0)).alias("views"))
@@ -79,7 +78,7 @@ def canonical_title_map(lines: DataFrame, project: str = "en") -> DataFrame:
     parsed = parse_fields(lines).where(F.col("ok") & (F.col("project") == F.lit(project)))
     per_raw = parsed.groupBy("raw_title").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("views").alias("requests"))
-    cleaned = per_raw.select("*", T.clean_title("raw_title").alias("_cleaned"))
+    cleaned = compute_once(per_raw, ["raw_title", "lines", "requests"], _cleaned=T.clean_title("raw_title"))
     return (cleaned.where(T.is_kept_title("_cleaned"))
             .select("raw_title", T.canonical_title("_cleaned").alias("title"), "lines", "requests"))
 
@@ -108,8 +107,3 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     names = per_file.groupBy("hour").agg(F.count(F.lit(1)).alias("names_for_hour"))
     return per_file.join(names, "hour").select(
         "file_name", "hour", "lines", "distinct_lines", "repeated", "names_for_hour")
-
-
-def select_titles(names: Iterable[str] | None) -> list[str] | None:
-    """Canonical form of requested titles is computed in Spark; this only normalizes None."""
-    return None if names is None else list(names)

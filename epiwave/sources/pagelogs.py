@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from epiwave.operators.rows import compute_once
+
 _NAME_PATTERN = r"pagecounts-(\d{8})-(\d{2})\d*"
 _UNSIGNED_INT = r"^[0-9]+$"
 
@@ -101,11 +103,8 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     64 bits. For other lines project, raw_title, views and bytes are NULL; the
     line text and file name are kept for quarantine.
     """
-    parts = F.split(F.col("line"), " ", -1)
-    with_parts = lines.select(
-        "file_name", "line",
-        parts.alias("_parts"),
-    ).select(
+    parts = compute_once(lines, ["file_name", "line"], _parts=F.split(F.col("line"), " ", -1))
+    with_parts = parts.select(
         "file_name", "line",
         F.size("_parts").alias("_n"),
         F.get("_parts", 0).alias("_project"),
