@@ -397,3 +397,39 @@ SELECT series, week_end, views,
        target.target
 FROM filled LEFT JOIN target ON target.obs_date = filled.week_end
 WINDOW w AS (PARTITION BY series)"""
+
+
+def epiweek_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MMWR week dimension spanning the stored article-view records.
+
+    One row per week from the earliest to the latest record week: its Sunday and
+    Saturday, its epi-year, and that year's first and last week labels (week 53
+    exists in some years). The span comes from the data; the weeks are generated
+    from the calendar rule, so weeks without records are present too.
+    """
+    span = I.wiki_records(spark, data_dir).agg(F.min("epiweek").alias("_lo"), F.max("epiweek").alias("_hi"))
+    weeks = span.select(F.explode(W.epiweeks_between("_lo", "_hi")).alias("epiweek"))
+    year = W.epiweek_year("epiweek")
+    return weeks.select(
+        "epiweek", W.epiweek_start("epiweek").alias("week_start"), W.epiweek_end("epiweek").alias("week_end"),
+        year.alias("year"), (year * 100 + 1).alias("year_first_week"),
+        (year * 100 + W.weeks_in_epiyear(year)).cast("int").alias("year_last_week"))
+
+
+EPIWEEK_CALENDAR_SQL = "WITH " + I.WIKI_RECORDS_SQL + """,
+days AS (
+  SELECT CAST(unnest(generate_series(
+           (SELECT make_date(min(epiweek) // 100, 1, 4) - CAST(dayofweek(make_date(min(epiweek) // 100, 1, 4)) AS INTEGER)
+                   + 7 * (min(epiweek) % 100 - 1) FROM wiki_rec),
+           (SELECT make_date(max(epiweek) // 100, 1, 4) - CAST(dayofweek(make_date(max(epiweek) // 100, 1, 4)) AS INTEGER)
+                   + 7 * (max(epiweek) % 100 - 1) FROM wiki_rec),
+           INTERVAL 7 DAY)) AS DATE) AS ws
+),
+w AS (SELECT ws, CAST(year(ws + 3) * 100 + (dayofyear(ws + 3) - 1) // 7 + 1 AS INTEGER) AS epiweek FROM days),
+y AS (SELECT *, epiweek // 100 AS yr,
+             make_date(epiweek // 100 + 1, 1, 4) - CAST(dayofweek(make_date(epiweek // 100 + 1, 1, 4)) AS INTEGER) - 4
+               AS last_wed FROM w)
+SELECT epiweek, ws AS week_start, CAST(ws + 6 AS DATE) AS week_end, CAST(yr AS INTEGER) AS year,
+       CAST(yr * 100 + 1 AS INTEGER) AS year_first_week,
+       CAST(yr * 100 + (dayofyear(last_wed) - 1) // 7 + 1 AS INTEGER) AS year_last_week
+FROM y"""
