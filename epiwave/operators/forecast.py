@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiwave.operators.rows import global_rank
+
 log = logging.getLogger(__name__)
 
 
@@ -72,9 +74,12 @@ def per_series_fits(rows: DataFrame, keys: Sequence[str], train, test,
 
 
 def rank_by(df: DataFrame, score: str, name: str, groups: Sequence[str] = (), out: str = "rank") -> DataFrame:
-    """Dense position by score descending (NULL last), ties by name."""
-    w = Window.partitionBy(*groups).orderBy(F.col(score).desc_nulls_last(), F.col(name).asc())
-    return df.select("*", F.row_number().over(w).alias(out))
+    """Position by score descending (NULL last), ties by name, numbered 1.. within each group.
+
+    Uses a distributed sort rather than a window, so the number of ranked series
+    is not limited by one task.
+    """
+    return global_rank(df, [F.col(score).desc_nulls_last(), F.col(name).asc()], tuple(groups), out)
 
 
 def fit_linear(wide: DataFrame, features: Sequence[str], train: tuple[int, int], test: tuple[int, int],

@@ -47,9 +47,10 @@ def latest_counts(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 def week_set(frame: DataFrame, column: str = "epiweek") -> Column:
     """The distinct labels of a column as one sorted array (a checked-size scalar)."""
-    arr = frame.agg(F.array_sort(F.collect_set(column)).alias("w")).scalar()
-    return F.when(F.size(arr) <= MAX_PANEL_WEEKS, arr).otherwise(
-        F.raise_error(F.lit("panel spans more weeks than the calendar bound")).cast("array<int>"))
+    weeks = frame.agg(F.array_sort(F.collect_set(column)).alias("w"))
+    checked = weeks.select(F.when(F.size("w") <= MAX_PANEL_WEEKS, F.col("w")).otherwise(
+        F.raise_error(F.lit("panel spans more weeks than the calendar bound")).cast("array<int>")).alias("w"))
+    return checked.scalar()
 
 
 def _grid_rows(articles: DataFrame, weeks: Column) -> DataFrame:

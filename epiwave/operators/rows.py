@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,24 @@ def compute_once(df: DataFrame, keep, **named: Column) -> DataFrame:
     """
     struct = F.struct(*[expr.alias(name) for name, expr in named.items()])
     return df.select(*keep, F.inline(F.array(struct)))
+
+
+def global_rank(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (), out: str = "rank") -> DataFrame:
+    """Row number of each row in a total order (within each group), without a single-partition sort.
+
+    The rows are range-partitioned by the order (one distributed sort), numbered
+    within each sorted partition, and shifted by the number of rows of the same
+    group in all earlier partitions. Only one row per (partition, group) is
+    gathered to compute those offsets, so the work stays spread over the tasks
+    however many rows are ranked. Suited to few groups; with many groups use a
+    window partitioned by the group.
+    """
+    keys = [F.col(g) for g in groups]
+    sorted_rows = df.orderBy(*keys, *order).select("*", F.spark_partition_id().alias("_pid"))
+    local = sorted_rows.select(
+        "*", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)).alias("_local"))
+    counts = sorted_rows.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), ["_pid", *groups])
+    return ranked.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(out))

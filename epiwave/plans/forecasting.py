@@ -23,6 +23,7 @@ from epiwave.operators import panel as P
 from epiwave.operators import resample as R
 from epiwave.plans import inputs as I
 from epiwave.plans.panels import relative_panel
+from epiwave.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +145,8 @@ def select_top_articles(spark: SparkSession, data_dir: str, k: int = 5, train=(2
     names reach the driver.
     """
     rel = P.exclude_weeks(relative_panel(spark, data_dir)).where(F.col("epiweek").between(*train))
-    articles = I.api_panel(spark, data_dir).select(F.col("article").alias("series")).distinct()
+    # The API panel's articles are the names requested in any response.
+    articles = I.wiki_responses(spark, data_dir).select(F.explode("articles").alias("series")).distinct()
     rel = rel.join(articles, "series", "left_semi")
     target = P.exclude_weeks(I.ili_target(spark, data_dir))
     scores = C.pearson(_paired(rel, target, "share"), ["series"], x="_v")
@@ -162,6 +164,10 @@ def selected_article_forecast(spark: SparkSession, data_dir: str, k: int = 5, tr
             .toDF("epiweek", *cols))
     target = P.exclude_weeks(I.ili_target(spark, data_dir))
     wide = wide.join(F.broadcast(target.select("epiweek", "target")), "epiweek")
+    # The model reads the feature table several times (fit, split report, scoring); it has one
+    # row per week, so it is materialized once in the shared checkpoint folder.
+    work_dir(spark)
+    wide = wide.checkpoint()
     preds, summary = M.fit_linear(wide, cols, tuple(train), tuple(test), alpha=alpha)
     summary["coefficients"] = {names[int(c[1:])]: v for c, v in summary["coefficients"].items()}
     summary["nonzero"] = sorted(names[int(c[1:])] for c in summary["nonzero"])

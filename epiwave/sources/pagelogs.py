@@ -38,16 +38,22 @@ def _as_date(value) -> _dt.date:
 
 
 def file_date(file_name="file_name") -> Column:
-    """Day of a dump file, from ``pagecounts-YYYYMMDD`` in its name."""
+    """Day of a dump file, from ``pagecounts-YYYYMMDD`` in its name (NULL for a malformed name)."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.to_date(F.regexp_extract(c, _NAME_PATTERN, 1), "yyyyMMdd")
+    return F.try_to_date(F.regexp_extract(c, _NAME_PATTERN, 1), "yyyyMMdd")
 
 
 def file_hour(file_name="file_name") -> Column:
-    """Hour of a dump file, from ``YYYYMMDD`` and ``HH`` in its name (minutes and seconds ignored)."""
+    """Hour of a dump file, from ``YYYYMMDD`` and ``HH`` in its name (minutes and seconds ignored).
+
+    A malformed name gives NULL rather than failing the job.
+    """
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    digits = F.concat(F.regexp_extract(c, _NAME_PATTERN, 1), F.regexp_extract(c, _NAME_PATTERN, 2))
-    return F.to_timestamp_ntz(digits, F.lit("yyyyMMddHH"))
+    day = F.regexp_extract(c, _NAME_PATTERN, 1)
+    hour = F.regexp_extract(c, _NAME_PATTERN, 2)
+    return F.try_make_timestamp_ntz(
+        F.substring(day, 1, 4).try_cast("int"), F.substring(day, 5, 2).try_cast("int"),
+        F.substring(day, 7, 2).try_cast("int"), hour.try_cast("int"), F.lit(0), F.lit(0))
 
 
 def day_range_filter(start=None, end=None, file_name: str = "file_name") -> Column:

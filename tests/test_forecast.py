@@ -89,3 +89,18 @@ def test_split_counts(spark):
     assert (r["train_weeks"], r["test_weeks"], r["shared_weeks"], r["train_pct"], r["test_pct"]) == (3, 3, 1, 50, 50)
     empty = M.split_counts(weeks.where(F.lit(False)), (1, 2), (3, 4)).first()
     assert empty["train_pct"] is None and empty["test_pct"] is None
+
+
+def test_global_rank_matches_window(spark):
+    from pyspark.sql import Window
+
+    from epiwave.operators.rows import global_rank
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7919 % 1000).alias("score"),
+        F.col("id").alias("name"))
+    order = [F.col("score").desc(), F.col("name").asc()]
+    got = global_rank(df, order, ("g",))
+    want = df.select("*", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rank"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    flat = global_rank(df, order)
+    assert sorted(r["rank"] for r in flat.collect()) == list(range(1, 5001))
