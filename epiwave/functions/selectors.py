@@ -76,3 +76,22 @@ def in_range(column, lo=None, hi=None) -> Column:
     if hi is not None:
         out = out & (c <= hi)
     return out
+
+
+def date_slice(column, start=None, end=None, closed: str = "both") -> Column:
+    """Date or time range with optional ends; ``closed`` is 'both', 'right' ((s, e]) or 'left' ([s, e))."""
+    c = F.col(column) if isinstance(column, str) else column
+    if closed not in ("both", "right", "left"):
+        raise ValueError("closed must be 'both', 'right' or 'left'")
+    out = F.lit(True)
+    if start is not None:
+        out = out & ((c > F.lit(start)) if closed == "right" else (c >= F.lit(start)))
+    if end is not None:
+        out = out & ((c < F.lit(end)) if closed == "left" else (c <= F.lit(end)))
+    return out
+
+
+def split_flags(column, train: tuple, test: tuple) -> list[Column]:
+    """Training and test membership of a week, as two Boolean columns (inclusive ranges, may overlap)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return [c.between(*train).alias("in_train"), c.between(*test).alias("in_test")]

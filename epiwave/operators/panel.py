@@ -174,6 +174,21 @@ def lag_rows(panel: DataFrame, k: int, key: str = "article", value: str = "views
             .where(F.col("_rn") > k).drop("_rn"))
 
 
+def lag_weeks(panel: DataFrame, k: int, key: str = "article", value: str = "views",
+              out: str = "lagged") -> DataFrame:
+    """Calendar lag: the value of the same series exactly ``k`` weeks earlier.
+
+    Unlike ``lag_rows``, removed or missing weeks are not skipped over: a row
+    whose week ``k`` weeks back has no row is dropped. Weeks are shifted through
+    their Sunday, never by arithmetic on the label.
+    """
+    if k < 0:
+        raise ValueError("lag must be >= 0")
+    later = W.to_epiweek(F.date_add(W.epiweek_start("epiweek"), 7 * k))
+    earlier = panel.select(key, later.alias("epiweek"), F.col(value).alias(out))
+    return panel.join(earlier, [key, "epiweek"])
+
+
 def share(numerator: DataFrame, denominator: DataFrame, key: str = "epiweek",
           value: str = "views", total: str = "total", out: str = "share") -> DataFrame:
     """Divide each row by the per-key total; NULL where the total is 0 or absent.

@@ -63,3 +63,10 @@ def test_lag_after_exclusion_uses_the_week_before(spark):
     got = {r["epiweek"]: r["lagged"] for r in lagged.collect()}
     assert got == {200913: 12, 200940: 13, 200941: 40}
     assert P.lag_rows(df, 0).count() == 6
+
+
+def test_calendar_lag_does_not_skip_removed_weeks(spark):
+    df = spark.createDataFrame([("a", w, w % 100) for w in (200852, 200853, 200901, 200914, 200940, 200941)],
+                               "article string, epiweek int, views bigint")
+    got = {r["epiweek"]: r["lagged"] for r in P.lag_weeks(P.exclude_weeks(df), 1).collect()}
+    assert got == {200853: 52, 200901: 53, 200941: 40}
