@@ -250,3 +250,104 @@ SELECT article, slope, intercept, mse, CASE WHEN sst > 0 THEN 1 - sse / sst END
        CAST(row_number() OVER (ORDER BY CASE WHEN sst > 0 THEN 1 - sse / sst END DESC NULLS LAST, article) AS INTEGER)
          AS rank
 FROM scored WHERE train_weeks > 0"""
+
+# Fits of single-feature lines per (key, setting) over a ``rows(g, series, epiweek, x, y, tr, te)`` CTE.
+_FIT_SQL = """
+fit AS (
+  SELECT g, series,
+         coalesce(regr_slope(y, x) FILTER (WHERE tr), 0) AS slope,
+         coalesce(regr_intercept(y, x) FILTER (WHERE tr), avg(y) FILTER (WHERE tr)) AS intercept,
+         count(*) FILTER (WHERE tr) AS train_weeks
+  FROM rows GROUP BY g, series
+),
+scored AS (
+  SELECT f.g, f.series, f.train_weeks,
+         avg(power(r.y - (f.intercept + f.slope * r.x), 2)) FILTER (WHERE r.te) AS mse,
+         sum(power(r.y - (f.intercept + f.slope * r.x), 2)) FILTER (WHERE r.te) AS sse,
+         var_pop(r.y) FILTER (WHERE r.te) * count(*) FILTER (WHERE r.te) AS sst
+  FROM fit f JOIN rows r ON r.g = f.g AND r.series = f.series GROUP BY ALL
+),
+metrics AS (SELECT g, series, mse, CASE WHEN sst > 0 THEN 1 - sse / sst END AS r2 FROM scored WHERE train_weeks > 0)"""
+
+_EXCLUDED = "NOT BETWEEN 200914 AND 200939 AND {c} NOT BETWEEN 201250 AND 201310"
+
+LAG_OFFSET_SEARCH_SQL = "WITH " + I.API_PANEL_SQL + "," + I.ILI_TARGET_SQL + """,
+kept AS (SELECT * FROM scaled_api WHERE epiweek """ + _EXCLUDED.format(c="epiweek") + """),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY article ORDER BY epiweek) AS rn FROM kept),
+feat AS (
+  SELECT n.article, n.epiweek, k.k AS g, p.value AS x
+  FROM numbered n CROSS JOIN (SELECT unnest([0, 1, 2, 3, 4]) AS k) k
+  JOIN numbered p ON p.article = n.article AND p.rn = n.rn - k.k
+),
+rows AS (
+  SELECT f.g, f.article AS series, f.epiweek, f.x, t.target AS y,
+         f.epiweek BETWEEN 200801 AND 201401 AS tr, f.epiweek BETWEEN 201401 AND 201652 AS te
+  FROM feat f JOIN ili_target t ON t.epiweek = f.epiweek
+  WHERE f.x IS NOT NULL AND t.target IS NOT NULL AND f.epiweek """ + _EXCLUDED.format(c="f.epiweek") + """
+),""" + _FIT_SQL + """
+SELECT series AS article, CAST(g AS INTEGER) AS "offset", mse, r2,
+       (row_number() OVER (PARTITION BY series ORDER BY r2 DESC NULLS LAST, g) = 1 AND r2 IS NOT NULL) AS best
+FROM metrics"""
+
+FORECAST_SPLIT_GRID_SQL = "WITH " + I.API_PANEL_SQL + "," + I.ILI_TARGET_SQL + "," + I.HOURLY_PANEL_SQL + """,
+en AS (
+  SELECT year(d + CAST(3 - dayofweek(d) AS INTEGER)) * 100
+           + (dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS epiweek, sum(views) AS total
+  FROM (SELECT CAST(ts AS DATE) AS d, views FROM project_hours WHERE project = 'en') GROUP BY 1
+),
+rel AS (
+  SELECT series, p.epiweek, CASE WHEN en.total IS NULL OR en.total = 0 THEN NULL ELSE p.views::DOUBLE / en.total END AS value
+  FROM hourly_panel p LEFT JOIN en ON en.epiweek = p.epiweek
+),
+api_kept AS (SELECT article AS series, epiweek, value FROM scaled_api WHERE epiweek """ + _EXCLUDED.format(c="epiweek") + """),
+rel_kept AS (SELECT series, epiweek, value FROM rel WHERE epiweek """ + _EXCLUDED.format(c="epiweek") + """),
+feat AS (
+  SELECT 'a' AS g, series, epiweek, lag(value, 1) OVER (PARTITION BY series ORDER BY epiweek) AS x,
+         row_number() OVER (PARTITION BY series ORDER BY epiweek) > 1 AS has FROM api_kept
+  UNION ALL SELECT 'b', series, epiweek, value, true FROM api_kept
+  UNION ALL SELECT 'c', series, epiweek, value, true FROM rel_kept
+),
+rows AS (
+  SELECT f.g, f.series, f.epiweek, f.x, t.target AS y,
+         CASE WHEN f.g = 'a' THEN f.epiweek BETWEEN 200801 AND 201401 ELSE f.epiweek BETWEEN 200751 AND 201152 END AS tr,
+         CASE WHEN f.g = 'a' THEN f.epiweek BETWEEN 201401 AND 201652 ELSE f.epiweek BETWEEN 201201 AND 201408 END AS te
+  FROM feat f JOIN ili_target t ON t.epiweek = f.epiweek
+  WHERE f.has AND f.x IS NOT NULL AND t.target IS NOT NULL AND f.epiweek """ + _EXCLUDED.format(c="f.epiweek") + """
+),""" + _FIT_SQL + """
+SELECT g AS scenario, series, mse, r2,
+       CAST(row_number() OVER (PARTITION BY g ORDER BY r2 DESC NULLS LAST, series) AS INTEGER) AS rank
+FROM metrics"""
+
+CORRELATION_SCENARIOS_SQL = "WITH " + I.API_PANEL_SQL + "," + I.ILI_TARGET_SQL + "," + I.HOURLY_PANEL_SQL + """,
+en AS (
+  SELECT year(d + CAST(3 - dayofweek(d) AS INTEGER)) * 100
+           + (dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS epiweek, sum(views) AS total
+  FROM (SELECT CAST(ts AS DATE) AS d, views FROM project_hours WHERE project = 'en') GROUP BY 1
+),
+panels AS (
+  SELECT 'api' AS dataset, article AS series, epiweek, views::DOUBLE AS v FROM api_panel
+  UNION ALL SELECT 'raw', series, epiweek, views::DOUBLE FROM hourly_panel
+  UNION ALL SELECT 'relative', series, p.epiweek,
+         CASE WHEN en.total IS NULL OR en.total = 0 THEN NULL ELSE p.views::DOUBLE / en.total END
+  FROM hourly_panel p LEFT JOIN en ON en.epiweek = p.epiweek
+),
+stages AS (SELECT unnest(['none', 'pandemic', 'preseason']) AS stage),
+pairs AS (
+  SELECT p.dataset, s.stage, p.series, p.v AS x, t.target AS y
+  FROM panels p CROSS JOIN stages s JOIN ili_target t ON t.epiweek = p.epiweek
+  WHERE (s.stage = 'none' OR p.epiweek NOT BETWEEN 200914 AND 200939)
+    AND (s.stage <> 'preseason' OR p.epiweek NOT BETWEEN 201250 AND 201310)
+    AND CASE WHEN s.stage = 'none' AND p.dataset = 'api' THEN p.epiweek BETWEEN 200801 AND 201652
+             WHEN s.stage = 'none' THEN p.epiweek BETWEEN 200750 AND 201401
+             ELSE p.epiweek BETWEEN 200801 AND 201401 END
+),
+r AS (
+  SELECT dataset, stage, series,
+         CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) * regr_syy(y, x) > 0
+              THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r
+  FROM pairs GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset, stage ORDER BY r DESC, series) AS rank FROM r WHERE r IS NOT NULL
+)
+SELECT dataset, stage, CAST(rank AS INTEGER) AS rank, series, r FROM ranked WHERE rank <= 5"""

@@ -433,3 +433,26 @@ SELECT epiweek, ws AS week_start, CAST(ws + 6 AS DATE) AS week_end, CAST(yr AS I
        CAST(yr * 100 + 1 AS INTEGER) AS year_first_week,
        CAST(yr * 100 + (dayofyear(last_wed) - 1) // 7 + 1 AS INTEGER) AS year_last_week
 FROM y"""
+
+FILL_WEEK_53_SQL = "WITH " + I.WIKI_RECORDS_SQL + """,
+years AS (
+  SELECT DISTINCT epiweek // 100 AS y FROM wiki_rec
+  WHERE (make_date(epiweek // 100 + 1, 1, 4) - CAST(dayofweek(make_date(epiweek // 100 + 1, 1, 4)) AS INTEGER))
+        - (make_date(epiweek // 100, 1, 4) - CAST(dayofweek(make_date(epiweek // 100, 1, 4)) AS INTEGER)) = 371
+),
+added AS (
+  SELECT o.article, CAST(y.y * 100 + 53 AS INTEGER) AS epiweek, median(o.c) AS views
+  FROM wiki_obs o JOIN years y ON o.epiweek < y.y * 100 + 53
+  GROUP BY o.article, y.y
+)
+SELECT article, epiweek, CAST(c AS DOUBLE) AS views, false AS filled FROM wiki_obs
+UNION ALL
+SELECT a.article, a.epiweek, CAST(a.views AS DOUBLE), true FROM added a
+WHERE NOT EXISTS (SELECT 1 FROM wiki_obs o WHERE o.article = a.article AND o.epiweek = a.epiweek)"""
+
+SHARED_PANEL_KEYS_SQL = "WITH " + I.API_PANEL_SQL + "," + I.HOURLY_PANEL_SQL + """
+SELECT 'epiweek' AS kind, CAST(epiweek AS VARCHAR) AS value FROM (
+  SELECT DISTINCT epiweek FROM hourly_panel INTERSECT SELECT DISTINCT epiweek FROM api_panel WHERE views IS NOT NULL)
+UNION ALL
+SELECT 'article', n FROM (
+  SELECT DISTINCT series AS n FROM hourly_panel INTERSECT SELECT DISTINCT article FROM api_panel WHERE views IS NOT NULL)"""

@@ -156,3 +156,40 @@ def ili_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = keyed_path(spark, "stream_ili_revision_upsert", data_dir)
     return stream_ili_revision_upsert(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
                                       name_glob="fluview_responses.parquet")
+
+
+# --- Reference SQL of the final results (DuckDB dialect, tables registered as views) ---------
+
+COMMENT_EPIWEEK_COUNTS_STREAM_SQL = """
+WITH c AS (SELECT DISTINCT comment_id, CAST(make_timestamp(created_utc * 1000000) AS DATE) AS d FROM forum_comments)
+SELECT CAST(year(d + CAST(3 - dayofweek(d) AS INTEGER)) * 100
+            + (dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS epiweek,
+       count(DISTINCT comment_id) AS comments
+FROM c GROUP BY 1"""
+
+WIKI_PANEL_UPSERT_SQL = """
+WITH rec AS (
+  SELECT response_id, requested_at, e.article AS article, e.epiweek AS epiweek, e."count" AS c
+  FROM (SELECT response_id, requested_at, unnest(epidata) AS e FROM wiki_responses WHERE result = 1)
+  WHERE e."count" IS NOT NULL
+)
+SELECT article, epiweek, first(c ORDER BY requested_at DESC, response_id DESC) AS views,
+       max(requested_at) AS fetched_at, first(response_id ORDER BY requested_at DESC, response_id DESC) AS response_id
+FROM rec GROUP BY article, epiweek"""
+
+ILI_REVISION_UPSERT_SQL = """
+WITH rec AS (
+  SELECT DISTINCT e.release_date AS release_date, e.region AS region, e.issue AS issue, e.epiweek AS epiweek,
+         e.lag AS lag, e.num_ili AS num_ili, e.num_patients AS num_patients, e.num_providers AS num_providers,
+         e.wili AS wili, e.ili AS ili
+  FROM (SELECT unnest(epidata) AS e FROM fluview_responses WHERE result = 1)
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY region, epiweek
+    ORDER BY issue DESC, release_date DESC NULLS LAST, lag DESC NULLS LAST, num_ili DESC NULLS LAST,
+             num_patients DESC NULLS LAST, num_providers DESC NULLS LAST, wili DESC NULLS LAST,
+             ili DESC NULLS LAST) AS rn
+  FROM rec
+)
+SELECT region, epiweek, issue, lag, num_ili, num_patients, wili, ili FROM ranked WHERE rn = 1"""
