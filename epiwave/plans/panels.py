@@ -208,15 +208,21 @@ def hourly_target_comparison(spark: SparkSession, data_dir: str, window_start: s
             .select("series", "week_end", "views", "normalized", "target"))
 
 
+ALL_WEEKS = "all"
+
+
 def signal_rollup(spark: SparkSession, data_dir: str, series: Sequence[str] | None = None,
-                  dates=None, epiweeks=None, hours: Sequence[int] | None = None) -> DataFrame:
+                  dates=None, epiweeks=ALL_WEEKS, hours: Sequence[int] | None = None) -> DataFrame:
     """Summed hourly views per series and day (``YYYYMMDD``) or epiweek, optionally for chosen hours.
 
-    Exactly one of ``dates`` or ``epiweeks`` may be given; with neither, all
-    epiweeks are returned.
+    Exactly one of ``dates`` or ``epiweeks`` is used: by default every epiweek;
+    giving dates switches to days. Giving both, or setting ``epiweeks=None``
+    without dates, is rejected.
     """
-    if dates is not None and epiweeks is not None:
+    if dates is not None and epiweeks is not ALL_WEEKS and epiweeks is not None:
         raise ValueError("give either dates or epiweeks, not both")
+    if dates is None and epiweeks is None:
+        raise ValueError("give one of dates or epiweeks")
     rows = I.hourly_counts(spark, data_dir)
     if series is not None:
         rows = rows.where(F.col("series").isin(list(series)))
@@ -227,7 +233,7 @@ def signal_rollup(spark: SparkSession, data_dir: str, series: Sequence[str] | No
         sel = dates
     else:
         period = W.to_epiweek("ts")
-        sel = epiweeks
+        sel = None if epiweeks is ALL_WEEKS else epiweeks
     rows = rows.select("series", period.alias("period"), "views").where(matches("period", sel))
     return (rows.where(F.col("views").isNotNull()).groupBy("series", "period")
             .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows")))

@@ -29,6 +29,10 @@ def test_select_signals_ranges_and_swapped_bounds(spark, sf001):
 def test_signal_rollup_rejects_both_periods(spark, sf001):
     with pytest.raises(ValueError):
         panels.signal_rollup(spark, sf001, dates=[20100101], epiweeks=[201001])
+    with pytest.raises(ValueError):
+        panels.signal_rollup(spark, sf001, epiweeks=None)
+    weeks = panels.signal_rollup(spark, sf001, series=["en-Vernal_fever"], epiweeks=[(201001, 201004)])
+    assert sorted(r["period"] for r in weeks.collect()) == [201001, 201002, 201003, 201004]
     by_day = panels.signal_rollup(spark, sf001, dates=[(20100101, 20100107)], hours=[0, 1])
     assert by_day.agg(F.max("rows")).first()[0] <= 2 * 2
 

@@ -171,3 +171,62 @@ def test_gzip_files_read_by_day(spark, tmp_path):
     lines = scan_log_files(spark, str(root), "2008-01-04", "2008-01-06")
     got = sorted((r["date"].day, r["num_requests"]) for r in logs.daily_title_totals_frame(lines).collect())
     assert got == [(4, 4), (5, 5)]
+
+
+def _py_survivors(data_dir, project="en"):
+    table = pq.read_table(f"{data_dir}/page_log_lines.parquet").to_pylist()
+    for r in table:
+        p = py_parse(r["line"])
+        if p is None or p[0] != project:
+            continue
+        cleaned = unquote_plus(p[1], errors="replace").split("#", 1)[0]
+        if py_reason(cleaned) is not None:
+            continue
+        m = re.search(r"pagecounts-(\d{8})-(\d{2})", r["file_name"])
+        hour = dt.datetime.strptime(m.group(1) + m.group(2), "%Y%m%d%H")
+        yield r["file_name"], p[1], p[2], unquote_plus(cleaned, errors="replace").lower(), hour
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_title_series_and_maps_match_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = list(_py_survivors(data_dir))
+    names = {str(r["line"]).strip(" \t\r\n").lower() for r in pq.read_table(f"{data_dir}/watchlist.parquet").to_pylist()} - {""}
+
+    hourly = Counter()
+    lines = Counter()
+    raw = defaultdict(lambda: [None, 0, 0])
+    daily_titles = defaultdict(set)
+    for file_name, raw_title, views, title, hour in rows:
+        if title in names:
+            hourly[(title, hour)] += views
+            lines[(title, hour)] += 1
+        cell = raw[raw_title]
+        cell[0], cell[1], cell[2] = title, cell[1] + 1, cell[2] + views
+        daily_titles[hour.date()].add(title)
+    got = {(r["title"], r["hour"]): (r["views"], r["lines"]) for r in logs.title_hourly_series(spark, data_dir).collect()}
+    assert got == {k: (hourly[k], lines[k]) for k in hourly}
+    got_map = {r["raw_title"]: (r["title"], r["lines"], r["requests"]) for r in logs.canonical_title_map(spark, data_dir).collect()}
+    assert got_map == {k: tuple(v) for k, v in raw.items()}
+    distinct = {r["date"]: r["titles"] for r in logs.approx_distinct_titles_daily(spark, data_dir).collect()}
+    for day, titles in daily_titles.items():
+        assert abs(distinct[day] - len(titles)) <= max(1, 0.05 * len(titles))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_titles_and_article_views_match_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    totals = Counter()
+    for file_name, _, views, title, hour in _py_survivors(data_dir):
+        totals[(hour.date(), title)] += views
+    by_day = defaultdict(list)
+    for (day, title), v in totals.items():
+        by_day[day].append((-v, title))
+    expected = {(day, i + 1): (t, -v) for day, items in by_day.items() for i, (v, t) in enumerate(sorted(items)[:10])}
+    got = {(r["date"], r["rank"]): (r["title"], r["requests"]) for r in logs.approx_top_titles_daily(spark, data_dir).collect()}
+    assert got == expected
+    views = {(r["title"], r["date"]): r["views"] for r in logs.article_daily_views(
+        spark, data_dir, articles=["VERNAL_FEVER", "Kacorra_%28disease%29"], start="2008010100", end="2009123123").collect()}
+    want = {(t, d): v for (d, t), v in totals.items()
+            if t in ("vernal_fever", "kacorra_(disease)") and dt.date(2008, 1, 1) <= d <= dt.date(2009, 12, 31)}
+    assert views == want
