@@ -52,9 +52,12 @@ def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, r
         todo = todo.join(F.broadcast(done), S.file_date("file_name") == F.col("date"), "left_anti")
     new = daily_title_totals_frame(todo)
     if exists:
+        # Days being written come from the file names alone (one narrow column), so the
+        # cleaning pipeline runs once, for the union below.
+        days = todo.select(S.file_date("file_name").alias("date")).distinct()
         old = spark.read.parquet(output).select("date", "title", "num_entries", "num_requests")
-        kept = (old.join(new.select(_month().alias("_m")).distinct(), _month() == F.col("_m"), "left_semi")
-                .join(new.select("date").distinct(), "date", "left_anti"))
+        kept = (old.join(days.select(_month().alias("_m")).distinct(), _month() == F.col("_m"), "left_semi")
+                .join(days, "date", "left_anti"))
         staging = f"{output.rstrip('/')}_staging_{uuid.uuid4().hex}"
         new.unionByName(kept).write.parquet(staging)
         merged = spark.read.parquet(staging)
@@ -132,8 +135,12 @@ def article_daily_views(spark: SparkSession, data_dir: str, language: str = "en"
             .agg(F.sum("views").alias("views")))
 
 
-def approx_distinct_titles_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct canonical titles per day (HyperLogLog++) and exact requests."""
+def approx_distinct_titles_daily(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct canonical titles per day (HyperLogLog++) and exact requests.
+
+    With a relative standard deviation of 2% the error stays under 4% with 95%
+    confidence; the sketch per day is a few kilobytes whatever the day's size.
+    """
     rows = L.surviving_lines(_lines(spark, data_dir))
     return (rows.groupBy(S.file_date("file_name").alias("date"))
             .agg(F.approx_count_distinct("title", rsd).alias("titles"), F.sum("views").alias("requests")))

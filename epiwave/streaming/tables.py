@@ -48,5 +48,5 @@ def merge_partitions(spark: SparkSession, table: str, updates: DataFrame, partit
 
 def append_batch(batch: DataFrame, folder: str, batch_id: int, partition: str) -> None:
     """Store one batch's contribution under its batch id; a replay overwrites it with the same rows."""
-    (batch.write.mode("overwrite").partitionBy(partition)
+    (batch.repartition(partition).write.mode("overwrite").partitionBy(partition)
      .parquet(f"{folder.rstrip('/')}/batch_id={batch_id}"))
