@@ -72,7 +72,12 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     props = dict(properties or {})
     spark = df.sparkSession
     try:
-        existing = spark.read.jdbc(url, f"(SELECT {', '.join(key)} FROM {table}) existing_keys", properties=props)
+        # Only keys in the date range being written are read back, so the check
+        # grows with the export, not with the whole target table.
+        lo, hi = df.agg(F.min(key[0]), F.max(key[0])).first()
+        query = (f"(SELECT {', '.join(key)} FROM {table} "
+                 f"WHERE {key[0]} BETWEEN '{lo}' AND '{hi}') existing_keys")
+        existing = spark.read.jdbc(url, query, properties=props)
         df = df.join(existing, list(key), "left_anti")
     except Exception as exc:  # a missing table is created by the write below
         log.info("target table %s not readable yet (%s); writing all rows", table, exc)
