@@ -35,24 +35,38 @@ def _month(col="date"):
 
 def stream_daily_title_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
                               name_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Keep the daily title totals table current as dump-line files arrive.
-
-    Each batch's partial totals are stored under its batch id (beside the
-    table); the months the batch touches are then recomputed from all stored
-    partials and rewritten.
-    A file arriving after its day was written updates that day.
+    """Keep a daily title totals table current as dump-line files arrive.
+
+    The table has the batch job's layout (month partitions of date, title,
+    num_entries, num_requests), so the stream can maintain the table the batch
+    job wrote. Each batch adds its partial totals to the months it touches; a
+    file arriving after its day was written updates that day. The merged months
+    are first staged under the batch id, and a replayed batch (after a failure
+    between staging and commit) re-applies its staged months instead of adding
+    its partials again, so nothing is counted twice.
     """
-    increments = f"{table.rstrip('/')}_increments"
+    staging_root = f"{table.rstrip('/')}_staging"
+    staged_here: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = daily_title_totals_frame(batch).select("*", _month().alias("month"))
-        append_batch(partial, increments, batch_id, "month")
-        touched = partial.select("month").distinct()
-        days = (spark.read.parquet(increments).join(touched, "month", "left_semi")
-                .groupBy("month", "date", "title")
-                .agg(F.sum("num_entries").alias("num_entries"), F.sum("num_requests").alias("num_requests")))
-        # The recomputed months are complete, so they simply replace the stored ones.
-        sinks.write_partitions(days.select("date", "title", "num_entries", "num_requests", "month"), table, "month")
+        stage = f"{staging_root}/batch_id={batch_id}"
+        if not sinks.path_exists(spark, stage):
+            partial = daily_title_totals_frame(batch).select("*", _month().alias("month"))
+            if sinks.path_exists(spark, table, marker=False):
+                touched = partial.select("month").distinct()
+                current = spark.read.parquet(table).join(touched, "month", "left_semi")
+                rows = current.unionByName(partial)
+            else:
+                rows = partial
+            merged = rows.groupBy("month", "date", "title").agg(
+                F.sum("num_entries").alias("num_entries"), F.sum("num_requests").alias("num_requests"))
+            merged.write.mode("overwrite").parquet(stage)
+            staged_here.append(stage)
+        sinks.write_partitions(spark.read.parquet(stage), table, "month")
+        # The previous batch is committed once this one runs; drop its staging if this run made it.
+        for old in [p for p in staged_here if p != stage]:
+            sinks.remove_own_folder(spark, old)
+            staged_here.remove(old)
 
     stream = read_stream_table(spark, source, LOG_LINE_SCHEMA, name_glob, files_per_batch)
     run_until_caught_up(stream, handle, checkpoint)

@@ -71,3 +71,20 @@ def test_upserts_match_batch_latest(spark, sf001, tmp_path, name):
         from epiwave.operators.revisions import latest_issue
         expected = latest_issue(I.fluview_records(spark, sf001)).select(*result.columns)
     assert _collect(result) == _collect(expected)
+
+
+def test_daily_stream_updates_the_batch_table_and_survives_replay(spark, tmp_path):
+    # Dump lines invented for the test: the batch job writes two days, then a late file arrives.
+    rows = [("2008/2008-01/pagecounts-20080104-000000.gz", "en Influenza 3 1"),
+            ("2008/2008-01/pagecounts-20080105-000000.gz", "en Influenza 5 1")]
+    table = str(tmp_path / "daily")
+    logs.run_daily_title_totals(spark, spark.createDataFrame(rows, "file_name string, line string"), table)
+    src = tmp_path / "src"
+    src.mkdir()
+    late = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-230000.gz", "en Influenza 10 1")],
+                                 "file_name string, line string")
+    late.toPandas().to_parquet(src / "late.parquet")
+    ckpt = str(tmp_path / "ckpt")
+    jobs.stream_daily_title_totals(spark, str(src), table, ckpt)
+    again = jobs.stream_daily_title_totals(spark, str(src), table, ckpt)
+    assert sorted((r["date"].day, r["num_entries"], r["num_requests"]) for r in again.collect()) == [(4, 2, 13), (5, 1, 5)]
