@@ -20,22 +20,36 @@ def compute_once(df: DataFrame, keep, **named: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(struct)))
 
 
-def global_rank(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (), out: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (), out: str = "rank",
+                materialize: bool = True) -> DataFrame:
     """Row number of each row in a total order (within each group), without a single-partition sort.
 
-    The rows are range-partitioned by the order (one distributed sort), numbered
-    within each sorted partition, and shifted by the number of rows of the same
-    group in all earlier partitions. Only one row per (partition, group) is
-    gathered to compute those offsets, so the work stays spread over the tasks
-    however many rows are ranked. Suited to few groups; with many groups use a
-    window partitioned by the group.
+    The rows are range-partitioned and sorted by (groups, order) in one
+    distributed sort. Within a sorted partition, ``monotonically_increasing_id``
+    counts rows in order, so a row's position is its id minus the first id of
+    its group in that partition, plus the rows of its group in all earlier
+    partitions. Only one summary row per (partition, group) is aggregated to get
+    those offsets, so no task ever holds more than its own partition. ``order``
+    must be a total order (break ties with a unique column).
+
+    Ranking reads its input several times (sampling for the range partitioning,
+    the rows, the summary), so with ``materialize`` the input is first written
+    once to the shared checkpoint folder instead of being recomputed each time.
     """
+    if materialize:
+        from epiwave.session import work_dir
+
+        work_dir(df.sparkSession)
+        df = df.checkpoint()
     keys = [F.col(g) for g in groups]
-    sorted_rows = df.orderBy(*keys, *order).select("*", F.spark_partition_id().alias("_pid"))
-    local = sorted_rows.select(
-        "*", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)).alias("_local"))
-    counts = sorted_rows.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.orderBy(*keys, *order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_row"))
+    summary = rows.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), ["_pid", *groups])
-    return ranked.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(out))
+    offsets = summary.select("_pid", *groups, "_first",
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # Without groups the summary has one row per partition, a proven bound, so it is broadcast.
+    offsets = F.broadcast(offsets) if not groups else offsets
+    ranked = rows.join(offsets, ["_pid", *groups])
+    position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
+    return ranked.select(*df.columns, position.cast("int").alias(out))
