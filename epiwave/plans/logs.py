@@ -61,10 +61,10 @@ def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, r
         staging = f"{output.rstrip('/')}_staging_{uuid.uuid4().hex}"
         new.unionByName(kept).write.parquet(staging)
         merged = spark.read.parquet(staging)
-        sinks.write_partitions(merged.select("*", _month().alias("month")), output, "month")
+        sinks.write_partitions(merged.select("*", _month().alias("month")), output, "month", spread=("date",))
         sinks.remove_own_folder(spark, staging)
     else:
-        sinks.write_partitions(new.select("*", _month().alias("month")), output, "month")
+        sinks.write_partitions(new.select("*", _month().alias("month")), output, "month", spread=("date",))
     return spark.read.parquet(output).select("date", "title", "num_entries", "num_requests")
 
 

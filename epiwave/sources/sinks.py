@@ -41,12 +41,17 @@ def snapshot(spark: SparkSession, path: str, build: Callable[[], DataFrame], reu
     return spark.read.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "date") -> None:
+def write_partitions(df: DataFrame, path: str, partition: str = "date", spread: tuple[str, ...] = ()) -> None:
     """Write a table partitioned by ``partition``, replacing only the partitions present in ``df``.
 
-    Rerunning a day replaces that day and never duplicates it; other days stay.
+    Partitions not present in ``df`` stay as they are. With ``spread`` columns
+    the rows are range-partitioned by (partition, *spread): each task writes a
+    contiguous run (a few files per partition in all), and one large partition
+    (a month of daily totals) is split by size over several tasks instead of
+    landing in one.
     """
-    (df.repartition(partition).write.mode("overwrite")
+    shuffled = df.repartitionByRange(partition, *spread) if spread else df.repartition(partition)
+    (shuffled.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 

@@ -62,7 +62,7 @@ def stream_daily_title_totals(spark: SparkSession, source: str, table: str, chec
                 F.sum("num_entries").alias("num_entries"), F.sum("num_requests").alias("num_requests"))
             merged.write.mode("overwrite").parquet(stage)
             staged_here.append(stage)
-        sinks.write_partitions(spark.read.parquet(stage), table, "month")
+        sinks.write_partitions(spark.read.parquet(stage), table, "month", spread=("date",))
         # The previous batch is committed once this one runs; drop its staging if this run made it.
         for old in [p for p in staged_here if p != stage]:
             sinks.remove_own_folder(spark, old)
