@@ -45,6 +45,17 @@ def stream_daily_title_totals(spark: SparkSession, source: str, table: str, chec
     between staging and commit) re-applies its staged months instead of adding
     its partials again, so nothing is counted twice.
     """
+    stream = read_stream_table(spark, source, LOG_LINE_SCHEMA, name_glob, files_per_batch)
+    run_until_caught_up(stream, daily_totals_merger(spark, table), checkpoint)
+    return spark.read.parquet(table).select("date", "title", "num_entries", "num_requests")
+
+
+def daily_totals_merger(spark: SparkSession, table: str):
+    """The per-batch merge of the daily totals stream, as ``handle(batch, batch_id)``.
+
+    Applying the same batch id a second time (a replay after a failure) leaves
+    the table as the first application left it.
+    """
     staging_root = f"{table.rstrip('/')}_staging"
     staged_here: list[str] = []
 
@@ -68,9 +79,7 @@ def stream_daily_title_totals(spark: SparkSession, source: str, table: str, chec
             sinks.remove_own_folder(spark, old)
             staged_here.remove(old)
 
-    stream = read_stream_table(spark, source, LOG_LINE_SCHEMA, name_glob, files_per_batch)
-    run_until_caught_up(stream, handle, checkpoint)
-    return spark.read.parquet(table).select("date", "title", "num_entries", "num_requests")
+    return handle
 
 
 def daily_title_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,18 @@ def test_daily_stream_updates_the_batch_table_and_survives_replay(spark, tmp_pat
     jobs.stream_daily_title_totals(spark, str(src), table, ckpt)
     again = jobs.stream_daily_title_totals(spark, str(src), table, ckpt)
     assert sorted((r["date"].day, r["num_entries"], r["num_requests"]) for r in again.collect()) == [(4, 2, 13), (5, 1, 5)]
+
+
+def test_replayed_batch_is_not_added_twice(spark, tmp_path):
+    # Dump lines invented for the test.
+    table = str(tmp_path / "daily")
+    handle = jobs.daily_totals_merger(spark, table)
+    first = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-000000.gz", "en Influenza 3 1")],
+                                  "file_name string, line string")
+    second = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-010000.gz", "en Influenza 4 1")],
+                                   "file_name string, line string")
+    handle(first, 0)
+    handle(second, 1)
+    handle(second, 1)  # the same batch delivered again after a failure before its commit
+    rows = spark.read.parquet(table).collect()
+    assert [(r["num_entries"], r["num_requests"]) for r in rows] == [(2, 7)]
