@@ -124,9 +124,9 @@ def article_daily_views(spark: SparkSession, data_dir: str, language: str = "en"
     rows = L.surviving_lines(lines, project=language)
     hour = S.file_hour("file_name")
     if lo is not None:
-        rows = rows.where(hour >= F.lit(lo).cast("timestamp_ntz"))
+        rows = rows.where(hour >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
     if hi is not None:
-        rows = rows.where(hour <= F.lit(hi).cast("timestamp_ntz"))
+        rows = rows.where(hour <= F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
     if articles is not None:
         wanted = spark.createDataFrame([(a,) for a in articles], "name string").select(
             T.canonical_title(T.clean_title("name")).alias("title")).distinct()
