@@ -169,12 +169,16 @@ def title_hourly_series(spark: SparkSession, data_dir: str, titles: Sequence[str
 
 
 def title_epiweek_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly requests and entries of watchlist titles from the daily title totals."""
-    totals = daily_title_totals_frame(_lines(spark, data_dir))
+    """Weekly requests and entries of watchlist titles, as sums of their daily title totals.
+
+    Summing the days of a week equals summing its surviving lines, so the lines
+    of watchlist titles are kept first and aggregated once per (title, week).
+    """
+    survivors = L.surviving_lines(_lines(spark, data_dir))
     wanted = I.watchlist_names(spark, data_dir).select(F.lower("name").alias("title")).distinct()
-    return (totals.join(wanted, "title", "left_semi")
-            .groupBy("title", W.to_epiweek("date").alias("epiweek"))
-            .agg(F.sum("num_requests").alias("requests"), F.sum("num_entries").alias("entries")))
+    return (survivors.join(wanted, "title", "left_semi")
+            .groupBy("title", W.to_epiweek(S.file_date("file_name")).alias("epiweek"))
+            .agg(F.sum("views").alias("requests"), F.count(F.lit(1)).alias("entries")))
 
 
 def daily_totals_export_rows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
