@@ -138,13 +138,27 @@ def lag_offset_search(spark: SparkSession, data_dir: str, offsets: Sequence[int]
                        ((F.row_number().over(w) == 1) & F.col("r2").isNotNull()).alias("best"))
 
 
-def select_top_articles(spark: SparkSession, data_dir: str, k: int = 5, train=(200801, 201226)) -> list[str]:
-    """Names of the k relative-panel series most correlated with the target over the training weeks.
+def _selection_panel(spark: SparkSession, data_dir: str, panel: str) -> DataFrame:
+    """A weekly panel as (series, epiweek, share): 'relative' shares, 'raw' hourly sums or 'api' views."""
+    if panel == "relative":
+        return relative_panel(spark, data_dir)
+    if panel == "raw":
+        return R.epiweek_panel(I.hourly_counts(spark, data_dir)).select(
+            "series", "epiweek", F.col("views").cast("double").alias("share"))
+    if panel == "api":
+        return I.api_panel(spark, data_dir).select(
+            F.col("article").alias("series"), "epiweek", F.col("views").cast("double").alias("share"))
+    raise ValueError("panel must be 'relative', 'raw' or 'api'")
+
+
+def select_top_articles(spark: SparkSession, data_dir: str, k: int = 5, train=(200801, 201226),
+                        panel: str = "relative") -> list[str]:
+    """Names of the k series of a panel most correlated with the target over the training weeks.
 
     Only names that are also articles of the API panel compete. Only the k
     names reach the driver.
     """
-    rel = P.exclude_weeks(relative_panel(spark, data_dir)).where(F.col("epiweek").between(*train))
+    rel = P.exclude_weeks(_selection_panel(spark, data_dir, panel)).where(F.col("epiweek").between(*train))
     # The API panel's articles are the names requested in any response.
     articles = I.wiki_responses(spark, data_dir).select(F.explode("articles").alias("series")).distinct()
     rel = rel.join(articles, "series", "left_semi")
@@ -154,9 +168,15 @@ def select_top_articles(spark: SparkSession, data_dir: str, k: int = 5, train=(2
 
 
 def selected_article_forecast(spark: SparkSession, data_dir: str, k: int = 5, train=(200801, 201226),
-                              test=(201226, 201401), offset: int = 0, alpha: float = 0.0) -> tuple[DataFrame, dict]:
-    """Fit one model on the selected articles' scaled, lagged views; predictions and a report."""
-    names = select_top_articles(spark, data_dir, k, tuple(train))
+                              test=(201226, 201401), offset: int = 0, alpha: float = 0.0,
+                              selection_panel: str = "relative") -> tuple[DataFrame, dict]:
+    """Fit one model on the selected articles' scaled, lagged views; predictions and a report.
+
+    The articles are chosen on ``selection_panel`` and the model is fitted on
+    the scaled API panel, as in the original analysis; both choices and ``k``
+    are arguments.
+    """
+    names = select_top_articles(spark, data_dir, k, tuple(train), selection_panel)
     panel = I.scaled_api_panel(spark, data_dir).where(F.col("article").isin(names))
     feats = _features(P.exclude_weeks(panel), [offset]).where(F.col(f"_has{offset}"))
     cols = [f"f{i}" for i in range(len(names))]

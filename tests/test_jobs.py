@@ -87,3 +87,10 @@ def test_top_article_regression_reports(spark, sf001):
     rows = result.collect()
     assert rows and all(r["mse"] == rows[0]["mse"] for r in rows)
     assert all(r["week_start"].weekday() == 6 for r in rows)
+
+
+def test_selection_panel_is_an_argument(spark, sf001):
+    api = forecasting.select_top_articles(spark, sf001, panel="api")
+    assert 1 <= len(api) <= 5
+    with pytest.raises(ValueError):
+        forecasting.select_top_articles(spark, sf001, panel="nope")

@@ -50,3 +50,12 @@ def test_epoch_seconds_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r["t"] == dt.datetime(1970, 1, 4, 1, 0)
+
+
+def test_last_second_of_saturday_stays_in_its_week(spark):
+    # 2016-01-09 is a Saturday; 23:59:59 UTC belongs to the week that began on 2016-01-03.
+    seconds = int((dt.datetime(2016, 1, 9, 23, 59, 59) - dt.datetime(1970, 1, 1)).total_seconds())
+    r = spark.range(1).select(W.to_epiweek(W.epoch_seconds_to_timestamp(F.lit(seconds))).alias("e")).first()
+    assert r["e"] == 201601
+    nxt = spark.range(1).select(W.to_epiweek(W.epoch_seconds_to_timestamp(F.lit(seconds + 1))).alias("e")).first()
+    assert nxt["e"] == 201602
