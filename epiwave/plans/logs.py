@@ -238,3 +238,20 @@ per_file AS (SELECT file_name, min(hour) AS hour, count(*) AS lines, count(DISTI
 SELECT file_name, hour, lines, distinct_lines, lines - distinct_lines AS repeated,
        count(*) OVER (PARTITION BY hour) AS names_for_hour
 FROM per_file"""
+
+
+def project_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total requests per project and hour over all parseable dump lines.
+
+    This is the project-total column of an hourly panel (every title counts, no
+    title rules apply), and the denominator a relative panel needs when only the
+    dumps are at hand. Repeated lines count each time.
+    """
+    parsed = S.parse_fields(_lines(spark, data_dir)).where("ok")
+    return (parsed.groupBy("project", "hour")
+            .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("lines")))
+
+
+PROJECT_HOURLY_TOTALS_SQL = "WITH " + _PARSED_LINES + """
+SELECT f[1] AS project, hour, CAST(sum(TRY_CAST(f[3] AS BIGINT)) AS BIGINT) AS views, count(*) AS lines
+FROM typed WHERE ok GROUP BY 1, 2"""
