@@ -38,7 +38,11 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if path:
-        return path.rstrip("/")
+        path = path.rstrip("/")
+        # A setting made at run time does not reach the SparkContext; point it at the same folder.
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(path + "/rdd")
+        return path
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for snapshots and checkpoints")
