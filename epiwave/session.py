@@ -28,31 +28,42 @@ def build_session(app_name: str = "epiwave", master: str | None = None, **conf)
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for snapshots, tables and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh temporary folder, which is then recorded in the
-    session so that later calls agree; a cluster session without the setting
-    is an error, because a machine-local folder would not survive executor loss.
+    It is the cluster's ``spark.checkpoint.dir`` (or the SparkContext's
+    checkpoint folder when only that is set). Only a local session with neither
+    gets a fresh temporary folder, kept for the life of the application; a
+    cluster session without one is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if path:
         path = path.rstrip("/")
-        # A setting made at run time does not reach the SparkContext; point it at the same folder.
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(path + "/rdd")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path + "/rdd")
         return path
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for snapshots and checkpoints")
-    path = tempfile.mkdtemp(prefix="epiwave-work-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path + "/rdd")
-    return path
+    if sc.applicationId not in _LOCAL_WORK:
+        _LOCAL_WORK[sc.applicationId] = tempfile.mkdtemp(prefix="epiwave-work-")
+        sc.setCheckpointDir(_LOCAL_WORK[sc.applicationId] + "/rdd")
+    return _LOCAL_WORK[sc.applicationId]
 
 
 def keyed_path(spark: SparkSession, kind: str, *parts) -> str:
-    """A stable folder under the work folder for one job and its inputs and parameters."""
-    digest = hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+    """A stable folder under the work folder for one job, its inputs, parameters and output format.
+
+    The library version is part of the key, so outputs written by an older
+    release are never taken for current snapshots.
+    """
+    from epiwave import __version__
+
+    digest = hashlib.sha1(repr((__version__, parts)).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{kind}/{digest}"
