@@ -8,6 +8,7 @@ from epiwave.sources.files import scan_dated_target_csv, scan_watchlist_file, sc
 
 
 def test_wide_hourly_csv_unpivots(spark, tmp_path):
+    # Hourly counts made up for the test, including a series name with a dot and a blank cell.
     path = tmp_path / "hourly.csv"
     path.write_text("timestamp,en-Influenza,en-St._Louis_encephalitis,en\n"
                     "2008-01-06 00:00:00,3,,100\n2008-01-06 01:00:00,4,2,120\n")
@@ -19,6 +20,7 @@ def test_wide_hourly_csv_unpivots(spark, tmp_path):
 
 
 def test_dated_target_and_watchlist(spark, tmp_path):
+    # A target file and a watchlist made up for the test.
     (tmp_path / "target.csv").write_text("2008-01-05,1.5\n2008-01-12,\n")
     target = scan_dated_target_csv(spark, str(tmp_path / "target.csv")).collect()
     assert [(r["obs_date"], r["wili"]) for r in target] == [(dt.date(2008, 1, 5), 1.5), (dt.date(2008, 1, 12), None)]
