@@ -131,7 +131,12 @@ def fill_week_53(observed: DataFrame, years_with_53: Column) -> DataFrame:
 
 def pivot_wide(cells: DataFrame, names: Sequence[str] | None = None,
                key: str = "epiweek", column: str = "article", value: str = "count") -> DataFrame:
-    """Wide key-by-name table; absent cells are NULL. Pivot only at the edge of a job."""
+    """Wide key-by-name table; absent cells are NULL. Pivot only at the edge of a job.
+
+    Without ``names`` Spark finds the distinct names first (one extra job) and
+    refuses more than ``spark.sql.pivotMaxValues`` of them; a wide table is for
+    display and export, the long panel is what the jobs compute on.
+    """
     grouped = cells.groupBy(key)
     pivoted = grouped.pivot(column, list(names)) if names is not None else grouped.pivot(column)
     return pivoted.agg(F.first(value)).orderBy(key)
@@ -157,6 +162,15 @@ def mean_normalize(panel: DataFrame, key: str = "series", value: str = "views",
     return panel.select("*", F.try_divide(v - F.avg(v).over(w), F.max(v).over(w) - F.min(v).over(w)).alias(out))
 
 
+def distinct_weeks(frames, column: str = "epiweek") -> DataFrame:
+    """Weeks seen in any of the frames, once each."""
+    frames = list(frames)
+    out = frames[0].select(column)
+    for frame in frames[1:]:
+        out = out.unionByName(frame.select(column))
+    return out.distinct()
+
+
 def exclude_weeks(panel: DataFrame, ranges=DEFAULT_EXCLUSIONS, column: str = "epiweek") -> DataFrame:
     """Rows whose week lies in none of the inclusive ranges."""
     return panel.where(outside_ranges(column, ranges))

@@ -53,3 +53,32 @@ def global_rank(df: DataFrame, order: list[Column], groups: tuple[str, ...] = ()
     ranked = rows.join(offsets, ["_pid", *groups])
     position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
     return ranked.select(*df.columns, position.cast("int").alias(out))
+
+
+def union_batches(frames) -> DataFrame:
+    """Stack batches by column name, keeping duplicates; columns a batch lacks are NULL."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("no batches to stack")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def edge_rows(df: DataFrame, order: list[str], first_n: int, last_n: int, columns: list[str]) -> DataFrame:
+    """The first ``first_n`` and last ``last_n`` rows in ascending order of ``order``, with edge and position.
+
+    ``order`` names columns that together order the rows totally. Positions of
+    the last rows count from the latest. Each side is a distributed top-k (a
+    per-partition top-k, then a merge of at most k rows per partition); only
+    those k rows are numbered.
+    """
+    asc = [F.col(c).asc() for c in order]
+    desc = [F.col(c).desc() for c in order]
+    first = df.orderBy(*asc).limit(first_n)
+    last = df.orderBy(*desc).limit(last_n)
+    return (first.select(F.lit("first").alias("edge"), F.row_number().over(Window.orderBy(*asc)).alias("position"),
+                         *columns)
+            .unionByName(last.select(F.lit("last").alias("edge"),
+                                     F.row_number().over(Window.orderBy(*desc)).alias("position"), *columns)))

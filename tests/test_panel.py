@@ -70,3 +70,12 @@ def test_calendar_lag_does_not_skip_removed_weeks(spark):
                                "article string, epiweek int, views bigint")
     got = {r["epiweek"]: r["lagged"] for r in P.lag_weeks(P.exclude_weeks(df), 1).collect()}
     assert got == {200853: 52, 200901: 53, 200941: 40}
+
+
+def test_union_batches_and_distinct_weeks(spark):
+    from epiwave.operators.rows import union_batches
+    a = spark.createDataFrame([("x", 201001)], "article string, epiweek int")
+    b = spark.createDataFrame([(201001, 5), (201002, 6)], "epiweek int, views bigint")
+    stacked = union_batches([a, b])
+    assert stacked.count() == 3 and set(stacked.columns) == {"article", "epiweek", "views"}
+    assert sorted(r["epiweek"] for r in P.distinct_weeks([a, b]).collect()) == [201001, 201002]
