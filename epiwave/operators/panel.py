@@ -64,16 +64,20 @@ def _grid_rows(articles: DataFrame, weeks: Column) -> DataFrame:
 def complete_cells(records: DataFrame, articles: DataFrame, weeks: Column) -> DataFrame:
     """Every (article, epiweek) of the grid with its winning observed count or NULL.
 
-    Grid rows and records are combined and hash-partitioned by article once; the
-    cell aggregation and all later per-article windows reuse that partitioning.
+    Records and grid rows are reduced to one row per cell with a map-side
+    partial aggregation first, so repeated fetches of one article-week never
+    reach a single task as raw rows. The cells (at most one per article and
+    calendar week) are then hash-partitioned by article once, which every later
+    per-article window reuses.
     """
     rec = records.select("article", "epiweek", "count", "requested_at", "response_id",
                          F.lit(False).alias("_grid"))
-    rows = rec.unionByName(_grid_rows(articles, weeks)).repartition("article")
+    rows = rec.unionByName(_grid_rows(articles, weeks))
     order = F.when(F.col("count").isNotNull(), _latest_order())
-    return (rows.groupBy("article", "epiweek")
-            .agg(F.max_by("count", order).alias("count"), F.max("_grid").alias("_in_grid"))
-            .where(F.col("_in_grid")).drop("_in_grid"))
+    cells = (rows.groupBy("article", "epiweek")
+             .agg(F.max_by("count", order).alias("count"), F.max("_grid").alias("_in_grid"))
+             .where(F.col("_in_grid")).drop("_in_grid"))
+    return cells.repartition("article")
 
 
 def impute_two_level(cells: DataFrame) -> DataFrame:
