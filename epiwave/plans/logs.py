@@ -27,30 +27,38 @@ def _lines(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFram
     return S.scan_log_table(spark, table_path(data_dir, "page_log_lines"), start, end)
 
 
-def daily_title_totals_frame(lines: DataFrame, project: str = "en", loose_file_rule: bool = False) -> DataFrame:
-    """Cleaned daily totals per canonical title of a frame of ``(file_name, line)`` rows."""
-    return L.daily_totals(L.surviving_lines(lines, project, loose_file_rule))
+def daily_title_totals_frame(lines: DataFrame, project: str = "en", loose_file_rule: bool = False,
+                             decode_twice: bool = True) -> DataFrame:
+    """Cleaned daily totals per canonical title of a frame of ``(file_name, line)`` rows.
+
+    ``loose_file_rule`` applies the historical file-name pattern (which also
+    drops titles such as ``Mexico``); ``decode_twice=False`` skips the second
+    decoding, so double-encoded spellings stay apart.
+    """
+    return L.daily_totals(L.surviving_lines(lines, project, loose_file_rule, decode_twice))
 
 
 def _month(date_col="date"):
     return F.date_format(date_col, "yyyy-MM")
 
 
-def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, resume: bool = True) -> DataFrame:
+def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, resume: bool = True,
+                           **cleaning) -> DataFrame:
     """Write daily title totals to a table keyed by (date, title) and return the table.
 
     The table is partitioned by month (a folder per day would cost one file per
     day). Rerunning days replaces exactly those days: the months they touch are
     rewritten with the new days plus the untouched days kept from before. With
     ``resume`` the days already in the table are skipped, so a stopped run goes
-    on with the days not yet written.
+    on with the days not yet written. ``cleaning`` options go to
+    ``daily_title_totals_frame``.
     """
     exists = sinks.path_exists(spark, output, marker=False)
     todo = lines
     if resume and exists:
         done = sinks.written_values(spark, output, "date")
         todo = todo.join(F.broadcast(done), S.file_date("file_name") == F.col("date"), "left_anti")
-    new = daily_title_totals_frame(todo)
+    new = daily_title_totals_frame(todo, **cleaning)
     if exists:
         # Days being written come from the file names alone (one narrow column), so the
         # cleaning pipeline runs once, for the union below.
@@ -69,14 +77,15 @@ def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, r
 
 
 def daily_title_totals(spark: SparkSession, data_dir: str, start=None, end=None, output: str | None = None,
-                       resume: bool = True) -> DataFrame:
+                       resume: bool = True, loose_file_rule: bool = False, decode_twice: bool = True) -> DataFrame:
     """The log job: dump lines of days in ``[start, end)`` to daily totals per canonical English title.
 
     The table is written partitioned by date (to ``output``, or a folder of the
     shared work area) and returned as read back.
     """
-    out = output or keyed_path(spark, "daily_title_totals", data_dir)
-    return run_daily_title_totals(spark, _lines(spark, data_dir, start, end), out, resume=resume)
+    out = output or keyed_path(spark, "daily_title_totals", data_dir, loose_file_rule, decode_twice)
+    return run_daily_title_totals(spark, _lines(spark, data_dir, start, end), out, resume=resume,
+                                  loose_file_rule=loose_file_rule, decode_twice=decode_twice)
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,3 +230,10 @@ def test_top_titles_and_article_views_match_python(spark, data_root, folder):
     want = {(t, d): v for (d, t), v in totals.items()
             if t in ("vernal_fever", "kacorra_(disease)") and dt.date(2008, 1, 1) <= d <= dt.date(2009, 12, 31)}
     assert views == want
+
+
+def test_single_decoding_keeps_double_encoded_titles_apart(spark):
+    rows = [("2008/2008-01/pagecounts-20080104-120000.gz", "en Flu%2520shot 3 30")]
+    lines = spark.createDataFrame(rows, "file_name string, line string")
+    assert [r["title"] for r in logs.daily_title_totals_frame(lines).collect()] == ["flu shot"]
+    assert [r["title"] for r in logs.daily_title_totals_frame(lines, decode_twice=False).collect()] == ["flu%20shot"]
