@@ -19,7 +19,6 @@ from pyspark.sql.utils import AnalysisException
 
 from epiwave.operators.rows import compute_once
 
-_NAME_PATTERN = r"pagecounts-(\d{8})-(\d{2})\d*"
 _UNSIGNED_INT = r"^[0-9]+$"
 
 
@@ -37,10 +36,20 @@ def _as_date(value) -> _dt.date:
     return _dt.datetime.strptime(text, fmt).date()
 
 
+def _stamp(file_name) -> Column:
+    """``YYYYMMDD-HHMMSS.gz`` part of a dump name (string operations, no regex per line)."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.substring_index(c, "pagecounts-", -1)
+
+
+def _part(stamp: Column, pos: int, length: int) -> Column:
+    return F.substring(stamp, pos, length).try_cast("int")
+
+
 def file_date(file_name="file_name") -> Column:
     """Day of a dump file, from ``pagecounts-YYYYMMDD`` in its name (NULL for a malformed name)."""
-    c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.try_to_date(F.regexp_extract(c, _NAME_PATTERN, 1), "yyyyMMdd")
+    stamp = _stamp(file_name)
+    return F.when(F.substring(stamp, 9, 1) == "-", F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd"))
 
 
 def file_hour(file_name="file_name") -> Column:
@@ -48,12 +57,10 @@ def file_hour(file_name="file_name") -> Column:
 
     A malformed name gives NULL rather than failing the job.
     """
-    c = F.col(file_name) if isinstance(file_name, str) else file_name
-    day = F.regexp_extract(c, _NAME_PATTERN, 1)
-    hour = F.regexp_extract(c, _NAME_PATTERN, 2)
-    return F.try_make_timestamp_ntz(
-        F.substring(day, 1, 4).try_cast("int"), F.substring(day, 5, 2).try_cast("int"),
-        F.substring(day, 7, 2).try_cast("int"), hour.try_cast("int"), F.lit(0), F.lit(0))
+    stamp = _stamp(file_name)
+    hour = F.try_make_timestamp_ntz(_part(stamp, 1, 4), _part(stamp, 5, 2), _part(stamp, 7, 2),
+                                    _part(stamp, 10, 2), F.lit(0), F.lit(0))
+    return F.when(F.substring(stamp, 9, 1) == "-", hour)
 
 
 def day_range_filter(start=None, end=None, file_name: str = "file_name") -> Column:
