@@ -45,8 +45,15 @@ def _col(c) -> Column:
 
 
 def decode_title(title) -> Column:
-    """Percent-decode as UTF-8 with ``+`` as space, leaving malformed escapes as text."""
-    return F.url_decode(F.regexp_replace(_col(title), _MALFORMED_ESCAPE, "%25"))
+    """Percent-decode as UTF-8 with ``+`` as space, leaving malformed escapes as text.
+
+    Most titles hold neither ``%`` nor ``+``; they are returned as they are,
+    without running the escape repair or the decoder.
+    """
+    c = _col(title)
+    has_escape = c.contains("%")
+    repaired = F.when(has_escape, F.regexp_replace(c, _MALFORMED_ESCAPE, "%25")).otherwise(c)
+    return F.when(has_escape | c.contains("+"), F.url_decode(repaired)).otherwise(c)
 
 
 def strip_anchor(title) -> Column:
