@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epiwave.functions import titles as T
 from epiwave.operators.rows import compute_once
-from epiwave.sources.pagelogs import file_date, file_hour, parse_fields
+from epiwave.sources.pagelogs import day_of_key, file_day_key, file_hour, file_hour_key, hour_of_key, parse_fields
 
 
 def classify_lines(lines: DataFrame, project: str = "en", loose_file_rule: bool = False,
@@ -43,8 +43,9 @@ def surviving_lines(lines: DataFrame, project: str = "en", loose_file_rule: bool
 def daily_totals(survivors: DataFrame) -> DataFrame:
     """Per (date, title): surviving lines (repeats counted) and summed requests."""
     return (survivors
-            .groupBy(file_date("file_name").alias("date"), "title")
-            .agg(F.count(F.lit(1)).alias("num_entries"), F.sum("views").alias("num_requests")))
+            .groupBy(file_day_key("file_name").alias("_day"), "title")
+            .agg(F.count(F.lit(1)).alias("num_entries"), F.sum("views").alias("num_requests"))
+            .select(day_of_key("_day").alias("date"), "title", "num_entries", "num_requests"))
 
 
 def hourly_title_series(survivors: DataFrame, titles_df: DataFrame | None = None) -> DataFrame:
@@ -52,8 +53,9 @@ def hourly_title_series(survivors: DataFrame, titles_df: DataFrame | None = None
     rows = survivors
     if titles_df is not None:
         rows = rows.join(titles_df.select(F.col("title")).distinct(), "title", "left_semi")
-    return (rows.groupBy("title", file_hour("file_name").alias("hour"))
-            .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("lines")))
+    return (rows.groupBy("title", file_hour_key("file_name").alias("_hour"))
+            .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("lines"))
+            .select("title", hour_of_key("_hour").alias("hour"), "views", "lines"))
 
 
 def filter_audit(lines: DataFrame, project: str = "en", loose_file_rule: bool = False) -> DataFrame:
@@ -63,10 +65,11 @@ def filter_audit(lines: DataFrame, project: str = "en", loose_file_rule: bool =
     reason = F.when(~F.col("ok"), F.lit("malformed")).otherwise(
         F.coalesce(T.drop_reason("_cleaned", loose_file_rule), F.lit("kept")))
     return (parsed
-            .select(file_date("file_name").alias("date"), reason.alias("reason"),
+            .select(file_day_key("file_name").alias("_day"), reason.alias("reason"),
                     F.coalesce(F.col("views"), F.lit(0)).alias("views"))
-            .groupBy("date", "reason")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("views").cast("bigint").alias("requests")))
+            .groupBy("_day", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("views").cast("bigint").alias("requests"))
+            .select(day_of_key("_day").alias("date"), "reason", "lines", "requests"))
 
 
 def canonical_title_map(lines: DataFrame, project: str = "en") -> DataFrame:
@@ -87,11 +90,12 @@ def day_scan(lines: DataFrame) -> DataFrame:
     """Per day: files, hours, all lines and unparseable lines."""
     parsed = parse_fields(lines)
     return (parsed
-            .groupBy(file_date("file_name").alias("date"))
+            .groupBy(file_day_key("file_name").alias("_day"))
             .agg(F.countDistinct("file_name").alias("files"),
-                 F.countDistinct("hour").alias("hours"),
+                 F.countDistinct(file_hour_key("file_name")).alias("hours"),
                  F.count(F.lit(1)).alias("lines"),
-                 F.count_if(~F.col("ok")).alias("bad_lines")))
+                 F.count_if(~F.col("ok")).alias("bad_lines"))
+            .select(day_of_key("_day").alias("date"), "files", "hours", "lines", "bad_lines"))
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:

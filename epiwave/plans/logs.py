@@ -56,13 +56,15 @@ def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, r
     exists = sinks.path_exists(spark, output, marker=False)
     todo = lines
     if resume and exists:
-        done = sinks.written_values(spark, output, "date")
-        todo = todo.join(F.broadcast(done), S.file_date("file_name") == F.col("date"), "left_anti")
+        # One row per written day (bounded by the calendar), compared as YYYYMMDD text.
+        done = sinks.written_values(spark, output, "date").select(F.date_format("date", "yyyyMMdd").alias("_done"))
+        todo = todo.join(F.broadcast(done), S.file_day_key("file_name") == F.col("_done"), "left_anti")
     new = daily_title_totals_frame(todo, **cleaning)
     if exists:
         # Days being written come from the file names alone (one narrow column), so the
         # cleaning pipeline runs once, for the union below.
-        days = todo.select(S.file_date("file_name").alias("date")).distinct()
+        days = todo.select(S.file_day_key("file_name").alias("_day")).distinct().select(
+            S.day_of_key("_day").alias("date"))
         old = spark.read.parquet(output).select("date", "title", "num_entries", "num_requests")
         kept = (old.join(days.select(_month().alias("_m")).distinct(), _month() == F.col("_m"), "left_semi")
                 .join(days, "date", "left_anti"))
@@ -131,17 +133,18 @@ def article_daily_views(spark: SparkSession, data_dir: str, language: str = "en"
     lines = _lines(spark, data_dir, lo.date() if lo else None,
                    (hi.date() + dt.timedelta(days=1)) if hi else None)
     rows = L.surviving_lines(lines, project=language)
-    hour = S.file_hour("file_name")
+    hour = S.file_hour_key("file_name")
     if lo is not None:
-        rows = rows.where(hour >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+        rows = rows.where(hour >= F.lit(f"{lo:%Y%m%d%H}"))
     if hi is not None:
-        rows = rows.where(hour <= F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
+        rows = rows.where(hour <= F.lit(f"{hi:%Y%m%d%H}"))
     if articles is not None:
         wanted = spark.createDataFrame([(a,) for a in articles], "name string").select(
             T.canonical_title(T.clean_title("name")).alias("title")).distinct()
         rows = rows.join(wanted, "title", "left_semi")
-    return (rows.groupBy("title", S.file_date("file_name").alias("date"))
-            .agg(F.sum("views").alias("views")))
+    return (rows.groupBy("title", S.file_day_key("file_name").alias("_day"))
+            .agg(F.sum("views").alias("views"))
+            .select("title", S.day_of_key("_day").alias("date"), "views"))
 
 
 def approx_distinct_titles_daily(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
@@ -151,8 +154,9 @@ def approx_distinct_titles_daily(spark: SparkSession, data_dir: str, rsd: float
     confidence; the sketch per day is a few kilobytes whatever the day's size.
     """
     rows = L.surviving_lines(_lines(spark, data_dir))
-    return (rows.groupBy(S.file_date("file_name").alias("date"))
-            .agg(F.approx_count_distinct("title", rsd).alias("titles"), F.sum("views").alias("requests")))
+    return (rows.groupBy(S.file_day_key("file_name").alias("_day"))
+            .agg(F.approx_count_distinct("title", rsd).alias("titles"), F.sum("views").alias("requests"))
+            .select(S.day_of_key("_day").alias("date"), "titles", "requests"))
 
 
 def approx_top_titles_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -185,9 +189,11 @@ def title_epiweek_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     survivors = L.surviving_lines(_lines(spark, data_dir))
     wanted = I.watchlist_names(spark, data_dir).select(F.lower("name").alias("title")).distinct()
-    return (survivors.join(wanted, "title", "left_semi")
-            .groupBy("title", W.to_epiweek(S.file_date("file_name")).alias("epiweek"))
-            .agg(F.sum("views").alias("requests"), F.count(F.lit(1)).alias("entries")))
+    daily = (survivors.join(wanted, "title", "left_semi")
+             .groupBy("title", S.file_day_key("file_name").alias("_day"))
+             .agg(F.sum("views").alias("requests"), F.count(F.lit(1)).alias("entries")))
+    return (daily.groupBy("title", W.to_epiweek(S.day_of_key("_day")).alias("epiweek"))
+            .agg(F.sum("requests").alias("requests"), F.sum("entries").alias("entries")))
 
 
 def daily_totals_export_rows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -257,8 +263,9 @@ def project_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     dumps are at hand. Repeated lines count each time.
     """
     parsed = S.parse_fields(_lines(spark, data_dir)).where("ok")
-    return (parsed.groupBy("project", "hour")
-            .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("lines")))
+    return (parsed.groupBy("project", S.file_hour_key("file_name").alias("_hour"))
+            .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("lines"))
+            .select("project", S.hour_of_key("_hour").alias("hour"), "views", "lines"))
 
 
 PROJECT_HOURLY_TOTALS_SQL = "WITH " + _PARSED_LINES + """

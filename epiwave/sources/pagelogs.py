@@ -46,6 +46,34 @@ def _part(stamp: Column, pos: int, length: int) -> Column:
     return F.substring(stamp, pos, length).try_cast("int")
 
 
+def file_day_key(file_name="file_name") -> Column:
+    """``YYYYMMDD`` text of a dump file's day (NULL for a malformed name).
+
+    Rollups group by this text and turn it into a date after aggregating, so
+    the date is parsed once per group instead of once per line.
+    """
+    stamp = _stamp(file_name)
+    return F.when(F.substring(stamp, 9, 1) == "-", F.substring(stamp, 1, 8))
+
+
+def file_hour_key(file_name="file_name") -> Column:
+    """``YYYYMMDDHH`` text of a dump file's hour (NULL for a malformed name); sorts like the hour."""
+    stamp = _stamp(file_name)
+    return F.when(F.substring(stamp, 9, 1) == "-", F.concat(F.substring(stamp, 1, 8), F.substring(stamp, 10, 2)))
+
+
+def day_of_key(key) -> Column:
+    """Date of a ``YYYYMMDD`` key (NULL when it is not a date)."""
+    return F.try_to_date(F.col(key) if isinstance(key, str) else key, "yyyyMMdd")
+
+
+def hour_of_key(key) -> Column:
+    """Zone-less timestamp of a ``YYYYMMDDHH`` key (NULL when it is not an hour)."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.try_make_timestamp_ntz(_part(k, 1, 4), _part(k, 5, 2), _part(k, 7, 2), _part(k, 9, 2),
+                                    F.lit(0), F.lit(0))
+
+
 def file_date(file_name="file_name") -> Column:
     """Day of a dump file, from ``pagecounts-YYYYMMDD`` in its name (NULL for a malformed name)."""
     stamp = _stamp(file_name)
@@ -70,13 +98,13 @@ def day_range_filter(start=None, end=None, file_name: str = "file_name") -> Colu
     Parquet row-group statistics can prune; the exact day test follows.
     """
     pred = F.lit(True)
-    day = file_date(file_name)
+    day = file_day_key(file_name)
     if start is not None:
         s = _as_date(start)
-        pred = pred & (F.col(file_name) >= F.lit(_day_key(s))) & (day >= F.lit(s))
+        pred = pred & (F.col(file_name) >= F.lit(_day_key(s))) & (day >= F.lit(f"{s:%Y%m%d}"))
     if end is not None:
         e = _as_date(end)
-        pred = pred & (F.col(file_name) < F.lit(_day_key(e))) & (day < F.lit(e))
+        pred = pred & (F.col(file_name) < F.lit(_day_key(e))) & (day < F.lit(f"{e:%Y%m%d}"))
     return pred
 
 
