@@ -218,7 +218,7 @@ def lasso_forecast(spark: SparkSession, data_dir: str, k: int = 5, train=(200801
     return selected_article_forecast(spark, data_dir, k, train, test, alpha=alpha)[0]
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- SQL restatements (DuckDB dialect, tables registered as views under their names) ----------
 
 TOP_CORRELATED_ARTICLES_SQL = "WITH " + I.API_PANEL_SQL + "," + I.ILI_TARGET_SQL + """,
 pairs AS (

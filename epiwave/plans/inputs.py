@@ -74,7 +74,7 @@ def comment_events(spark: SparkSession, data_dir: str) -> DataFrame:
                         W.epoch_seconds_to_timestamp("created_utc").alias("created"))
 
 
-# --- SQL restatements of the inputs (DuckDB dialect), used by the jobs' reference SQL ----------
+# --- SQL restatements of the inputs (DuckDB dialect), shared by the jobs' restatements ----------
 
 # Records of successful article-view responses, one row per record.
 WIKI_RECORDS_SQL = """

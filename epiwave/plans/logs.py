@@ -220,7 +220,7 @@ def daily_totals_database_export(spark: SparkSession, data_dir: str, url: str |
     return rows
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- SQL restatements (DuckDB dialect, tables registered as views under their names) ----------
 
 _PARSED_LINES = """
 parsed AS (

@@ -259,7 +259,7 @@ def shared_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(names.select(F.lit("article").alias("kind"), F.col("n").alias("value"))))
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- SQL restatements (DuckDB dialect, tables registered as views under their names) ----------
 
 ENVELOPE_RECORDS_SQL = "WITH " + I.WIKI_RECORDS_SQL + """
 SELECT response_id, requested_at, article, epiweek, c AS "count", total, hour FROM wiki_rec"""

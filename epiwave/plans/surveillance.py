@@ -63,7 +63,7 @@ def split_summary(spark: SparkSession, data_dir: str, train=(200801, 201226), te
     return split_counts(weeks, tuple(train), tuple(test))
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- SQL restatements (DuckDB dialect, tables registered as views under their names) ----------
 
 ILI_TARGET_SERIES_SQL = "WITH " + I.ILI_TARGET_SQL + """
 SELECT epiweek, target, issue FROM ili_target"""

@@ -181,7 +181,7 @@ def ili_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                       name_glob="fluview_responses.parquet")
 
 
-# --- Reference SQL of the final results (DuckDB dialect, tables registered as views) ---------
+# --- SQL restatements of the final results (DuckDB dialect, tables registered as views) -----
 
 COMMENT_EPIWEEK_COUNTS_STREAM_SQL = """
 WITH c AS (SELECT DISTINCT comment_id, CAST(make_timestamp(created_utc * 1000000) AS DATE) AS d FROM forum_comments)
