@@ -28,3 +28,14 @@ def test_panel_windows_share_one_partitioning(spark, sf001):
     assert plan.count("Exchange hashpartitioning(article") == 3
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_day_range_reaches_the_parquet_scan(spark, sf001):
+    from epiwave.sources.pagelogs import scan_log_table
+    from epiwave.sources.tables import table_path
+    lines = scan_log_table(spark, table_path(sf001, "page_log_lines"), "2008-01-04", "2008-01-06")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    # Both ends of the range are stated on the sortable file name, so row-group statistics prune.
+    assert "GreaterThanOrEqual(file_name,2008/2008-01/pagecounts-20080104)" in pushed
+    assert "LessThan(f" in pushed
