@@ -237,3 +237,14 @@ def test_single_decoding_keeps_double_encoded_titles_apart(spark):
     lines = spark.createDataFrame(rows, "file_name string, line string")
     assert [r["title"] for r in logs.daily_title_totals_frame(lines).collect()] == ["flu shot"]
     assert [r["title"] for r in logs.daily_title_totals_frame(lines, decode_twice=False).collect()] == ["flu%20shot"]
+
+
+def test_rerun_with_every_day_written_changes_nothing(spark, tmp_path):
+    # Dump lines invented for the test.
+    rows = [("2008/2008-01/pagecounts-20080104-000000.gz", "en Influenza 3 1"),
+            ("2008/2008-02/pagecounts-20080201-000000.gz", "en Influenza 5 1")]
+    lines = spark.createDataFrame(rows, "file_name string, line string")
+    out = str(tmp_path / "daily")
+    first = sorted(tuple(r) for r in logs.run_daily_title_totals(spark, lines, out).collect())
+    again = sorted(tuple(r) for r in logs.run_daily_title_totals(spark, lines, out).collect())
+    assert first == again and len(first) == 2
