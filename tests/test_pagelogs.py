@@ -248,3 +248,11 @@ def test_rerun_with_every_day_written_changes_nothing(spark, tmp_path):
     first = sorted(tuple(r) for r in logs.run_daily_title_totals(spark, lines, out).collect())
     again = sorted(tuple(r) for r in logs.run_daily_title_totals(spark, lines, out).collect())
     assert first == again and len(first) == 2
+
+
+def test_gzip_range_without_files_is_empty(spark, tmp_path):
+    from epiwave.sources.pagelogs import scan_log_files
+    (tmp_path / "dumps").mkdir()
+    lines = scan_log_files(spark, str(tmp_path / "dumps"), "2009-01-01", "2009-01-03")
+    assert lines.columns == ["file_name", "line"] and lines.count() == 0
+    assert scan_log_files(spark, str(tmp_path / "dumps"), "2009-01-03", "2009-01-03").count() == 0
