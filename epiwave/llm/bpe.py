@@ -36,7 +36,7 @@ class MergeReplay:
     ``block`` how many bytes of new pieces are merged together.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached: int = 400_000, block: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached: int = 300_000, block: int = 300_000):
         import regex
 
         self.ranks, self.split, self.cached, self.block = ranks, regex.compile(pattern).findall, cached, block
@@ -171,7 +171,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "t
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    return map_texts(docs, lambda: _encoder(shared.value, pattern), f"`{output}` binary", text_col=text_col, carry=carry)
+    return map_texts(docs, lambda: _encoder(shared.value, pattern), f"`{output}` binary", text_col=text_col, carry=carry,
+                     max_chars=1 << 21)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "token_ids", carry=("doc_id",),
