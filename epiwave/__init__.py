@@ -16,4 +16,4 @@ Layout:
 * ``streaming``  - incremental versions of the jobs on Structured Streaming.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

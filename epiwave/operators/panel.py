@@ -23,10 +23,6 @@ from epiwave.functions.selectors import outside_ranges
 # Anomalous periods removed before fitting: the 2009 pandemic and the 2013 preseason.
 DEFAULT_EXCLUSIONS = ((200914, 200939), (201250, 201310))
 
-# Upper bound on the distinct week labels a panel may span (53 weeks x 400 years);
-# the week set is shipped to every task, so its size is checked, not assumed.
-MAX_PANEL_WEEKS = 53 * 400
-
 
 def _latest_order() -> Column:
     return F.struct("requested_at", "response_id")
@@ -46,11 +42,8 @@ def latest_counts(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def week_set(frame: DataFrame, column: str = "epiweek") -> Column:
-    """The distinct labels of a column as one sorted array (a checked-size scalar)."""
-    weeks = frame.agg(F.array_sort(F.collect_set(column)).alias("w"))
-    checked = weeks.select(F.when(F.size("w") <= MAX_PANEL_WEEKS, F.col("w")).otherwise(
-        F.raise_error(F.lit("panel spans more weeks than the calendar bound")).cast("array<int>")).alias("w"))
-    return checked.scalar()
+    """The distinct labels of a column as one sorted array: at most 53 for each calendar year."""
+    return frame.agg(F.array_sort(F.collect_set(column)).alias("w")).scalar()
 
 
 def _grid_rows(articles: DataFrame, weeks: Column) -> DataFrame:

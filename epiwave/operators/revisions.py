@@ -52,13 +52,14 @@ def reporting_lag(epiweek="epiweek", issue="issue") -> Column:
 
 
 def select_revision(records: DataFrame, regions=None, epiweeks=None, issues=None, lag: int | None = None) -> DataFrame:
-    """Records as published at chosen issues, or at a fixed reporting lag; not both."""
+    """Records as published at chosen issues or at a fixed reporting lag; at the greatest issue without either."""
     if issues is not None and lag is not None:
         raise ValueError("give either issues or lag, not both")
-    if issues is None and lag is None:
-        raise ValueError("give one of issues or lag")
     rows = records.where(matches("region", regions) & matches("epiweek", epiweeks))
-    rows = rows.where(matches("issue", issues)) if issues is not None else rows.where(reporting_lag() == F.lit(lag))
+    if issues is not None:
+        rows = rows.where(matches("issue", issues))
+    else:
+        rows = latest_issue(rows) if lag is None else rows.where(reporting_lag() == F.lit(lag))
     return rows.select("region", "epiweek", "issue", "lag", "num_ili", "num_patients", "wili", "ili")
 
 
@@ -75,8 +76,3 @@ def backfill_profile(records: DataFrame) -> DataFrame:
             .groupBy("region", "lag")
             .agg(F.count(F.lit(1)).alias("weeks"), F.avg(rel).alias("mean_rel_change"),
                  F.avg(F.abs(rel)).alias("mean_abs_rel_change"), F.max(F.abs(rel)).alias("max_abs_rel_change")))
-
-
-def merge_latest_issue(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Keyed merge: per (region, epiweek) the row with the greater issue wins (idempotent)."""
-    return latest_issue(current.unionByName(updates))

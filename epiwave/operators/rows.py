@@ -32,25 +32,28 @@ def global_rank(df: DataFrame, order: list[Column], groups: tuple[str, ...] = ()
     those offsets, so no task ever holds more than its own partition. ``order``
     must be a total order (break ties with a unique column).
 
-    Ranking reads its input several times (sampling for the range partitioning,
-    the rows, the summary), so with ``materialize`` the input is first written
-    once to the shared checkpoint folder instead of being recomputed each time.
+    The sorted rows are written once to the shared checkpoint folder with their
+    partition and row numbers, and both the rows and the summary are read from
+    there. Numbers taken from two runs of the sort would not match: adaptive
+    execution may cut its partitions differently each time. With ``materialize``
+    the input is written as well, as the sort reads it twice.
     """
-    if materialize:
-        from epiwave.session import work_dir
+    from epiwave.session import work_dir
 
-        work_dir(df.sparkSession)
+    work_dir(df.sparkSession)
+    if materialize:
         df = df.checkpoint()
     keys = [F.col(g) for g in groups]
     rows = df.orderBy(*keys, *order).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_row"))
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_row")).checkpoint()
     summary = rows.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select("_pid", *groups, "_first",
+    offsets = summary.select(F.col("_pid").alias("_p"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_first",
                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     # Without groups the summary has one row per partition, a proven bound, so it is broadcast.
     offsets = F.broadcast(offsets) if not groups else offsets
-    ranked = rows.join(offsets, ["_pid", *groups])
+    matches = [F.col("_pid") == F.col("_p"), *[F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]]
+    ranked = rows.join(offsets, matches)
     position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
     return ranked.select(*df.columns, position.cast("int").alias(out))
 

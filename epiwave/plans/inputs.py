@@ -33,10 +33,6 @@ def project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "project_hours").select("ts", "project", "views")
 
 
-def page_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_log_lines").select("file_name", "line")
-
-
 def watchlist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist names: stripped, blanks dropped, repeats kept once; with the first line giving each."""
     lines = read_table(spark, data_dir, "watchlist")
@@ -45,12 +41,19 @@ def watchlist_names(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("name").agg(F.min("line_no").cast("int").alias("first_line")))
 
 
-def api_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete article-by-epiweek panel with two-level median fills (article, epiweek, views, imputed)."""
+def api_panel(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """The complete article-by-epiweek panel with two-level median fills (article, epiweek, views, imputed).
+
+    With ``names`` (article) only those are completed, still over the weeks of all records.
+    """
     responses = wiki_responses(spark, data_dir)
     records = E.wiki_records(responses)
     articles = responses.select(F.explode("articles").alias("article")).distinct()
-    cells = P.complete_cells(records, articles, P.week_set(records))
+    weeks = P.week_set(records)
+    if names is not None:
+        articles = articles.join(names, "article", "left_semi")
+        records = records.join(names, "article", "left_semi")
+    cells = P.complete_cells(records, articles, weeks)
     return P.impute_two_level(cells)
 
 

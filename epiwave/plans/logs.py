@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import uuid
 from collections.abc import Sequence
 
@@ -15,13 +14,11 @@ from epiwave.functions import weeks as W
 from epiwave.operators import pagelogs as L
 from epiwave.operators.correlation import top_k
 from epiwave.plans import inputs as I
-from epiwave.session import keyed_path
+from epiwave.session import keyed_path, work_dir
 from epiwave.sources import pagelogs as S
 from epiwave.sources import sinks
 from epiwave.sources.tables import table_path
 
-log = logging.getLogger(__name__)
-
 
 def _lines(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     return S.scan_log_table(spark, table_path(data_dir, "page_log_lines"), start, end)
@@ -42,52 +39,90 @@ def _month(date_col="date"):
     return F.date_format(date_col, "yyyy-MM")
 
 
+TOTALS = "date date, title string, num_entries bigint, num_requests bigint"
+APPLIED = "date date, source string, lines bigint"
+
+
+def applied_path(table: str) -> str:
+    """Beside a daily totals table: which lines of which input files its days hold."""
+    return f"{table.rstrip('/')}_applied"
+
+
+def applied_lines(lines: DataFrame) -> DataFrame:
+    """Dump lines per day and input file (``source``, empty for lines that don't come from a file)."""
+    source = F.col("source") if "source" in lines.columns else F.lit("")
+    counted = lines.groupBy(S.file_day_key("file_name").alias("_day"), source.alias("source")).agg(F.count(F.lit(1)).alias("lines"))
+    return counted.select(S.day_of_key("_day").alias("date"), "source", "lines").where(F.col("date").isNotNull())
+
+
+def replace_days(spark: SparkSession, table: str, new: DataFrame, days: DataFrame, schema: str) -> None:
+    """Put ``new`` in place of the table's rows of ``days``; other days stay as they are.
+
+    The table is partitioned by month (a folder per day would cost one file per
+    day), so the months that the days touch are written anew.
+    """
+    old = sinks.read_or_empty(spark, table, f"{schema}, month string")
+    months = days.select(_month().alias("month")).distinct()
+    kept = old.join(months, "month", "left_semi").join(days, "date", "left_anti").drop("month")
+    staging = f"{table.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    new.unionByName(kept).write.parquet(staging)
+    merged = spark.read.schema(schema).parquet(staging)
+    sinks.write_partitions(merged.select("*", _month().alias("month")), table, "month", spread=("date",))
+    sinks.remove_own_folder(spark, staging)
+
+
 def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, resume: bool = True,
                            **cleaning) -> DataFrame:
     """Write daily title totals to a table keyed by (date, title) and return the table.
 
-    The table is partitioned by month (a folder per day would cost one file per
-    day). Rerunning days replaces exactly those days: the months they touch are
-    rewritten with the new days plus the untouched days kept from before. With
-    ``resume`` the days already in the table are skipped, so a stopped run goes
-    on with the days not yet written. ``cleaning`` options go to
-    ``daily_title_totals_frame``.
+    Days are replaced as a whole. With ``resume`` a day is left alone if the table
+    already holds the same lines of the same input files; a day with a new, longer or
+    missing file is computed again, so late files count. ``cleaning`` options
+    go to ``daily_title_totals_frame``.
     """
-    exists = sinks.path_exists(spark, output, marker=False)
-    todo = lines
-    if resume and exists:
-        # One row per written day (bounded by the calendar), compared as YYYYMMDD text.
-        done = sinks.written_values(spark, output, "date").select(F.date_format("date", "yyyyMMdd").alias("_done"))
-        todo = todo.join(F.broadcast(done), S.file_day_key("file_name") == F.col("_done"), "left_anti")
-    new = daily_title_totals_frame(todo, **cleaning)
-    if exists:
-        # Days being written come from the file names alone (one narrow column), so the
-        # cleaning pipeline runs once, for the union below.
-        days = todo.select(S.file_day_key("file_name").alias("_day")).distinct().select(
-            S.day_of_key("_day").alias("date"))
-        old = spark.read.parquet(output).select("date", "title", "num_entries", "num_requests")
-        kept = (old.join(days.select(_month().alias("_m")).distinct(), _month() == F.col("_m"), "left_semi")
-                .join(days, "date", "left_anti"))
-        staging = f"{output.rstrip('/')}_staging_{uuid.uuid4().hex}"
-        new.unionByName(kept).write.parquet(staging)
-        merged = spark.read.parquet(staging)
-        sinks.write_partitions(merged.select("*", _month().alias("month")), output, "month", spread=("date",))
-        sinks.remove_own_folder(spark, staging)
-    else:
-        sinks.write_partitions(new.select("*", _month().alias("month")), output, "month", spread=("date",))
-    return spark.read.parquet(output).select("date", "title", "num_entries", "num_requests")
+    work_dir(spark)
+    now = applied_lines(lines).checkpoint()
+    days = now.select("date").distinct()
+    if resume:
+        before = sinks.read_or_empty(spark, applied_path(output), f"{APPLIED}, month string").join(days, "date", "left_semi")
+        key = ["date", "source", "lines"]
+        days = now.join(before, key, "left_anti").select("date").union(before.join(now, key, "left_anti").select("date")).distinct()
+    # One row per day: bounded by the calendar.
+    days = days.checkpoint()
+    wanted = F.broadcast(days.select(F.date_format("date", "yyyyMMdd").alias("_wanted")))
+    if days.take(1):
+        todo = lines.join(wanted, S.file_day_key("file_name") == F.col("_wanted"), "left_semi")
+        replace_days(spark, output, daily_title_totals_frame(todo, **cleaning), days, TOTALS)
+        replace_days(spark, applied_path(output), now.join(F.broadcast(days), "date", "left_semi"), days, APPLIED)
+    return sinks.read_or_empty(spark, output, TOTALS)
+
+
+def _range(totals: DataFrame, start=None, end=None) -> DataFrame:
+    if start is not None:
+        totals = totals.where(F.col("date") >= F.lit(str(start)).cast("date"))
+    if end is not None:
+        totals = totals.where(F.col("date") < F.lit(str(end)).cast("date"))
+    return totals
 
 
 def daily_title_totals(spark: SparkSession, data_dir: str, start=None, end=None, output: str | None = None,
                        resume: bool = True, loose_file_rule: bool = False, decode_twice: bool = True) -> DataFrame:
     """The log job: dump lines of days in ``[start, end)`` to daily totals per canonical English title.
 
-    The table is written partitioned by date (to ``output``, or a folder of the
-    shared work area) and returned as read back.
+    The table is written to ``output`` (or a folder of the shared work area). Its
+    days within the range are returned; days written by earlier calls stay in it.
     """
     out = output or keyed_path(spark, "daily_title_totals", data_dir, loose_file_rule, decode_twice)
-    return run_daily_title_totals(spark, _lines(spark, data_dir, start, end), out, resume=resume,
-                                  loose_file_rule=loose_file_rule, decode_twice=decode_twice)
+    lines = S.scan_log_table(spark, table_path(data_dir, "page_log_lines"), start, end, source=True)
+    table = run_daily_title_totals(spark, lines, out, resume=resume, loose_file_rule=loose_file_rule, decode_twice=decode_twice)
+    return _range(table, start, end)
+
+
+def dump_folder_daily_totals(spark: SparkSession, root: str, start=None, end=None, output: str | None = None,
+                             resume: bool = True, **cleaning) -> DataFrame:
+    """The log job on a folder tree of gzip dump files: only files of days in ``[start, end)`` are read."""
+    out = output or keyed_path(spark, "dump_folder_daily_totals", root, *sorted(cleaning.items()))
+    return _range(run_daily_title_totals(spark, S.scan_log_files(spark, root, start, end, source=True), out, resume, **cleaning), start, end)
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,17 +242,18 @@ def daily_totals_database_export(spark: SparkSession, data_dir: str, url: str |
                                  start=None, end=None, title_length: int = 255) -> DataFrame:
     """Append daily title totals to a relational table keyed by (date, title), in batches.
 
-    Returns the rows of the export. With ``url`` the rows are appended over JDBC
-    (existing keys skipped, over-long titles reported in the log and kept out of
-    the table); without it nothing is written.
+    With ``url`` the rows are appended over JDBC and those written are returned:
+    existing keys are skipped, and over-long titles are listed in a table of the work
+    folder. Without ``url`` nothing is written and the rows to export are returned.
     """
     rows = daily_totals_export_rows(spark, data_dir, start, end)
-    if url is not None:
-        too_long = sinks.jdbc_append(rows, url, table, properties, title_length=title_length)
-        n = too_long.count()
-        if n:
-            log.warning("%d rows have titles longer than %d characters and were not written", n, title_length)
-    return rows
+    if url is None:
+        return rows
+    work_dir(spark)
+    written, too_long = sinks.jdbc_append(rows.checkpoint(), url, table, properties, title_length=title_length)
+    sinks.report(too_long, keyed_path(spark, "titles_too_long", data_dir, table),
+                 f"titles are longer than {title_length} characters and were not written")
+    return written
 
 
 # --- SQL restatements (DuckDB dialect, tables registered as views under their names) ----------

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,8 @@ from epiwave.plans import inputs as I
 from epiwave.session import keyed_path
 from epiwave.sources import envelopes as E
 from epiwave.sources import sinks
-from epiwave.sources.tables import read_table
+from epiwave.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
 
 
 def envelope_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +47,15 @@ def wiki_weekly_panel(spark: SparkSession, data_dir: str, output: str | None = N
                       reuse: bool = True) -> DataFrame:
     """The panel job: complete article-by-epiweek panel with two-level median fills, as a snapshot.
 
-    Failed responses are skipped and reported in the log. The raw records and
-    the panel are written as Parquet snapshots; a rerun with a completed
-    snapshot reads it instead of recomputing.
+    Failed responses are skipped and listed in a table beside the result. The
+    raw records and the panel are written as Parquet snapshots; a rerun on
+    unchanged input reads them, and new or changed response files lead to new ones.
     """
-    base = output or keyed_path(spark, "wiki_weekly_panel", data_dir)
+    version = sinks.input_version(spark, table_path(data_dir, "wiki_responses"))
+    base = f"{output}/{version}" if output else keyed_path(spark, "wiki_weekly_panel", data_dir, version)
     responses = I.wiki_responses(spark, data_dir)
-    failed = E.envelope_errors(responses)
-    for row in failed.limit(20).collect():
-        log.warning("skipping failed response %s (result %s): %s", row["response_id"], row["result"], row["message"])
+    if not (reuse and sinks.path_exists(spark, f"{base}/panel")):
+        sinks.report(E.envelope_errors(responses), f"{base}/failed_responses", "failed responses were skipped")
     records = sinks.snapshot(spark, f"{base}/records", lambda: E.wiki_records(responses), reuse)
 
     def build():
@@ -103,7 +101,7 @@ def fill_week_53(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """API panel rows of the articles named in the watchlist (exact names)."""
     names = I.watchlist_names(spark, data_dir).select(F.col("name").alias("article"))
-    return I.api_panel(spark, data_dir).join(names, "article", "left_semi")
+    return I.api_panel(spark, data_dir, names)
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,9 +250,14 @@ def raw_vs_api_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks and articles present in both the hourly-log panel and the API panel."""
     raw = R.epiweek_panel(I.hourly_counts(spark, data_dir))
-    api = I.api_panel(spark, data_dir).where(F.col("views").isNotNull())
-    weeks = raw.select("epiweek").distinct().intersect(api.select("epiweek").distinct())
-    names = raw.select(F.col("series").alias("n")).distinct().intersect(api.select(F.col("article").alias("n")).distinct())
+    # Imputation fills every seen week of an article with an observed count, and leaves the others empty.
+    records = I.wiki_records(spark, data_dir)
+    observed = records.where(F.col("count").isNotNull())
+    seen = records.select("epiweek") if observed.take(1) else observed.select("epiweek")
+    weeks = raw.select("epiweek").distinct().intersect(seen.distinct())
+    requested = I.wiki_responses(spark, data_dir).select(F.explode("articles").alias("article")).distinct()
+    named = observed.select("article").distinct().join(requested, "article", "left_semi")
+    names = raw.select(F.col("series").alias("n")).distinct().intersect(named.select(F.col("article").alias("n")))
     return (weeks.select(F.lit("epiweek").alias("kind"), F.col("epiweek").cast("string").alias("value"))
             .unionByName(names.select(F.lit("article").alias("kind"), F.col("n").alias("value"))))
 

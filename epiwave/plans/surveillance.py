@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epiwave.operators import revisions as V
@@ -13,9 +11,7 @@ from epiwave.plans import inputs as I
 from epiwave.session import keyed_path
 from epiwave.sources import envelopes as E
 from epiwave.sources import sinks
-from epiwave.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from epiwave.sources.tables import read_table, table_path
 
 
 def ili_target_series(spark: SparkSession, data_dir: str, region: str = "nat", measure: str = "ili",
@@ -23,12 +19,12 @@ def ili_target_series(spark: SparkSession, data_dir: str, region: str = "nat", m
                       reuse: bool = False) -> DataFrame:
     """The target job: one region's weekly measure at its latest issue, saved as a snapshot.
 
-    Failed responses are skipped and reported in the log.
+    Failed responses are skipped and listed in a table beside the result.
     """
     responses = read_table(spark, data_dir, "fluview_responses")
-    for row in E.envelope_errors(responses).limit(20).collect():
-        log.warning("skipping failed response %s (result %s): %s", row["response_id"], row["result"], row["message"])
-    path = output or keyed_path(spark, "ili_target_series", data_dir, region, measure, first_epiweek, last_epiweek)
+    path = output or keyed_path(spark, "ili_target_series", data_dir, region, measure, first_epiweek, last_epiweek,
+                                sinks.input_version(spark, table_path(data_dir, "fluview_responses")))
+    sinks.report(E.envelope_errors(responses), f"{path}_failed_responses", "failed responses were skipped")
 
     def build():
         return V.target_series(E.fluview_records(responses), region, measure, first_epiweek, last_epiweek)
@@ -42,13 +38,14 @@ def select_signals(spark: SparkSession, data_dir: str, regions=None, epiweeks=No
 
 
 def select_revision(spark: SparkSession, data_dir: str, regions=None, epiweeks=None, issues=None,
-                    lag: int | None = None) -> DataFrame:
+                    lag: int | str | None = "first release") -> DataFrame:
     """Records as published at chosen issues or at a fixed reporting lag.
 
-    Giving both is an error; giving neither selects the first release (lag 1).
+    Unless issues are given, the default is the first release (lag 1). Giving
+    both is an error; with ``lag=None`` and no issues it is the greatest issue.
     """
-    if issues is None and lag is None:
-        lag = 1
+    if lag == "first release":
+        lag = 1 if issues is None else None
     return V.select_revision(I.fluview_records(spark, data_dir), regions, epiweeks, issues, lag)
 
 

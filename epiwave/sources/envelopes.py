@@ -44,7 +44,7 @@ def fluview_records(responses: DataFrame) -> DataFrame:
 def envelope_errors(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Every response that did not succeed, with its code, message and record count.
 
-    With ``strict`` the job fails on the first such response instead of listing them.
+    With ``strict`` the call fails if there is such a response, before anything is returned.
     """
     failed = responses.where(~succeeded())
     out = failed.select(
@@ -57,16 +57,8 @@ def envelope_errors(responses: DataFrame, strict: bool = False) -> DataFrame:
         if "epidata" in responses.columns else F.lit(0).alias("records"),
     )
     if strict:
-        # Evaluated on the executors: the first failed row stops the job.
-        out = out.select(
-            *[c for c in out.columns if c != "records"],
-            F.when(
-                F.lit(True),
-                F.raise_error(F.format_string(
-                    "API response %s of endpoint %s failed with result %s: %s",
-                    F.col("response_id"), F.col("endpoint"),
-                    F.coalesce(F.col("result").cast("string"), F.lit("NULL")),
-                    F.coalesce(F.col("message"), F.lit("")))),
-            ).cast("int").alias("records"),
-        )
+        first = out.select("response_id", "endpoint", "result", "message").head(1)
+        if first:
+            row = first[0]
+            raise RuntimeError(f"API response {row.response_id} of endpoint {row.endpoint} failed with result {row.result}: {row.message or ''}")
     return out

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from epiwave.operators.rows import compute_once
+from epiwave.sources.sinks import path_exists
 
 _UNSIGNED_INT = r"^[0-9]+$"
 
@@ -108,32 +109,46 @@ def day_range_filter(start=None, end=None, file_name: str = "file_name") -> Colu
     return pred
 
 
-def scan_log_table(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """Lines of a stored ``(file_name, line)`` table, restricted to days in ``[start, end)``."""
-    lines = spark.read.parquet(path).select("file_name", "line")
+def scan_log_table(spark: SparkSession, path: str, start=None, end=None, source: bool = False) -> DataFrame:
+    """Lines of a stored ``(file_name, line)`` table, restricted to days in ``[start, end)``.
+
+    With ``source`` each line also names the stored file that it was read from.
+    """
+    columns = ["file_name", "line", *([F.col("_metadata.file_path").alias("source")] if source else [])]
+    lines = spark.read.parquet(path).select(*columns)
     if start is None and end is None:
         return lines
     return lines.where(day_range_filter(start, end))
 
 
-def scan_log_files(spark: SparkSession, root: str, start, end) -> DataFrame:
+def scan_log_files(spark: SparkSession, root: str, start=None, end=None, source: bool = False) -> DataFrame:
     """Lines of the gzip dumps under ``root`` for days in ``[start, end)``, one read for all days.
 
+    Without both bounds all files are listed; a missing root folder is an error.
+
     Gzip is not splittable, so each hourly file is one task. ``file_name`` is the
     path relative to ``root`` (``YYYY/YYYY-MM/pagecounts-...``).
     """
-    s, e = _as_date(start), _as_date(end)
-    days = [s + _dt.timedelta(days=i) for i in range((e - s).days)]
-    if not days:
-        return spark.createDataFrame([], "file_name string, line string")
-    # One glob with alternation: days without files simply match nothing.
-    pattern = f"{root.rstrip('/')}/*/*/pagecounts-{{{','.join(f'{d:%Y%m%d}' for d in days)}}}-*.gz"
+    if not path_exists(spark, root, marker=False):
+        raise FileNotFoundError(f"no dump folder at {root}")
+    schema = "file_name string, line string" + ", source string" * source
+    pattern = f"{root.rstrip('/')}/*/*/pagecounts-*.gz"
+    if start is not None and end is not None:
+        s, e = _as_date(start), _as_date(end)
+        days = [s + _dt.timedelta(days=i) for i in range((e - s).days)]
+        if not days:
+            return spark.createDataFrame([], schema)
+        # One glob with alternation: days without files simply match nothing.
+        pattern = f"{root.rstrip('/')}/*/*/pagecounts-{{{','.join(f'{d:%Y%m%d}' for d in days)}}}-*.gz"
     try:
         raw = spark.read.text(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, line string")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}/\d{4}-\d{2}/pagecounts-[^/]+)$", 1)
-    return raw.select(rel.alias("file_name"), F.col("value").alias("line")).where(day_range_filter(s, e))
+    origin = [F.col("_metadata.file_path").alias("source")] if source else []
+    return raw.select(rel.alias("file_name"), F.col("value").alias("line"), *origin).where(day_range_filter(start, end))
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:

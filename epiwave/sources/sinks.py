@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,35 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; no rows if it isn't there or nothing has been written to it yet."""
+    if not path_exists(spark, path, marker=False):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)  # no further partition columns
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file of the inputs is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read, and one row reaches the caller.
+    """
+    versions = []
+    for path in paths:
+        meta = F.col("_metadata")
+        files = spark.read.parquet(path).select(F.xxhash64(meta.file_path, meta.file_size, meta.file_modification_time).alias("h")).distinct()
+        n, total = files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+        versions.append(f"{n}-{total}")
+    return "/".join(versions)
+
+
+def report(df: DataFrame, path: str, what: str) -> None:
+    """Write every row worth reporting to a table, and log how many there are and where."""
+    df.write.mode("overwrite").parquet(path)
+    n = df.sparkSession.read.schema(df.schema).parquet(path).count()
+    if n:
+        log.warning("%d %s, listed in %s", n, what, path)
+
+
 def snapshot(spark: SparkSession, path: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
     """Write ``build()`` as Parquet at ``path`` and read it back; reuse a completed one on rerun."""
     if reuse and path_exists(spark, path):
@@ -65,14 +96,14 @@ def written_values(spark: SparkSession, path: str, column: str = "date", dtype:
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
                 key: tuple[str, ...] = ("date", "title"), batch_size: int = 10000,
-                title_length: int = 255, column_types: str | None = None) -> DataFrame:
+                title_length: int = 255, column_types: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Append rows to a keyed database table in batches, skipping keys already present.
 
     Existing keys are read back over JDBC and removed with an anti join, so a
     rerun never violates or duplicates the key. Titles longer than the declared
     column are reported (returned) rather than cut; pass a wider
     ``title_length`` to keep them. Write errors propagate as job failures.
-    Returns the over-long rows that were not written.
+    Returns the rows written and the over-long rows that were not.
     """
     props = dict(properties or {})
     spark = df.sparkSession
@@ -84,12 +115,16 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
                  f"WHERE {key[0]} BETWEEN '{lo}' AND '{hi}') existing_keys")
         existing = spark.read.jdbc(url, query, properties=props)
         df = df.join(existing, list(key), "left_anti")
-    except Exception as exc:  # a missing table is created by the write below
-        log.info("target table %s not readable yet (%s); writing all rows", table, exc)
+    except Exception as exc:
+        # Only a missing table may be written in full: it is created below. SQLSTATE class 42 (or S0) says so.
+        if not re.search(r"does ?n.t exist|does not exist|not found|no such table|unknown table|\b42(P01|S02|S04|704)\b", str(exc), re.IGNORECASE):
+            raise
+        log.info("target table %s doesn't exist yet; writing all rows", table)
+    df = df.checkpoint()  # the keys found before writing, not those found afterwards
     too_long = df.where(F.length("title") > title_length)
     fits = df.where(F.length("title") <= title_length)
     types = column_types or f"date VARCHAR(10), title VARCHAR({title_length}), num_entries BIGINT, num_requests BIGINT"
     (fits.write.mode("append").option("batchsize", batch_size)
      .option("createTableColumnTypes", types)
      .jdbc(url, table, properties=props))
-    return too_long
+    return fits, too_long

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from epiwave.functions import weeks as W
 from epiwave.operators import revisions as V
-from epiwave.plans.logs import daily_title_totals_frame
+from epiwave.plans.logs import APPLIED, TOTALS, applied_lines, applied_path, daily_title_totals_frame
 from epiwave.session import keyed_path
 from epiwave.sources import envelopes as E
 from epiwave.sources import sinks
+from epiwave.sources.pagelogs import file_day_key
 from epiwave.streaming.tables import append_batch, merge_partitions, read_stream_table, run_until_caught_up
 
 LOG_LINE_SCHEMA = "file_name string, line string"
@@ -37,47 +38,57 @@ def stream_daily_title_totals(spark: SparkSession, source: str, table: str, chec
                               name_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep a daily title totals table current as dump-line files arrive.
 
-    The table has the batch job's layout (month partitions of date, title,
-    num_entries, num_requests), so the stream can maintain the table the batch
-    job wrote. Each batch adds its partial totals to the months it touches; a
-    file arriving after its day was written updates that day. The merged months
-    are first staged under the batch id, and a replayed batch (after a failure
-    between staging and commit) re-applies its staged months instead of adding
-    its partials again, so nothing is counted twice.
+    The table has the batch job's layout, so either can maintain what the other
+    wrote. Each batch adds its partial totals to the months it touches; a file
+    arriving after its day was written updates that day. Both jobs note which
+    input files a day holds, so a file that the batch job has counted isn't
+    counted again. Merged months are staged in the checkpoint folder first: a batch
+    replayed after a failure applies them again and adds nothing twice.
     """
     stream = read_stream_table(spark, source, LOG_LINE_SCHEMA, name_glob, files_per_batch)
-    run_until_caught_up(stream, daily_totals_merger(spark, table), checkpoint)
-    return spark.read.parquet(table).select("date", "title", "num_entries", "num_requests")
+    staged: list[str] = []
+    merge = daily_totals_merger(spark, table, f"{checkpoint.rstrip('/')}/staged", staged)
+    run_until_caught_up(stream.select("*", F.col("_metadata.file_path").alias("source")), merge, checkpoint)
+    for done in staged:  # all batches are committed
+        sinks.remove_own_folder(spark, done)
+    return sinks.read_or_empty(spark, table, TOTALS)
 
 
-def daily_totals_merger(spark: SparkSession, table: str):
+def daily_totals_merger(spark: SparkSession, table: str, staging: str, staged: list[str] | None = None):
     """The per-batch merge of the daily totals stream, as ``handle(batch, batch_id)``.
 
     Applying the same batch id a second time (a replay after a failure) leaves
-    the table as the first application left it.
+    the table as the first application left it. ``staged`` collects the folders
+    that this run has made and not removed yet.
     """
-    staging_root = f"{table.rstrip('/')}_staging"
-    staged_here: list[str] = []
+    staged = [] if staged is None else staged
+    ledger = applied_path(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{staging_root}/batch_id={batch_id}"
-        if not sinks.path_exists(spark, stage):
-            partial = daily_title_totals_frame(batch).select("*", _month().alias("month"))
-            if sinks.path_exists(spark, table, marker=False):
-                touched = partial.select("month").distinct()
-                current = spark.read.parquet(table).join(touched, "month", "left_semi")
-                rows = current.unionByName(partial)
-            else:
-                rows = partial
-            merged = rows.groupBy("month", "date", "title").agg(
+        stage = f"{staging}/batch_id={batch_id}"
+        if not sinks.path_exists(spark, f"{stage}/totals"):
+            staged.append(stage)
+            before = sinks.read_or_empty(spark, ledger, f"{APPLIED}, month string")
+            if "source" in batch.columns:
+                known = before.where("source <> ''").select(F.date_format("date", "yyyyMMdd").alias("_day"), "source")
+                batch = batch.withColumn("_day", file_day_key("file_name")).join(known, ["_day", "source"], "left_anti")
+            # The months come from the file names alone, so titles are cleaned once.
+            applied_lines(batch).write.mode("overwrite").parquet(f"{stage}/new")
+            new = spark.read.schema(APPLIED).parquet(f"{stage}/new")
+            months = F.broadcast(new.select(_month().alias("month")).distinct())
+            (before.join(months, "month", "left_semi").drop("month").unionByName(new).groupBy("date", "source")
+             .agg(F.sum("lines").alias("lines")).write.mode("overwrite").parquet(f"{stage}/applied"))
+            current = sinks.read_or_empty(spark, table, f"{TOTALS}, month string").join(months, "month", "left_semi").drop("month")
+            merged = current.unionByName(daily_title_totals_frame(batch)).groupBy("date", "title").agg(
                 F.sum("num_entries").alias("num_entries"), F.sum("num_requests").alias("num_requests"))
-            merged.write.mode("overwrite").parquet(stage)
-            staged_here.append(stage)
-        sinks.write_partitions(spark.read.parquet(stage), table, "month", spread=("date",))
-        # The previous batch is committed once this one runs; drop its staging if this run made it.
-        for old in [p for p in staged_here if p != stage]:
+            merged.write.mode("overwrite").parquet(f"{stage}/totals")
+        for part, to, schema in (("totals", table, TOTALS), ("applied", ledger, APPLIED)):
+            rows = spark.read.schema(schema).parquet(f"{stage}/{part}")
+            sinks.write_partitions(rows.select("*", _month().alias("month")), to, "month", spread=("date",))
+        # The previous batch is committed once this one runs.
+        for old in [p for p in staged if p != stage]:
             sinks.remove_own_folder(spark, old)
-            staged_here.remove(old)
+            staged.remove(old)
 
     return handle
 
@@ -95,25 +106,30 @@ def stream_comment_epiweek_counts(spark: SparkSession, source: str, table: str,
                                   name_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep distinct comment counts per MMWR week current as comments arrive, late ones included.
 
-    Copies of a comment share its creation time and so its week; each batch
-    stores its (epiweek, comment_id) pairs under the batch id, and the counts
-    of the epi-years it touches are recounted from the stored pairs.
+    Copies of a comment share its creation time and so its week. Each batch
+    looks for its comments among the stored ids of the same years, stores the new ones,
+    and adds its own count per week under its batch id; a replay writes the
+    same rows again. Earlier weeks are never recounted.
     """
     seen = f"{table.rstrip('/')}_seen"
+    ids = "epiweek int, comment_id string, year int, batch_id bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         week = W.to_epiweek(W.epoch_seconds_to_timestamp("created_utc"))
         pairs = batch.select(week.alias("epiweek"), "comment_id").distinct().select(
             "*", W.epiweek_year("epiweek").alias("year"))
-        append_batch(pairs, seen, batch_id, "year")
-        touched = pairs.select("year").distinct()
-        counts = (spark.read.parquet(seen).join(touched, "year", "left_semi")
-                  .groupBy("year", "epiweek").agg(F.countDistinct("comment_id").alias("comments")))
-        sinks.write_partitions(counts, table, "year")
+        years = [r.year for r in pairs.select("year").distinct().collect()]  # a few calendar years
+        before = sinks.read_or_empty(spark, seen, ids).where(F.col("year").isin(years) & (F.col("batch_id") != batch_id))
+        fresh = pairs.join(before.select("year", "comment_id"), ["year", "comment_id"], "left_anti").select("epiweek", "comment_id", "year")
+        append_batch(fresh, seen, batch_id, "year", spread="comment_id")
+        own = sinks.read_or_empty(spark, seen, ids).where(F.col("batch_id") == batch_id)
+        counts = own.groupBy("epiweek").agg(F.count(F.lit(1)).alias("comments"))
+        counts.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
     stream = read_stream_table(spark, source, COMMENT_SCHEMA, name_glob, files_per_batch)
     run_until_caught_up(stream, handle, checkpoint)
-    return spark.read.parquet(table).select("epiweek", "comments")
+    counts = sinks.read_or_empty(spark, table, "epiweek int, comments bigint, batch_id bigint")
+    return counts.groupBy("epiweek").agg(F.sum("comments").alias("comments"))
 
 
 def comment_epiweek_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +159,11 @@ def stream_wiki_panel_upsert(spark: SparkSession, source: str, table: str, check
         recs = E.wiki_records(batch).where(F.col("count").isNotNull()).select(
             "article", "epiweek", F.col("count").alias("views"), F.col("requested_at").alias("fetched_at"),
             "response_id", W.epiweek_year("epiweek").alias("year"))
-        merge_partitions(spark, table, _latest_fetch(recs), "year", _latest_fetch, batch_id)
+        merge_partitions(spark, table, _latest_fetch(recs), "year", _latest_fetch, batch_id, spread=("article",))
 
     stream = read_stream_table(spark, source, WIKI_RESPONSE_SCHEMA, name_glob, files_per_batch)
     run_until_caught_up(stream, handle, checkpoint)
-    return spark.read.parquet(table).select("article", "epiweek", "views", "fetched_at", "response_id")
+    return sinks.read_or_empty(spark, table, "article string, epiweek int, views bigint, fetched_at timestamp_ntz, response_id bigint")
 
 
 def wiki_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +182,12 @@ def stream_ili_revision_upsert(spark: SparkSession, source: str, table: str, che
     """Merge surveillance responses into a table keyed by (region, epiweek), greatest issue winning."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = E.fluview_records(batch).select("*", W.epiweek_year("epiweek").alias("year"))
-        merge_partitions(spark, table, _greatest_issue(recs), "year", _greatest_issue, batch_id)
+        merge_partitions(spark, table, _greatest_issue(recs), "year", _greatest_issue, batch_id, spread=("region",))
 
     stream = read_stream_table(spark, source, FLUVIEW_RESPONSE_SCHEMA, name_glob, files_per_batch)
     run_until_caught_up(stream, handle, checkpoint)
-    return spark.read.parquet(table).select("region", "epiweek", "issue", "lag", "num_ili", "num_patients",
-                                            "wili", "ili")
+    return sinks.read_or_empty(spark, table, "region string, epiweek int, issue int, lag int, num_ili bigint, num_patients bigint, "
+                                             "wili double, ili double")
 
 
 def ili_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,26 +27,27 @@ def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, in
 
 
 def merge_partitions(spark: SparkSession, table: str, updates: DataFrame, partition: str,
-                     combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+                     combine: Callable[[DataFrame], DataFrame], batch_id: int, spread: tuple[str, ...] = ()) -> None:
     """Merge ``updates`` into the partitions of ``table`` they touch.
 
     The touched partitions are read, combined with the updates by ``combine``
     (which must reduce to one row per key, idempotently), staged, and written
-    back with dynamic partition overwrite; other partitions are untouched.
+    back with dynamic partition overwrite; other partitions are untouched. Rows
+    of one partition are dealt to several tasks by the ``spread`` columns.
     """
     if sinks.path_exists(spark, table, marker=False):
         touched = updates.select(partition).distinct()
-        current = spark.read.parquet(table).join(touched, partition, "left_semi")
+        current = spark.read.schema(updates.schema).parquet(table).join(touched, partition, "left_semi")
         merged = combine(current.unionByName(updates, allowMissingColumns=True))
         staging = f"{table.rstrip('/')}_staging/batch_id={batch_id}"
         merged.write.mode("overwrite").parquet(staging)
-        sinks.write_partitions(spark.read.parquet(staging), table, partition)
+        sinks.write_partitions(spark.read.schema(merged.schema).parquet(staging), table, partition, spread)
         sinks.remove_own_folder(spark, staging)
     else:
-        sinks.write_partitions(combine(updates), table, partition)
+        sinks.write_partitions(combine(updates), table, partition, spread)
 
 
-def append_batch(batch: DataFrame, folder: str, batch_id: int, partition: str) -> None:
+def append_batch(batch: DataFrame, folder: str, batch_id: int, partition: str, spread: str) -> None:
     """Store one batch's contribution under its batch id; a replay overwrites it with the same rows."""
-    (batch.repartition(partition).write.mode("overwrite").partitionBy(partition)
+    (batch.repartitionByRange(partition, spread).write.mode("overwrite").partitionBy(partition)
      .parquet(f"{folder.rstrip('/')}/batch_id={batch_id}"))

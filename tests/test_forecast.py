@@ -104,3 +104,19 @@ def test_global_rank_matches_window(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     flat = global_rank(df, order)
     assert sorted(r["rank"] for r in flat.collect()) == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_global_rank_of_many_rows(spark, adaptive):
+    from epiwave.operators.rows import global_rank
+    n = 300_000
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    try:
+        df = spark.range(n).select((F.col("id") * 7919 % n).alias("x"), (F.col("id") * 7919 % n % 3).alias("g"))
+        flat = global_rank(df, [F.col("x")])
+        assert flat.agg(F.count("*"), F.count_if(F.col("rank") != F.col("x") + 1)).first()[:] == (n, 0)
+        grouped = global_rank(df, [F.col("x")], ("g",))
+        assert grouped.agg(F.count("*"), F.count_if(F.col("rank") != F.floor(F.col("x") / 3) + 1)).first()[:] == (n, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)

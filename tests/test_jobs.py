@@ -94,3 +94,21 @@ def test_selection_panel_is_an_argument(spark, sf001):
     assert 1 <= len(api) <= 5
     with pytest.raises(ValueError):
         forecasting.select_top_articles(spark, sf001, panel="nope")
+
+
+def test_strict_mode_fails_whatever_is_asked_for(spark, sf001):
+    for use in (lambda df: df.count(), lambda df: df.select("endpoint").collect(), lambda df: df.collect()):
+        with pytest.raises(RuntimeError, match="failed with result"):
+            use(panels.envelope_errors(spark, sf001, strict=True))
+
+
+def test_snapshot_follows_its_input(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+    table, out = pq.read_table(f"{sf001}/wiki_responses.parquet"), str(tmp_path / "out")
+    pq.write_table(table.slice(0, 60), tmp_path / "wiki_responses.parquet")
+    first = panels.wiki_weekly_panel(spark, str(tmp_path), output=out)
+    again = panels.wiki_weekly_panel(spark, str(tmp_path), output=out)
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    pq.write_table(table, tmp_path / "wiki_responses.parquet")
+    full = panels.wiki_weekly_panel(spark, str(tmp_path), output=out)
+    assert full.where("not imputed").count() == panels.wiki_weekly_panel(spark, sf001).where("not imputed").count()

@@ -256,3 +256,25 @@ def test_gzip_range_without_files_is_empty(spark, tmp_path):
     lines = scan_log_files(spark, str(tmp_path / "dumps"), "2009-01-01", "2009-01-03")
     assert lines.columns == ["file_name", "line"] and lines.count() == 0
     assert scan_log_files(spark, str(tmp_path / "dumps"), "2009-01-03", "2009-01-03").count() == 0
+
+
+def test_late_file_and_ranges_of_the_daily_job(spark, tmp_path):
+    # Dump lines invented for the test.
+    def stored(rows):
+        spark.createDataFrame(rows, "file_name string, line string").toPandas().to_parquet(tmp_path / "page_log_lines.parquet")
+
+    rows = [(f"2008/2008-01/pagecounts-200801{d:02d}-000000.gz", f"en Influenza {d} 1") for d in (3, 4, 5)]
+    stored(rows)
+    out = str(tmp_path / "daily")
+    day = lambda df: sorted((r["date"].day, r["num_requests"]) for r in df.collect())
+    assert day(logs.daily_title_totals(spark, str(tmp_path), output=out)) == [(3, 3), (4, 4), (5, 5)]
+    assert day(logs.daily_title_totals(spark, str(tmp_path), "2008-01-04", "2008-01-05", output=out)) == [(4, 4)]
+    assert day(logs.daily_title_totals(spark, str(tmp_path), "2009-01-04", "2009-01-05", output=out)) == []
+    assert day(logs.daily_title_totals(spark, str(tmp_path), "2009-01-04", "2009-01-05", output=out + "_new")) == []
+    stored([*rows, ("2008/2008-01/pagecounts-20080104-230000.gz", "en Influenza 100 1")])
+    assert day(logs.daily_title_totals(spark, str(tmp_path), output=out)) == [(3, 3), (4, 104), (5, 5)]
+
+
+def test_missing_dump_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        logs.dump_folder_daily_totals(spark, str(tmp_path / "nowhere"))

@@ -93,7 +93,7 @@ def test_daily_stream_updates_the_batch_table_and_survives_replay(spark, tmp_pat
 def test_replayed_batch_is_not_added_twice(spark, tmp_path):
     # Dump lines invented for the test.
     table = str(tmp_path / "daily")
-    handle = jobs.daily_totals_merger(spark, table)
+    handle = jobs.daily_totals_merger(spark, table, str(tmp_path / "staged"))
     first = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-000000.gz", "en Influenza 3 1")],
                                   "file_name string, line string")
     second = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-010000.gz", "en Influenza 4 1")],
@@ -103,3 +103,55 @@ def test_replayed_batch_is_not_added_twice(spark, tmp_path):
     handle(second, 1)  # the same batch delivered again after a failure before its commit
     rows = spark.read.parquet(table).collect()
     assert [(r["num_entries"], r["num_requests"]) for r in rows] == [(2, 7)]
+
+
+# The dump lines, responses and comments below are invented for the tests.
+
+DUMP = "file_name string, line string"
+
+
+def test_new_checkpoint_counts_new_files_only(spark, tmp_path):
+    src, table = tmp_path / "src", str(tmp_path / "table")
+    src.mkdir()
+
+    def arrive(name, hour, views):
+        spark.createDataFrame([(f"2008/2008-01/pagecounts-20080104-{hour}0000.gz", f"en Influenza {views} 1")], DUMP).toPandas().to_parquet(src / name)
+
+    arrive("a.parquet", "00", 3)
+    assert _collect(jobs.stream_daily_title_totals(spark, str(src), table, str(tmp_path / "one")))[0][3] == 3
+    arrive("b.parquet", "01", 100)
+    assert _collect(jobs.stream_daily_title_totals(spark, str(src), table, str(tmp_path / "two")))[0][3] == 103
+
+
+def test_stream_on_the_batch_table_with_the_same_file(spark, tmp_path):
+    lines = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-000000.gz", "en Influenza 3 1")], DUMP)
+    src = tmp_path / "src"
+    src.mkdir()
+    lines.toPandas().to_parquet(src / "page_log_lines.parquet")
+    table = str(tmp_path / "table")
+    logs.daily_title_totals(spark, str(src), output=table)
+    got = jobs.stream_daily_title_totals(spark, str(src), table, str(tmp_path / "ckpt"), name_glob="page_log_lines.parquet")
+    assert [r["num_requests"] for r in got.collect()] == [3]
+
+
+def test_first_batches_without_rows(spark, tmp_path):
+    src = tmp_path / "dumps"
+    src.mkdir()
+    spark.createDataFrame([("2008/2008-01/pagecounts-20080104-000000.gz", "de Grippe 3 1")], DUMP).toPandas().to_parquet(src / "a.parquet")
+    args = (spark, str(src), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert jobs.stream_daily_title_totals(*args).count() == 0
+    spark.createDataFrame([("2008/2008-01/pagecounts-20080104-010000.gz", "en Influenza 4 1")], DUMP).toPandas().to_parquet(src / "b.parquet")
+    assert [r["num_requests"] for r in jobs.stream_daily_title_totals(*args).collect()] == [4]
+
+
+def test_upsert_after_a_batch_of_failed_responses(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/wiki_responses.parquet")
+    failed = table.slice(0, 3).to_pandas().assign(result=-2)
+    src = tmp_path / "src"
+    src.mkdir()
+    args = (spark, str(src), str(tmp_path / "t"), str(tmp_path / "c"))
+    import pyarrow as pa
+    pq.write_table(pa.Table.from_pandas(failed, table.schema, preserve_index=False), src / "a.parquet")
+    assert jobs.stream_wiki_panel_upsert(*args).count() == 0
+    pq.write_table(table.slice(0, 50), src / "b.parquet")
+    assert jobs.stream_wiki_panel_upsert(*args).count() > 0
