@@ -95,10 +95,14 @@ class GatedModel:
                 back[own] += shares @ self.p["word"][c].T
         return out if grads is None else (out, back)
 
-    def fit(self, rows: list[np.ndarray], *, batch: int = 64, window: int = 24, updates: int = 1200, rate: float = 0.01) -> None:
-        """Truncated backpropagation: texts run on in ``batch`` rows, states carry over windows, gradients don't."""
+    def fit(self, rows: list[np.ndarray], *, batch: int = 64, window: int = 24, updates: int = 1200, passes: int = 12, rate: float = 0.01) -> None:
+        """Truncated backpropagation: texts run on in ``batch`` rows, states carry over windows, gradients don't.
+
+        Few texts are read ``passes`` times at most, so that they aren't learnt by heart.
+        """
         stream = np.concatenate(rows)
-        batch = min(batch, max(1, len(stream) // (window + 1)))
+        batch = min(batch, max(1, len(stream) // (40 * window)))
+        updates = min(updates, 1 + passes * len(stream) // (batch * window))
         per = len(stream) // batch
         stream = stream[:per * batch].reshape(batch, per)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}

@@ -10,6 +10,7 @@ window that gains most from the toxic one decides, by a threshold calibrated on
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -99,18 +100,19 @@ def train(samples: list[tuple[str, int]], *, size: int = 8192, contrast: float =
     and ``contrast`` times as common there as in the other class. Words
     common to both would fill both dictionaries and cancel out.
     """
+    samples = Random(1).sample(samples, len(samples))
     codes = WordCodes()
-    rows = [([], []), ([], [])]
+    rows: tuple[list, list] = ([], [])
     for i, (text, label) in enumerate(samples):
         if i % 4:
             row = encoded(text, codes)
-            rows[label == 1][0].append([row[j:j + CODE] for j in range(0, len(row), CODE)])
-    seen = [Counter(w for t in texts for w in set(t)) for texts, _ in rows]
-    totals = [max(1, len(texts)) for texts, _ in rows]
+            rows[label == 1].append([row[j:j + CODE] for j in range(0, len(row), CODE)])
+    seen = [Counter(w for t in texts for w in set(t)) for texts in rows]
+    totals = [max(1, len(texts)) for texts in rows]
     trained = []
     for c in (0, 1):
         typical = {w for w, n in seen[c].items() if n >= least and n / totals[c] > contrast * (seen[1 - c][w] + 1) / totals[1 - c]}
-        trained.append(_dictionary([[w for w in t if w in typical] for t in rows[c][0]], size))
+        trained.append(_dictionary([[w for w in t if w in typical] for t in rows[c]], size))
     model = CompressionDistance(*trained)
     kept = samples[::4]
     if kept:
