@@ -9,6 +9,7 @@ broadcast to the panel.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -19,11 +20,14 @@ from epiwave.functions import weeks as W
 from epiwave.functions.selectors import outside_ranges
 from epiwave.operators import correlation as C
 from epiwave.operators import forecast as M
+from epiwave.operators import pagelogs as L
 from epiwave.operators import panel as P
 from epiwave.operators import resample as R
 from epiwave.plans import inputs as I
-from epiwave.plans.panels import relative_panel
-from epiwave.session import work_dir
+from epiwave.plans.panels import hourly_epiweek_panel, relative_panel
+from epiwave.session import keyed_path, work_dir
+from epiwave.sources import pagelogs as S
+from epiwave.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -183,6 +187,14 @@ def selected_article_forecast(spark: SparkSession, data_dir: str, k: int = 5, tr
     wide = (feats.groupBy("epiweek").pivot("article", names).agg(F.first(f"_lag{offset}"))
             .toDF("epiweek", *cols))
     target = P.exclude_weeks(I.ili_target(spark, data_dir))
+    report = keyed_path(spark, "forecast_report", data_dir, k, train, test, offset, alpha, selection_panel)
+    return _fit_selected(spark, wide, target, names, train, test, alpha, report)
+
+
+def _fit_selected(spark: SparkSession, wide: DataFrame, target: DataFrame, names: list[str], train, test, alpha: float,
+                  report: str) -> tuple[DataFrame, dict]:
+    """One model on the columns f0, f1, ... of ``names``; its report is also saved as JSON at ``report``."""
+    cols = [f"f{i}" for i in range(len(names))]
     wide = wide.join(F.broadcast(target.select("epiweek", "target")), "epiweek")
     # The model reads the feature table several times (fit, split report, scoring); it has one
     # row per week, so it is materialized once in the shared checkpoint folder.
@@ -196,9 +208,8 @@ def selected_article_forecast(spark: SparkSession, data_dir: str, k: int = 5, tr
     for c in (*cols, "target"):
         complete = complete.where(F.col(c).isNotNull())
     summary["split"] = M.split_counts(complete, tuple(train), tuple(test)).first().asDict()
-    log.info("selected articles: %s", names)
-    log.info("training/test weeks: %s", summary["split"])
-    log.info("coefficients: %s (nonzero: %s)", summary["coefficients"], summary["nonzero"])
+    spark.createDataFrame([(json.dumps(summary, default=str),)], "report string").write.mode("overwrite").text(report)
+    log.warning("articles %s, training and test weeks %s; report saved in %s", names, summary["split"], report)
     scores = M.holdout_scores(preds)
     mse_r2 = scores.first()
     result = preds.select("epiweek", W.epiweek_start("epiweek").alias("week_start"), "actual", "predicted",
@@ -206,6 +217,75 @@ def selected_article_forecast(spark: SparkSession, data_dir: str, k: int = 5, tr
     return result, summary
 
 
+def log_panel_regression(spark: SparkSession, data_dir: str, k: int = 5, selection=(200750, 201152), train=(201101, 201320),
+                         test=(201321, 201409), exclusions=P.DEFAULT_EXCLUSIONS) -> DataFrame:
+    """Regression selected and fitted on the panel of hourly logs, with a selection range of its own.
+
+    Articles are chosen on all weeks of the selection range; anomalous weeks are
+    removed for the fit only. Returns the test weeks with predictions, mse and r2.
+    """
+    panel = P.minmax_scale(hourly_epiweek_panel(spark, data_dir), key="series")
+    target = I.ili_target(spark, data_dir, first_epiweek=200750)
+    scores = C.pearson(_paired(panel.where(F.col("epiweek").between(*selection)), target, "value"), ["series"], x="_v")
+    names = [r["series"] for r in C.top_k(scores, k, name="series").orderBy("rank").collect()]
+    if not names:
+        return spark.createDataFrame([], "epiweek int, week_start date, actual double, predicted double, mse double, r2 double")
+    chosen = P.exclude_weeks(panel, exclusions).where(F.col("series").isin(names))
+    wide = (chosen.groupBy("epiweek").pivot("series", names).agg(F.first("value"))
+            .toDF("epiweek", *[f"f{i}" for i in range(len(names))]))
+    report = keyed_path(spark, "log_panel_regression_report", data_dir, k, selection, train, test, exclusions)
+    return _fit_selected(spark, wide, P.exclude_weeks(target, exclusions), names, train, test, 0.0, report)[0]
+
+
+def log_title_correlation(spark: SparkSession, data_dir: str, weeks=(200801, 201401)) -> DataFrame:
+    """Correlation of every English title's weekly share of requests with the surveillance target.
+
+    A week without the title has share 0. Such weeks add nothing to a title's sums, so only
+    the weeks where it occurs are aggregated, and the sums over all weeks complete the formula.
+    """
+    lines = S.scan_log_table(spark, table_path(data_dir, "page_log_lines"))
+    parsed = S.parse_fields(lines).where("ok and project = 'en'")
+    totals = parsed.groupBy(W.to_epiweek("hour").alias("epiweek")).agg(F.sum("views").alias("all_views")).where("all_views > 0")
+    target = P.exclude_weeks(I.ili_target(spark, data_dir)).where(F.col("epiweek").between(*weeks) & F.col("target").isNotNull())
+    used = totals.join(target.select("epiweek", F.col("target").cast("double").alias("y")), "epiweek")
+    work_dir(spark)
+    used = used.select("*", F.avg("y").over(Window.partitionBy()).alias("_mean")).checkpoint()  # a row a week
+    n, syy = used.agg(F.count(F.lit(1)), F.sum(F.pow(F.col("y") - F.col("_mean"), 2))).first()
+    day = L.surviving_lines(lines).groupBy("title", S.file_day_key("file_name").alias("_day")).agg(F.sum("views").alias("views"))
+    weekly = day.groupBy("title", W.to_epiweek(S.day_of_key("_day")).alias("epiweek")).agg(F.sum("views").alias("views"))
+    share = F.col("views") / F.col("all_views")
+    sums = weekly.join(F.broadcast(used), "epiweek").groupBy("title").agg(
+        F.count(F.lit(1)).alias("weeks"), F.sum("views").alias("requests"), F.sum(share * (F.col("y") - F.col("_mean"))).alias("_sxy"),
+        F.sum(share).alias("_sx"), F.var_pop(share).alias("_var"), F.min(share).alias("_low"), F.max(share).alias("_high"))
+    # Spread around the mean over all weeks: that within the title's weeks and that against its empty weeks.
+    sxx = F.col("weeks") * F.col("_var") + F.col("_sx") * F.col("_sx") * (1 / F.col("weeks") - 1 / F.lit(float(n or 1)))
+    varies = (F.col("_low") < F.col("_high")) | (F.col("weeks") < n) & (F.col("_high") > 0)
+    r = F.when(F.lit(n >= 2 and (syy or 0) > 0) & varies, F.try_divide(F.col("_sxy"), F.sqrt(sxx * F.lit(float(syy or 0)))))
+    return sums.select("title", "weeks", "requests", r.alias("r"))
+
+
+def nowcast_backtest(spark: SparkSession, data_dir: str, first: int = 200801, test=(201401, 201652)) -> DataFrame:
+    """Each article's regression refitted for every test week on the target values published by then.
+
+    The known values of all test weeks are one small table, with a row for each pair of test week
+    and earlier week; panels meet it by week, so every article is fitted in one aggregation.
+    """
+    records = I.fluview_records(spark, data_dir).where("region = 'nat'")
+    panel = P.exclude_weeks(I.api_panel(spark, data_dir)).where(F.col("views").isNotNull()).select("article", "epiweek", F.col("views").cast("double").alias("x"))
+    tests = panel.where(F.col("epiweek").between(*test))
+    nows = tests.agg(F.array_sort(F.collect_set("epiweek"))).scalar()
+    earlier = P.exclude_weeks(records).where(F.col("epiweek") >= first).select("epiweek", "issue", "ili", F.explode(nows).alias("now"))
+    known = (earlier.where("epiweek < now and issue <= now").groupBy("epiweek", "now")
+             .agg(F.max_by("ili", F.struct("issue", "ili")).alias("y")).where("y is not null"))
+    fits = panel.join(F.broadcast(known), "epiweek").groupBy("article", "now").agg(
+        F.count(F.lit(1)).alias("train_weeks"), F.regr_slope("y", "x").alias("_slope"), F.avg("x").alias("_x"), F.avg("y").alias("_y"),
+        (F.min("x") == F.max("x")).alias("_flat"))
+    final = records.groupBy("epiweek").agg(F.max_by("ili", F.struct("issue", "ili")).alias("actual"))
+    slope = F.when(F.col("_flat"), 0.0).otherwise(F.col("_slope"))
+    return (tests.join(fits.withColumnRenamed("now", "epiweek"), ["article", "epiweek"]).join(F.broadcast(final), "epiweek", "left")
+            .select("article", "epiweek", "train_weeks", (F.col("_y") + slope * (F.col("x") - F.col("_x"))).alias("predicted"), "actual"))
+
+
 def top_article_regression(spark: SparkSession, data_dir: str, k: int = 5, train=(200801, 201226),
                            test=(201226, 201401)) -> DataFrame:
     """Multiple regression on the k most correlated articles: holdout predictions with mse and r2."""

@@ -237,6 +237,30 @@ def signal_rollup(spark: SparkSession, data_dir: str, series: Sequence[str] | No
             .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows")))
 
 
+def twitter_signal_rollup(spark: SparkSession, data_dir: str, locations: Sequence[str] | None = None,
+                          dates=None, epiweeks=ALL_WEEKS) -> DataFrame:
+    """Summed tweet counts per location and day (``YYYYMMDD``) or epiweek; a batch delivered again counts once.
+
+    By default every epiweek; giving dates switches to days. Giving both, or
+    ``epiweeks=None`` without dates, is rejected.
+    """
+    if dates is not None and epiweeks not in (ALL_WEEKS, None) or dates is None and epiweeks is None:
+        raise ValueError("give exactly one of dates and epiweeks")
+    batches = read_table(spark, data_dir, "tweet_counts").dropDuplicates(["batch_id"])
+    period = F.date_format("ts", "yyyyMMdd").cast("int") if dates is not None else W.to_epiweek("ts")
+    chosen = dates if dates is not None else None if epiweeks is ALL_WEEKS else epiweeks
+    rows = batches.where(F.col("location").isNotNull() & F.col("tweets").isNotNull() & matches("location", locations))
+    return (rows.select("location", period.alias("period"), "tweets").where(matches("period", chosen))
+            .groupBy("location", "period").agg(F.sum("tweets").alias("tweets")))
+
+
+TWITTER_SIGNAL_ROLLUP_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, location, tweets, CAST(ts AS DATE) AS d FROM tweet_counts)
+SELECT location, CAST(year(d + CAST(3 - dayofweek(d) AS INTEGER)) * 100
+       + (dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS period, CAST(sum(tweets) AS BIGINT) AS tweets
+FROM b WHERE location IS NOT NULL AND tweets IS NOT NULL GROUP BY ALL"""
+
+
 def raw_vs_api_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly-log weekly views minus API weekly views on shared articles and weeks."""
     raw = R.epiweek_panel(I.hourly_counts(spark, data_dir)).select(
