@@ -54,11 +54,12 @@ class MergeReplay:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        if len(self.words) + len(self.heads) > self.cached:
-            self.words.clear()
-            self.heads.clear()
         parts = [(t or "").split(" ") for t in texts]
-        fresh = set().union(*(p[1:] for p in parts)) - self.words.keys()
+        used = set().union(*(p[1:] for p in parts))
+        if len(self.words) + len(self.heads) > self.cached:  # what this block uses as well is worth keeping
+            self.words = {w: self.words[w] for w in used & self.words.keys()}
+            self.heads.clear()
+        fresh = used - self.words.keys()
         # A space between two visible characters always starts a match of the pattern, so
         # pieces between such spaces can be split alone. Others mark texts to split as a whole.
         odd = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}
