@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("page_log_lines", "wiki_responses", "fluview_responses", "hourly_counts", "project_hours",
+TABLES = ("page_log_lines", "wiki_responses", "fluview_responses", "hourly_counts", "tweet_counts", "project_hours",
           "daily_wili", "forum_comments", "case_reports", "watchlist")
 
 
