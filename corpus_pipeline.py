@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epiwave.llm import bpe, decontaminate, language, secrets, simhash
 from epiwave.session import work_dir
+from epiwave.sources.sinks import remove_own_folder
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -67,9 +68,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is a table in the work folder."""
+    """Apply all stages to the documents table; each stage's result is a table in the work folder until the next is done."""
     out, docs = f"{work_dir(spark)}/corpus/{uuid4().hex}", spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
+        if before:
+            remove_own_folder(spark, before)
+        before = f"{out}/{name}"
     return docs
