@@ -99,15 +99,6 @@ def epoch_seconds_to_timestamp(seconds) -> Column:
     return F.timestamp_add("SECOND", _col(seconds), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
-def parse_epiweek_text(text: str | int) -> int:
-    """Validate a ``YYYYWW`` label given as text or integer."""
-    value = int(str(text).strip())
-    year, week = divmod(value, 100)
-    if not 1 <= week <= 53 or year < 1:
-        raise ValueError(f"not an epiweek label: {text!r}")
-    return value
-
-
 def epiweek_of(day: _dt.date) -> int:
     """Driver-side MMWR label of one date (for parameters, not for data)."""
     wednesday = day + _dt.timedelta(days=3 - (day.isoweekday() % 7))

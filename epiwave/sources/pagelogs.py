@@ -75,12 +75,6 @@ def hour_of_key(key) -> Column:
                                     F.lit(0), F.lit(0))
 
 
-def file_date(file_name="file_name") -> Column:
-    """Day of a dump file, from ``pagecounts-YYYYMMDD`` in its name (NULL for a malformed name)."""
-    stamp = _stamp(file_name)
-    return F.when(F.substring(stamp, 9, 1) == "-", F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd"))
-
-
 def file_hour(file_name="file_name") -> Column:
     """Hour of a dump file, from ``YYYYMMDD`` and ``HH`` in its name (minutes and seconds ignored).
 
