@@ -49,50 +49,32 @@ class MergeReplay:
         for a in range(256):
             for b in range(256):
                 self.first[a, b] = self.merged.get(int(self.byte_ids[a] << self.shift | self.byte_ids[b]), -1)
-        self.words: dict[str, bytes] = {}  # pieces that follow a space
-        self.heads: dict[str, bytes] = {}  # pieces at the start of a text, and texts of unusual spacing
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        parts = [(t or "").split(" ") for t in texts]
-        used = set().union(*(p[1:] for p in parts))
-        if len(self.words) + len(self.heads) > self.cached:  # what this block uses as well is worth keeping
+        split = [self.split(t or "") for t in texts]
+        used = set().union(*split)
+        if len(self.words) > self.cached:  # what this block uses as well is worth keeping
             self.words = {w: self.words[w] for w in used & self.words.keys()}
-            self.heads.clear()
-        fresh = used - self.words.keys()
-        # A space between two visible characters always starts a match of the pattern, so
-        # pieces between such spaces can be split alone. Others mark texts to split as a whole.
-        odd = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}
-        whole = [i for i, p in enumerate(parts)
-                 if p[0][-1:].isspace() or not p[0] and len(p) > 1 or not odd.isdisjoint(p[1:])]
-        for i in whole:
-            parts[i] = [texts[i]]
-        self._learn(self.words, sorted(fresh - odd), " ")
-        self._learn(self.heads, sorted({p[0] for p in parts} - self.heads.keys()), "")
+        self._learn(sorted(used - self.words.keys()))
         get = self.words.__getitem__
-        out = [self.heads[p[0]] + b"".join(map(get, p[1:])) for p in parts]
-        for i in whole:
-            self.heads.pop(texts[i], None)
-        return out
-
-    def _learn(self, known: dict[str, bytes], pieces: list[str], before: str) -> None:
-        split = [self.split(before + p) for p in pieces]
-        table = {w: b"" for ws in split for w in ws}
+        return [b"".join(map(get, pieces)) for pieces in split]
+
+    def _learn(self, pieces: list[str]) -> None:
         batch: list[str] = []
         size = 0
-        for w in table:
+        for w in pieces:
             whole = self.ranks.get(raw := w.encode())
             if whole is not None:
-                table[w] = whole.to_bytes(4, "little")
+                self.words[w] = whole.to_bytes(4, "little")
                 continue
             batch.append(w)
             size += len(raw)
             if size > self.block:
-                table.update(zip(batch, self.replay([x.encode() for x in batch]), strict=True))
+                self.words.update(zip(batch, self.replay([x.encode() for x in batch]), strict=True))
                 batch, size = [], 0
-        table.update(zip(batch, self.replay([x.encode() for x in batch]), strict=True))
-        for p, ws in zip(pieces, split, strict=True):
-            known[p] = table[ws[0]] if len(ws) == 1 else b"".join([table[w] for w in ws])
+        self.words.update(zip(batch, self.replay([x.encode() for x in batch]), strict=True))
 
     def replay(self, words: list[bytes]) -> list[bytes]:
         """Apply every merge in rank order to all words at once."""
