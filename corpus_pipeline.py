@@ -14,15 +14,19 @@ from epiwave.sources.sinks import remove_own_folder
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Whole rows in one column beside the text, so that no column is lost to a name an operator uses."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text"))
+    """The text, and all other columns in one, so that none is lost to a name an operator uses."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), F.col("text"))
+
+
+def _unpacked(judged: DataFrame, columns: list[str]) -> DataFrame:
+    return judged.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays in doubt (under even odds)."""
     model = language.fit_language_model(docs)
-    judged = language.identify_languages(_packed(docs), model, carry=["document"])
-    return judged.filter("lang_pred <> 'und' and score >= 0.5").select("document.*")
+    judged = language.identify_languages(_packed(docs), model, carry=["document", "text"])
+    return _unpacked(judged.filter("lang_pred <> 'und' and score >= 0.5"), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +43,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more consists of benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontaminate.find_test_passages(_packed(docs), benchmark, carry=["document"])
-    return found.filter(~decontaminate.contaminated()).select("document.*")
+    found = decontaminate.find_test_passages(_packed(docs), benchmark, carry=["document", "text"])
+    return _unpacked(found.filter(~decontaminate.contaminated()), docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +56,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text and decode it again: ids, their number, and whether the text came back unchanged."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     digested = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    encoded = bpe.encode_texts(digested, ranks, carry=["doc_id", "lang", "source", "text_sha256"])
-    decoded = bpe.decode_ids(encoded, ranks, carry=encoded.columns)
+    decoded = bpe.encode_texts(digested, ranks, carry=["doc_id", "lang", "source", "text_sha256"], decoded="decoded")
     return decoded.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                           (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes_exactly"))
 

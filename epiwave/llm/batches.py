@@ -33,31 +33,38 @@ def map_texts(df: DataFrame, start: Callable[[], Callable[[list], Sequence[Seque
     ``start`` runs once per task and returns a function from a list of texts
     (None for null) to one sequence per column of ``outputs`` (a DDL string).
     Only ``text_col`` and the ``carry`` columns are read; carried columns come
-    first and unchanged, and one named like an output gives way to it. A list
-    holds at most ``max_chars`` characters, or a single longer text.
+    first and unchanged, and one named like an output gives way to it. The text may be
+    carried too; it is sent once all the same. A list holds at most ``max_chars``
+    bytes of text, or a single longer text.
     """
     reach_workers(df.sparkSession)
     added = T.StructType.fromDDL(outputs)
     kept = [c for c in carry if c not in added.names]
     schema = T.StructType([df.schema[c] for c in kept] + list(added))
+    sent = [F.col(f"`{c}`") for c in kept]
+    if text_col in kept:
+        at = kept.index(text_col)
+    else:
+        at = len(kept)
+        sent.append(F.col(f"`{text_col}`").alias("__text"))
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         compute, arrow = start(), to_arrow_schema(schema)
         for frame in frames:
-            texts = frame.column(frame.num_columns - 1)
-            for begin, end in _runs(texts, max_chars):
+            texts = frame.column(at)
+            for begin, end in runs_of(texts, max_chars):
                 part = texts.slice(begin, end - begin).to_pylist()
                 columns = [frame.column(i).slice(begin, end - begin) for i in range(len(kept))]
                 columns += [x if isinstance(x, pa.Array) else pa.array(x, arrow.field(n).type)
                             for n, x in zip(added.names, compute(part), strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("__text")).mapInArrow(run, schema)
+    return df.select(*sent).mapInArrow(run, schema)
 
 
-def _runs(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+def runs_of(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     """Consecutive runs of rows of at most ``most`` bytes of text, one row at least."""
     begin = size = 0
     for i, n in enumerate(pc.binary_length(texts).to_pylist()):

@@ -143,19 +143,40 @@ def _encoder(ranks: dict[bytes, int], pattern: str):
     return lambda texts: [replay.encode(texts)]
 
 
+def _decoder(ranks: dict[bytes, int]):
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    get = tokens.__getitem__
+    return lambda column: [b"".join(map(get, np.frombuffer(ids or b"", "<u4").tolist())) for ids in column]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "text", carry=("doc_id",),
-                 output: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 output: str = "token_ids", decoded: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of every whole text, as little-endian unsigned 32-bit integers in a binary column.
 
     Null and empty texts have empty ids; text that looks like a special token is
     encoded as ordinary text. Rows are neither joined nor dropped, so repeated
-    rows and ids stay as they are. The vocabulary travels with the job: its size is that of
-    the rank file, whatever the number of texts.
+    rows and ids stay as they are. ``decoded`` names a further column for the bytes that the ids
+    decode to, for a check of the round trip; it takes no second pass through Python. The
+    vocabulary travels with the job: its size is that of the rank file, whatever the number of texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    return map_texts(docs, lambda: _encoder(shared.value, pattern), f"`{output}` binary", text_col=text_col, carry=carry,
-                     max_chars=1 << 21)
+    def start():
+        encode = _encoder(shared.value, pattern)
+        if decoded is None:
+            return encode
+        decode = _decoder(shared.value)
+
+        def both(texts):
+            ids, = encode(texts)
+            return [ids, decode(ids)]
+
+        return both
+
+    outputs = f"`{output}` binary" + (f", `{decoded}` binary" if decoded else "")
+    return map_texts(docs, start, outputs, text_col=text_col, carry=carry, max_chars=1 << 20)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "token_ids", carry=("doc_id",),
@@ -164,10 +185,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "t
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        tokens = [b""] * (max(shared.value.values()) + 1)
-        for token, rank in shared.value.items():
-            tokens[rank] = token
-        get = tokens.__getitem__
-        return lambda column: [[b"".join(map(get, np.frombuffer(ids or b"", "<u4").tolist())) for ids in column]]
+        decode = _decoder(shared.value)
+        return lambda column: [decode(column)]
 
     return map_texts(encoded, start, f"`{output}` binary", text_col=ids_col, carry=carry)

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiwave.llm.batches import bounded_sample, fold_of, map_texts, reach_workers
+from epiwave.llm.batches import bounded_sample, fold_of, map_texts, reach_workers, runs_of
 
 BUCKETS = 1 << 16
 SCALE = 50.0  # an average text has weights that sum to this
+BLOCK = 1 << 19  # bytes of text whose n-grams are held at a time
 
 
 def buckets_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +42,9 @@ def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(frames):
         seen = np.zeros(BUCKETS + 2, np.int64)  # the last counts texts
         for frame in frames:
-            texts = frame.column(0).to_pylist()
-            for i in range(0, len(texts), 1000):
-                part = texts[i:i + 1000]
-                buckets, at = buckets_of(part)
+            texts = frame.column(0)
+            for begin, end in runs_of(texts, BLOCK):
+                buckets, at = buckets_of(texts.slice(begin, end - begin).to_pylist())
                 for a, b in zip(at, at[1:], strict=False):
                     present = np.zeros(BUCKETS + 2, bool)
                     present[buckets[a:b]] = present[-1] = True
@@ -159,7 +159,7 @@ def fit_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", carry=("doc_id",)) -> DataFrame:
     """lang_pred and score of every whole text; ``und`` and 0 for null texts and those without a letter."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, lambda: shared.value.predict, "lang_pred string, score double", text_col=text_col, carry=carry, max_chars=1 << 21)
+    return map_texts(docs, lambda: shared.value.predict, "lang_pred string, score double", text_col=text_col, carry=carry, max_chars=BLOCK)
 
 
 def split_for_training(docs: DataFrame, folds: int, held_out: int, id_col: str = "doc_id") -> DataFrame:

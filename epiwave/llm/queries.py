@@ -80,6 +80,6 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text they decode to, as digests."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, data_dir, "documents"), ranks), ranks, carry=["doc_id", "token_ids"])
+    decoded = bpe.encode_texts(_table(spark, data_dir, "documents"), ranks, decoded="decoded")
     return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
