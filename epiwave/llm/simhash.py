@@ -53,7 +53,8 @@ def _slices(bits: int) -> list[tuple[int, int]]:
 
 def _forest(left: np.ndarray, right: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all that lies within ``bits`` of each other across two tiles, few enough to be a forest."""
-    i, j = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= bits)
+    # Unsigned, as the bits of a negative number's absolute value would be counted otherwise.
+    i, j = np.nonzero(np.bitwise_count((left[:, None] ^ right[None, :]).view(np.uint64)) <= bits)
     nodes, ends = np.unique(np.concatenate([left[i], right[j]]), return_inverse=True)
     a, b = ends[:len(i)], ends[len(i):]
     low = np.arange(len(nodes))
