@@ -3,17 +3,21 @@
 The model reads the most frequent words and one sign for all others. Its softmax is
 factored: first the class of the next word, then the word within its class. A word
 outside the vocabulary gets the sign's probability times its smoothed share of such words in
-the training texts, so every text has a proper probability. Word counts cover all
-training texts. Texts and counts meet in blocks: a block of texts is sent the counts of its own words only.
+the training texts, so every text has a proper probability. Word counts and weights cover all
+training texts: weights start from a sample, then tasks learn from their own texts and
+are averaged between rounds. Texts and counts meet in blocks: a block of texts is sent the counts of its own words only.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
+from copy import copy
 from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,26 +99,31 @@ class GatedModel:
                 back[own] += shares @ self.p["word"][c].T
         return out if grads is None else (out, back)
 
-    def fit(self, rows: list[np.ndarray], *, batch: int = 64, window: int = 24, updates: int = 1200, passes: int = 12, rate: float = 0.01) -> None:
+    def fit(self, rows: list[np.ndarray], *, batch: int = 64, window: int = 24, updates: int | None = 1200, passes: int = 12,
+            rate: float = 0.01, steady: bool = False) -> bool:
         """Truncated backpropagation: texts run on in ``batch`` rows, states carry over windows, gradients don't.
 
-        Few texts are read ``passes`` times at most, so that they aren't learnt by heart.
+        Few texts are read ``passes`` times at most, so that they aren't learnt by heart. Without a number of
+        ``updates`` all texts are read that often. The rate falls to 0 in the second half unless it is ``steady``.
+        Returns whether every text was read to its end.
         """
-        stream = np.concatenate(rows)
+        # One more word outside the vocabulary, as texts without any would make such words all but impossible.
+        stream = np.concatenate([*rows, np.array([OTHER], np.int32)])
         batch = min(batch, max(1, len(stream) // (40 * window)))
-        updates = min(updates, 1 + passes * len(stream) // (batch * window))
-        per = len(stream) // batch
-        stream = stream[:per * batch].reshape(batch, per)
+        per = ceil(len(stream) / batch)
+        whole = passes * ceil(per / window)
+        updates = whole if updates is None else min(updates, whole)
+        stream = np.resize(stream, (batch, per))  # the last row is filled up from the start
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         h, at, n = np.zeros((batch, self.hidden), np.float32), 0, self.hidden
         end = self.ids.get(END, OTHER)
-        for t in range(1, updates + 1 if per > 1 else 0):
-            if at + 1 >= per:
+        for t in range(1, updates + 1):
+            if at >= per:
                 at, h = 0, np.zeros_like(h)
             length = min(window, per - at)
             target = stream[:, at:at + length]
             previous = np.concatenate([stream[:, at - 1:at] if at else np.full((batch, 1), end), target[:, :-1]], 1)
-            saved, states = [], []
+            saved, states, inputs = [], [], []
             for i in range(length):
                 h = np.where((previous[:, i] == end)[:, None], np.float32(0), h)  # a new text
                 h, kept = self.step(h, previous[:, i])
@@ -131,18 +140,23 @@ class GatedModel:
                 d_gates = np.concatenate([d * (new - before) * update * (1 - update), d_new * inner * reset * (1 - reset)], 1)
                 d_x = np.concatenate([d_gates, d_new], 1)
                 d_r = np.concatenate([d_gates, d_new * reset], 1)
-                np.add.at(grads["embed"], word, d_x)
+                inputs.append((word, d_x))
                 grads["bias"] += d_x.sum(0)
                 grads["recur"] += before.T @ d_r
                 later = d * (1 - update) + d_r @ self.p["recur"].T
                 later[word == end] = 0
+            words, d_x = (np.concatenate(x) for x in zip(*inputs, strict=True))
+            order = np.argsort(words, kind="stable")
+            kinds, first = np.unique(words[order], return_index=True)
+            grads["embed"][kinds] = np.add.reduceat(d_x[order], first, axis=0)
             for k, g in grads.items():
                 g /= batch * length
                 m, v = moments[k]
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                self.p[k] -= rate * min(1, 2 - 2 * t / updates) * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-6)
+                self.p[k] -= rate * (1 if steady else min(1, 2 - 2 * t / updates)) * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-6)
             at += length
+        return (updates - 1) * window >= per or steady and updates * window >= per
 
     def score(self, rows: list[np.ndarray], window: int = 64) -> np.ndarray:
         """Natural log-likelihood of each row of word numbers, states carried from window to window to its end."""
@@ -208,15 +222,76 @@ def count_words(docs: DataFrame, training: Column, blocks: int, *, id_col: str =
     return by_block.select("block", "word", F.sum("part").over(word).alias("n"), (F.min("block").over(word) == F.col("block")).alias("first"))
 
 
+def _average(parts: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
+    """The number of words learnt from, and the mean of the weights by that number."""
+    total, mean = 0, None
+    for n, raw in parts:
+        weights = np.frombuffer(raw, np.float32)
+        total += n
+        mean = weights.copy() if mean is None else mean + (weights - mean) * np.float32(n / total)
+    return total, mean
+
+
+def learn_from_all(model: GatedModel, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4, rate: float = 0.004,
+                   chunk: int = 1_500_000) -> None:
+    """Improve the model's weights on every text, each read once in one of the rounds.
+
+    In a round, every task goes on from the same weights with its own texts, and the results are
+    averaged: first in a few tasks, so that the driver receives few sets of weights however many tasks there are.
+    """
+    spark = docs.sparkSession
+    reach_workers(spark)
+    part = "part int, n long, weights binary"
+
+    def learn(frames):
+        own = copy(shared.value)  # workers keep the shared one for their next task
+        own.p = {k: v.copy() for k, v in own.p.items()}
+        rows, size, total = [], 0, 0
+        for frame in frames:
+            for text in frame.column(0):
+                rows.append(own.numbers(words_of(text.as_py())))
+                size += len(rows[-1])
+                if size >= chunk:
+                    own.fit(rows, batch=256, updates=None, passes=1, rate=step, steady=True)
+                    rows, size, total = [], 0, total + size
+        if rows:
+            own.fit(rows, batch=256, updates=None, passes=1, rate=step, steady=True)
+        if total + size:
+            yield packed(TaskContext.get().partitionId(), total + size, np.concatenate([v.ravel() for v in own.p.values()]))
+
+    def packed(number, n, weights):
+        return pa.RecordBatch.from_pydict({"part": pa.array([number], pa.int32()), "n": pa.array([n], pa.int64()),
+                                           "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    def merge(frames):
+        n, mean = _average((n.as_py(), w.as_py()) for frame in frames for n, w in zip(frame.column(1), frame.column(2), strict=True))
+        if n:
+            yield packed(TaskContext.get().partitionId(), n, mean)
+
+    for i in range(rounds):
+        shared, step = spark.sparkContext.broadcast(model), rate * (rounds - i) / rounds
+        now = docs.filter(F.pmod(F.xxhash64(F.col(id_col), F.lit(13)), F.lit(rounds)) == i).select(text_col)
+        merged = now.mapInArrow(learn, part).repartition(16, "part").sortWithinPartitions("part").mapInArrow(merge, part).collect()
+        n, mean = _average((r.n, r.weights) for r in sorted(merged, key=lambda r: r.part))
+        if n:
+            cuts = np.cumsum([v.size for v in model.p.values()])[:-1]
+            model.p = {k: new.reshape(v.shape) for (k, v), new in zip(model.p.items(), np.split(mean, cuts), strict=True)}
+        shared.unpersist()
+
+
 def fit_language_model(docs: DataFrame, counts: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rows: int = 1500, words: int = 2047) -> GatedModel:
-    """Vocabulary from the counts over all training texts, weights from about ``rows`` of the texts."""
+    """Vocabulary from the counts over all training texts; weights begin with about ``rows`` of the texts and go on with all.
+
+    If the first step has read all texts to their ends already, it is the only one: more passes would learn them by heart.
+    """
     top = counts.filter("first and n > 0").orderBy(F.desc("n"), "word").limit(words).collect()
     model = GatedModel([bytes(r.word) for r in top])
     numbered = map_texts(bounded_sample(docs, id_col, rows), lambda: lambda texts: [[model.numbers(words_of(t)).tolist() for t in texts]],
                          "numbers array<int>", text_col=text_col, carry=[id_col])
     got = sorted(numbered.toLocalIterator(), key=lambda r: str(r[0]))
-    if got:
-        model.fit([np.array(r.numbers, np.int32) for r in got])
+    complete = not got or model.fit([np.array(r.numbers, np.int32) for r in got])
+    if not complete or len(got) < docs.count():
+        learn_from_all(model, docs, id_col=id_col, text_col=text_col)
     return model
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiwave.llm import html_text, language, licenses, neural_lm, quality, toxicity
+from epiwave.llm.batches import bounded_sample
 
 WORDS = {"en": "the of and that with from house river green", "de": "der die und nicht mit über Straße Häuser schön", "fr": "le les des où été très garçon maison été"}
 
@@ -95,6 +96,19 @@ def test_likelihoods_match_direct_counts(docs, spark):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_every_training_text_shapes_the_weights(spark):
+    rng = random.Random(4)
+    texts = {i: text_of("en", rng) for i in range(60)}
+    frame = lambda rows: spark.createDataFrame(list(rows.items()), "doc_id long, text string").coalesce(2)
+    docs = frame(texts)
+    sampled = {r.doc_id for r in bounded_sample(docs, "doc_id", 10).collect()}
+    other = next(i for i in texts if i not in sampled)
+    counts = neural_lm.count_words(docs, F.lit(True), 1).checkpoint()
+    turned = frame(texts | {other: " ".join(reversed(texts[other].split()))})
+    first, again, changed = (neural_lm.fit_language_model(d, counts, rows=10).p["recur"] for d in (docs, docs, turned))
+    assert (first == again).all() and (first != changed).any()
+
+
 def test_model_is_a_distribution_and_carries_its_state():
     import numpy as np
     model = neural_lm.GatedModel([b"a", b"b", neural_lm.END], hidden=4, classes=2)
