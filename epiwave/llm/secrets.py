@@ -50,6 +50,16 @@ def random_windows(text: str, bits: float, width: int = 20) -> list[tuple[int, i
     return spans
 
 
+def outside(a: int, b: int, found: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """The parts of the span from a to b that no span found so far covers."""
+    parts = []
+    for x, y in sorted((x, y) for _, x, y in found if x < b and a < y):
+        if a < x:
+            parts.append((a, x))
+        a = max(a, y)
+    return [*parts, (a, b)] if a < b else parts
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; positions count characters."""
     found = []
@@ -70,8 +80,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
                 if len(m[0]) >= 20 and any(c.isdigit() for c in m[0]) and not m[0].isdigit():
                     for a, b in random_windows(m[0], bits):
                         a, b = at + m.start() + a, at + m.start() + b
-                        if not any(x < b and a < y for _, x, y in found):
-                            found.append(("entropy", a, b))
+                        found += [("entropy", *part) for part in outside(a, b, found)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
@@ -83,8 +92,8 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", carry=("doc_id",))
 
     Credential assignments, access keys and long hex strings are found by
     pattern and always reported. Other strings count if a window of 20 characters of
-    one class is as good as random, unless they overlap a reported span or are
-    on the allow-list. Null texts have no spans; repeated rows stay.
+    one class is as good as random, unless they are on the allow-list; of those that
+    overlap a reported span, the parts outside it are reported. Null texts have no spans; repeated rows stay.
     """
     return map_texts(docs, lambda: _scan, SPANS, text_col=text_col, carry=carry)
 
