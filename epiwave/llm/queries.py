@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwave.llm import bpe, decontaminate, html_text, language, neural_lm, quality, secrets, simhash, toxicity
+from epiwave.llm import bpe, decontaminate, html_text, language, neural_lm, quality, repeats, secrets, shards, simhash, toxicity, whitening
 from epiwave.llm.batches import fold_of
+from epiwave.session import work_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -83,3 +85,28 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = bpe.encode_texts(_table(spark, data_dir, "documents"), ranks, decoded="decoded")
     return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 32 largest whitened components, one row a component."""
+    rows = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    by_component = rows.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "n", "deviation", "explained", "identity_error")
+    return by_component.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", "at").alias("explained"),
+                               "identity_error")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, the longest one, and digests of all runs and of the text without repeats."""
+    found = repeats.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period, r.alias("run"))))["run"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(lines, 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "longest.*", F.expr("1000 * longest.length div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, number: int = 24) -> DataFrame:
+    """Documents in shuffled shards, written to the work folder, and where each would be with one shard more."""
+    stored = shards.write_shards(_table(spark, data_dir, "documents"), f"{work_dir(spark)}/shards/{uuid4().hex}", shards=number)
+    return stored.select("doc_id", shards.row_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"),
+                         "shard", "slot", shards.shard_of("doc_id", number + 1).alias("grown_shard"))
