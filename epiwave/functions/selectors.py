@@ -7,43 +7,48 @@ OR-ed within a column and the resulting predicates are AND-ed across columns.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _normalize(items) -> tuple[list, list[tuple]]:
-    if items is None:
-        return [], []
-    if isinstance(items, (str, int, float)) or isinstance(items, dict):
+def _as_range(text: str) -> tuple[int, int] | None:
+    """``201401-201420`` as two whole numbers of equal length; dates and other names are no ranges."""
+    parts = text.split("-")
+    if len(parts) == 2 and all(p.isdigit() for p in parts) and len(parts[0]) == len(parts[1]) >= 6:
+        return int(parts[0]), int(parts[1])
+    return None
+
+
+def _normalize(items, text_ranges: bool) -> tuple[list, list[tuple]]:
+    if isinstance(items, (str, int, float, dt.date, dict)):
         items = [items]
     values, ranges = [], []
     for item in items:
         if isinstance(item, dict):
-            lo, hi = item["from"], item["to"]
-        elif isinstance(item, (tuple, list)) and len(item) == 2:
-            lo, hi = item
-        elif isinstance(item, str) and "-" in item and item.replace("-", "").isdigit():
-            lo, hi = (int(p) for p in item.split("-"))
+            item = item["from"], item["to"]
+        elif isinstance(item, str) and text_ranges:
+            item = _as_range(item) or item
+        if isinstance(item, (tuple, list)) and len(item) == 2:
+            ranges.append(tuple(sorted(item)))
         else:
             values.append(item)
-            continue
-        if lo > hi:
-            lo, hi = hi, lo
-        ranges.append((lo, hi))
     return values, ranges
 
 
-def matches(column, items: Iterable | None) -> Column:
+def matches(column, items: Iterable | None, text_ranges: bool = False) -> Column:
     """Predicate: the column equals a listed value or lies in a listed range.
 
+    Ranges are pairs. With ``text_ranges``, for columns of weeks or dates held as whole numbers, text
+    such as ``201401-201420`` is one too; otherwise text is a value as it stands, whatever it looks like.
     ``None`` means no restriction (always true); an empty list matches nothing.
     """
     c = F.col(column) if isinstance(column, str) else column
     if items is None:
         return F.lit(True)
-    values, ranges = _normalize(items)
+    values, ranges = _normalize(items, text_ranges)
     preds = []
     if values:
         preds.append(c.isin(*values))

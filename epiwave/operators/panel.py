@@ -23,6 +23,9 @@ from epiwave.functions.selectors import outside_ranges
 # Anomalous periods removed before fitting: the 2009 pandemic and the 2013 preseason.
 DEFAULT_EXCLUSIONS = ((200914, 200939), (201250, 201310))
 
+# A table of exclusion periods: both ends inclusive, a null series stands for all.
+PERIODS = "series string, from_epiweek int, to_epiweek int"
+
 
 def _latest_order() -> Column:
     return F.struct("requested_at", "response_id")
@@ -173,6 +176,18 @@ def exclude_weeks(panel: DataFrame, ranges=DEFAULT_EXCLUSIONS, column: str = "ep
     return panel.where(outside_ranges(column, ranges))
 
 
+def drop_periods(panel: DataFrame, periods: DataFrame, key: str = "article") -> DataFrame:
+    """Rows whose week lies in no period of their series and in none for all series.
+
+    Periods may overlap, touch or repeat: each becomes the panel's weeks within it, so rows are
+    removed by equal keys and no row is compared with ranges.
+    """
+    within = F.filter("_weeks", lambda w: w.between(F.col("from_epiweek"), F.col("to_epiweek")))
+    weeks = (periods.select("*", week_set(panel).alias("_weeks")).select(F.col("series").alias(key), F.explode(within).alias("epiweek")).distinct())
+    everywhere = F.broadcast(weeks.where(F.col(key).isNull()).select("epiweek"))  # bounded by the calendar
+    return panel.join(everywhere, "epiweek", "left_anti").join(weeks.where(F.col(key).isNotNull()), [key, "epiweek"], "left_anti").select(panel.columns)
+
+
 def lag_rows(panel: DataFrame, k: int, key: str = "article", value: str = "views",
              out: str = "lagged", order: str = "epiweek") -> DataFrame:
     """Value of the row ``k`` positions earlier in the series; rows without one are dropped."""

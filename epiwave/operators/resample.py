@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiwave.functions import weeks as W
@@ -40,6 +40,17 @@ def epiweek_panel(hourly: DataFrame, first_epiweek: int = 200750, last_epiweek:
             .select("series", "epiweek", F.coalesce("views", F.lit(0)).cast("bigint").alias("views")))
 
 
+def outage_periods(hourly: DataFrame) -> DataFrame:
+    """Runs of hours without any row of a series, between its first and last: series, from_epiweek, to_epiweek.
+
+    Series are named and merged as in ``epiweek_panel``. An hour with a null count is no outage.
+    """
+    hours = hourly.select(series_article_name("series").alias("series"), "ts").distinct()
+    next_hour = F.lead("ts").over(Window.partitionBy("series").orderBy("ts"))
+    gaps = hours.select("series", F.expr("ts + INTERVAL 1 HOUR").alias("_first"), (next_hour - F.expr("INTERVAL 1 HOUR")).alias("_last")).where("_first <= _last")
+    return gaps.select("series", W.to_epiweek("_first").alias("from_epiweek"), W.to_epiweek("_last").alias("to_epiweek"))
+
+
 def project_epiweek_totals(project_hours: DataFrame, project: str = "en",
                            first_epiweek: int | None = None, last_epiweek: int | None = None) -> DataFrame:
     """Weekly totals of one project's hourly views: epiweek, total."""

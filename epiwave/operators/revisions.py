@@ -41,7 +41,7 @@ def target_series(records: DataFrame, region: str = "nat", measure: str = "ili",
 
 def select_signals(records: DataFrame, regions=None, epiweeks=None) -> DataFrame:
     """Latest issue of every record matching the region and epiweek selectors."""
-    rows = records.where(matches("region", regions) & matches("epiweek", epiweeks))
+    rows = records.where(matches("region", regions) & matches("epiweek", epiweeks, text_ranges=True))
     return latest_issue(rows).select("region", "epiweek", "issue", "lag", "release_date",
                                      "num_ili", "num_patients", "num_providers", "wili", "ili")
 
@@ -55,9 +55,9 @@ def select_revision(records: DataFrame, regions=None, epiweeks=None, issues=None
     """Records as published at chosen issues or at a fixed reporting lag; at the greatest issue without either."""
     if issues is not None and lag is not None:
         raise ValueError("give either issues or lag, not both")
-    rows = records.where(matches("region", regions) & matches("epiweek", epiweeks))
+    rows = records.where(matches("region", regions) & matches("epiweek", epiweeks, text_ranges=True))
     if issues is not None:
-        rows = rows.where(matches("issue", issues))
+        rows = rows.where(matches("issue", issues, text_ranges=True))
     else:
         rows = latest_issue(rows) if lag is None else rows.where(reporting_lag() == F.lit(lag))
     return rows.select("region", "epiweek", "issue", "lag", "num_ili", "num_patients", "wili", "ili")

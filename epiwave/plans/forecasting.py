@@ -23,6 +23,7 @@ from epiwave.operators import forecast as M
 from epiwave.operators import pagelogs as L
 from epiwave.operators import panel as P
 from epiwave.operators import resample as R
+from epiwave.operators.rows import compute_once
 from epiwave.plans import inputs as I
 from epiwave.plans.panels import hourly_epiweek_panel, relative_panel
 from epiwave.session import keyed_path, work_dir
@@ -31,6 +32,7 @@ from epiwave.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+PREDICTIONS = "epiweek int, week_start date, actual double, predicted double, mse double, r2 double"
 PANDEMIC = ((200914, 200939),)
 PRESEASON = ((200914, 200939), (201250, 201310))
 
@@ -178,9 +180,11 @@ def selected_article_forecast(spark: SparkSession, data_dir: str, k: int = 5, tr
 
     The articles are chosen on ``selection_panel`` and the model is fitted on
     the scaled API panel, as in the original analysis; both choices and ``k``
-    are arguments.
+    are arguments. Without a correlated article there are no predictions.
     """
     names = select_top_articles(spark, data_dir, k, tuple(train), selection_panel)
+    if not names:
+        return spark.createDataFrame([], PREDICTIONS), {"selected": []}
     panel = I.scaled_api_panel(spark, data_dir).where(F.col("article").isin(names))
     feats = _features(P.exclude_weeks(panel), [offset]).where(F.col(f"_has{offset}"))
     cols = [f"f{i}" for i in range(len(names))]
@@ -229,7 +233,7 @@ def log_panel_regression(spark: SparkSession, data_dir: str, k: int = 5, selecti
     scores = C.pearson(_paired(panel.where(F.col("epiweek").between(*selection)), target, "value"), ["series"], x="_v")
     names = [r["series"] for r in C.top_k(scores, k, name="series").orderBy("rank").collect()]
     if not names:
-        return spark.createDataFrame([], "epiweek int, week_start date, actual double, predicted double, mse double, r2 double")
+        return spark.createDataFrame([], PREDICTIONS)
     chosen = P.exclude_weeks(panel, exclusions).where(F.col("series").isin(names))
     wide = (chosen.groupBy("epiweek").pivot("series", names).agg(F.first("value"))
             .toDF("epiweek", *[f"f{i}" for i in range(len(names))]))
@@ -245,14 +249,17 @@ def log_title_correlation(spark: SparkSession, data_dir: str, weeks=(200801, 201
     """
     lines = S.scan_log_table(spark, table_path(data_dir, "page_log_lines"))
     parsed = S.parse_fields(lines).where("ok and project = 'en'")
-    totals = parsed.groupBy(W.to_epiweek("hour").alias("epiweek")).agg(F.sum("views").alias("all_views")).where("all_views > 0")
+    # The week is computed once a day: a join on it would otherwise be checked on every line, with the day parsed each time.
+    daily = parsed.groupBy(S.file_day_key("file_name").alias("_day")).agg(F.sum("views").alias("views"))
+    week = W.to_epiweek(S.day_of_key("_day"))
+    totals = compute_once(daily, ["views"], epiweek=week).groupBy("epiweek").agg(F.sum("views").alias("all_views")).where("all_views > 0")
     target = P.exclude_weeks(I.ili_target(spark, data_dir)).where(F.col("epiweek").between(*weeks) & F.col("target").isNotNull())
     used = totals.join(target.select("epiweek", F.col("target").cast("double").alias("y")), "epiweek")
     work_dir(spark)
     used = used.select("*", F.avg("y").over(Window.partitionBy()).alias("_mean")).checkpoint()  # a row a week
     n, syy = used.agg(F.count(F.lit(1)), F.sum(F.pow(F.col("y") - F.col("_mean"), 2))).first()
     day = L.surviving_lines(lines).groupBy("title", S.file_day_key("file_name").alias("_day")).agg(F.sum("views").alias("views"))
-    weekly = day.groupBy("title", W.to_epiweek(S.day_of_key("_day")).alias("epiweek")).agg(F.sum("views").alias("views"))
+    weekly = compute_once(day, ["title", "views"], epiweek=week).groupBy("title", "epiweek").agg(F.sum("views").alias("views"))
     share = F.col("views") / F.col("all_views")
     sums = weekly.join(F.broadcast(used), "epiweek").groupBy("title").agg(
         F.count(F.lit(1)).alias("weeks"), F.sum("views").alias("requests"), F.sum(share * (F.col("y") - F.col("_mean"))).alias("_sxy"),

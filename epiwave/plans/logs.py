@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiwave.functions import titles as T
@@ -40,19 +40,26 @@ def _month(date_col="date"):
 
 
 TOTALS = "date date, title string, num_entries bigint, num_requests bigint"
-APPLIED = "date date, source string, lines bigint"
+APPLIED = "date date, source string, version string, done boolean"
 
 
 def applied_path(table: str) -> str:
-    """Beside a daily totals table: which lines of which input files its days hold."""
+    """Beside a daily totals table: the days that each input file holds, and whether the table has them."""
     return f"{table.rstrip('/')}_applied"
 
 
-def applied_lines(lines: DataFrame) -> DataFrame:
-    """Dump lines per day and input file (``source``, empty for lines that don't come from a file)."""
-    source = F.col("source") if "source" in lines.columns else F.lit("")
-    counted = lines.groupBy(S.file_day_key("file_name").alias("_day"), source.alias("source")).agg(F.count(F.lit(1)).alias("lines"))
-    return counted.select(S.day_of_key("_day").alias("date"), "source", "lines").where(F.col("date").isNotNull())
+def _read_applied(spark: SparkSession, table: str) -> DataFrame:
+    return sinks.read_or_empty(spark, applied_path(table), f"{APPLIED}, month string").drop("month")
+
+
+def held_days(lines: DataFrame) -> DataFrame:
+    """(date, source, version) of dump lines; lines without a source are one input whose version is made from them."""
+    if "source" in lines.columns:
+        names = lines.select(S.file_day_key("file_name").alias("_day"), "source", "version").distinct()
+    else:
+        names = lines.groupBy(S.file_day_key("file_name").alias("_day"), F.lit("").alias("source")).agg(
+            F.concat_ws("-", F.count(F.lit(1)).cast("string"), F.sum(F.hash("file_name", "line").cast("long")).cast("string")).alias("version"))
+    return names.select(S.day_of_key("_day").alias("date"), "source", "version").where("date is not null")
 
 
 def replace_days(spark: SparkSession, table: str, new: DataFrame, days: DataFrame, schema: str) -> None:
@@ -61,6 +68,8 @@ def replace_days(spark: SparkSession, table: str, new: DataFrame, days: DataFram
     The table is partitioned by month (a folder per day would cost one file per
     day), so the months that the days touch are written anew.
     """
+    if not sinks.path_exists(spark, table, marker=False):
+        return sinks.write_partitions(new.select("*", _month().alias("month")), table, "month", spread=("date",))
     old = sinks.read_or_empty(spark, table, f"{schema}, month string")
     months = days.select(_month().alias("month")).distinct()
     kept = old.join(months, "month", "left_semi").join(days, "date", "left_anti").drop("month")
@@ -71,32 +80,49 @@ def replace_days(spark: SparkSession, table: str, new: DataFrame, days: DataFram
     sinks.remove_own_folder(spark, staging)
 
 
-def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, resume: bool = True,
-                           **cleaning) -> DataFrame:
+def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, resume: bool = True, files: DataFrame | None = None,
+                           start=None, end=None, **cleaning) -> DataFrame:
     """Write daily title totals to a table keyed by (date, title) and return the table.
 
-    Days are replaced as a whole. With ``resume`` a day is left alone if the table
-    already holds the same lines of the same input files; a day with a new, longer or
-    missing file is computed again, so late files count. ``cleaning`` options
-    go to ``daily_title_totals_frame``.
+    Days are replaced as a whole. With ``resume`` a day is left alone if the table already holds it from the same
+    files; a day with a new, rewritten or missing file is computed again, so late files and corrections count.
+    ``files`` lists the files (source, version) that ``lines`` come from: those seen before are not opened to find
+    their days, and those without a day to compute aren't read. ``cleaning`` options go to ``daily_title_totals_frame``.
     """
     work_dir(spark)
-    now = applied_lines(lines).checkpoint()
-    days = now.select("date").distinct()
-    if resume:
-        before = sinks.read_or_empty(spark, applied_path(output), f"{APPLIED}, month string").join(days, "date", "left_semi")
-        key = ["date", "source", "lines"]
-        days = now.join(before, key, "left_anti").select("date").union(before.join(now, key, "left_anti").select("date")).distinct()
+    before, key = _read_applied(spark, output), ["source", "version"]
+    if files is None:
+        found = held_days(lines)
+        before = before.join(found.select("date").distinct(), "date", "left_semi")
+        same, gone = before.join(found, ["date", *key], "left_semi"), before.join(found, ["date", *key], "left_anti")
+        found = found.join(before, ["date", *key], "left_anti")
+    else:
+        same, gone = before.join(files, key, "left_semi"), before.join(files, key, "left_anti")
+        fresh = files.join(before.select(*key).distinct(), key, "left_anti").checkpoint()
+        # Names of dump files tell their day; of other files the lines' own file names are read.
+        found = fresh if "date" in files.columns else held_days(S.only_sources(lines, fresh).join(F.broadcast(fresh), "source"))
+    now = same.unionByName(found.select("date", *key, F.lit(False).alias("done"))).checkpoint()
+    gone = gone.select("date").distinct().checkpoint()
+    todo = _range((now.where("not done") if resume else now).select("date").union(gone), start, end).distinct().checkpoint()
     # One row per day: bounded by the calendar.
-    days = days.checkpoint()
-    wanted = F.broadcast(days.select(F.date_format("date", "yyyyMMdd").alias("_wanted")))
-    if days.take(1):
-        todo = lines.join(wanted, S.file_day_key("file_name") == F.col("_wanted"), "left_semi")
-        replace_days(spark, output, daily_title_totals_frame(todo, **cleaning), days, TOTALS)
-        replace_days(spark, applied_path(output), now.join(F.broadcast(days), "date", "left_semi"), days, APPLIED)
+    wanted = F.broadcast(todo.select(F.date_format("date", "yyyyMMdd").alias("_wanted")))
+    if todo.take(1):
+        own = lines if files is None else S.only_sources(lines, now.join(F.broadcast(todo), "date", "left_semi"))
+        own = own.where(S.day_range_filter(start, end)).join(wanted, S.file_day_key("file_name") == F.col("_wanted"), "left_semi")
+        replace_days(spark, output, daily_title_totals_frame(own, **cleaning), todo, TOTALS)
+    touched = todo.union(gone).union(now.where("not done").select("date")).distinct()
+    if touched.take(1):
+        days = todo.select("date", F.lit(True).alias("_new"))
+        rows = now.join(F.broadcast(touched), "date", "left_semi").join(F.broadcast(days), "date", "left")
+        replace_days(spark, applied_path(output), rows.select("date", *key, F.coalesce("_new", "done").alias("done")), touched, APPLIED)
     return sinks.read_or_empty(spark, output, TOTALS)
 
 
+def day_versions(spark: SparkSession, table: str) -> DataFrame:
+    """(date, version) of the days in a daily totals table; the version changes when a day is made from other files."""
+    return _read_applied(spark, table).where("done").groupBy("date").agg(F.bit_xor(F.xxhash64("source", "version")).alias("version"))
+
+
 def _range(totals: DataFrame, start=None, end=None) -> DataFrame:
     if start is not None:
         totals = totals.where(F.col("date") >= F.lit(str(start)).cast("date"))
@@ -105,6 +131,11 @@ def _range(totals: DataFrame, start=None, end=None) -> DataFrame:
     return totals
 
 
+def daily_totals_path(spark: SparkSession, data_dir: str, loose_file_rule: bool = False, decode_twice: bool = True) -> str:
+    """Where ``daily_title_totals`` keeps its table unless told otherwise."""
+    return keyed_path(spark, "daily_title_totals", data_dir, loose_file_rule, decode_twice)
+
+
 def daily_title_totals(spark: SparkSession, data_dir: str, start=None, end=None, output: str | None = None,
                        resume: bool = True, loose_file_rule: bool = False, decode_twice: bool = True) -> DataFrame:
     """The log job: dump lines of days in ``[start, end)`` to daily totals per canonical English title.
@@ -112,17 +143,18 @@ def daily_title_totals(spark: SparkSession, data_dir: str, start=None, end=None,
     The table is written to ``output`` (or a folder of the shared work area). Its
     days within the range are returned; days written by earlier calls stay in it.
     """
-    out = output or keyed_path(spark, "daily_title_totals", data_dir, loose_file_rule, decode_twice)
-    lines = S.scan_log_table(spark, table_path(data_dir, "page_log_lines"), start, end, source=True)
-    table = run_daily_title_totals(spark, lines, out, resume=resume, loose_file_rule=loose_file_rule, decode_twice=decode_twice)
+    out, path = output or daily_totals_path(spark, data_dir, loose_file_rule, decode_twice), table_path(data_dir, "page_log_lines")
+    table = run_daily_title_totals(spark, S.scan_log_table(spark, path, source=True), out, resume, sinks.list_files(spark, path), start, end,
+                                   loose_file_rule=loose_file_rule, decode_twice=decode_twice)
     return _range(table, start, end)
 
 
 def dump_folder_daily_totals(spark: SparkSession, root: str, start=None, end=None, output: str | None = None,
                              resume: bool = True, **cleaning) -> DataFrame:
-    """The log job on a folder tree of gzip dump files: only files of days in ``[start, end)`` are read."""
+    """The log job on a folder tree of gzip dump files: only new or changed files of days in ``[start, end)`` are read."""
     out = output or keyed_path(spark, "dump_folder_daily_totals", root, *sorted(cleaning.items()))
-    return _range(run_daily_title_totals(spark, S.scan_log_files(spark, root, start, end, source=True), out, resume, **cleaning), start, end)
+    lines = S.scan_log_files(spark, root, start, end, source=True)
+    return _range(run_daily_title_totals(spark, lines, out, resume, S.list_log_files(spark, root), start, end, **cleaning), start, end)
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +214,12 @@ def article_daily_views(spark: SparkSession, data_dir: str, language: str = "en"
             .select("title", S.day_of_key("_day").alias("date"), "views"))
 
 
+def article_requests(spark: SparkSession, data_dir: str, title: Column) -> DataFrame:
+    """Requests per day of one canonical English title: date, num_requests."""
+    rows = L.surviving_lines(_lines(spark, data_dir)).where(F.col("title") == title)
+    return L.daily_totals(rows).select("date", "num_requests")
+
+
 def approx_distinct_titles_daily(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct canonical titles per day (HyperLogLog++) and exact requests.
 

@@ -16,10 +16,9 @@ from epiwave.plans import inputs as I
 from epiwave.session import keyed_path
 from epiwave.sources import envelopes as E
 from epiwave.sources import sinks
+from epiwave.sources.files import scan_dated_target_csv, scan_wide_hourly_csv
 from epiwave.sources.tables import read_table, table_path
 
-
-
 def envelope_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per record of every successful stored article-view response."""
     return I.wiki_records(spark, data_dir)
@@ -32,6 +31,18 @@ def envelope_errors(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return E.envelope_errors(wiki, strict).unionByName(E.envelope_errors(flu, strict))
 
 
+def json_response_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per record of every successful response in a folder of raw JSON lines.
+
+    Broken documents, with their text, and responses that did not succeed are listed in tables of the work folder.
+    """
+    responses = E.scan_json_responses(spark, folder)
+    whole = responses.where("broken is null")
+    sinks.report(responses.where("broken is not null").select("file", "broken"), keyed_path(spark, "broken_responses", folder), "responses are broken")
+    sinks.report(E.envelope_errors(whole), keyed_path(spark, "failed_json_responses", folder), "failed responses were skipped")
+    return E.wiki_records(whole)
+
+
 def wiki_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article-weeks whose stored counts disagree across fetches."""
     rec = I.wiki_records(spark, data_dir).where(F.col("count").isNotNull())
@@ -153,6 +164,21 @@ def hourly_epiweek_panel(spark: SparkSession, data_dir: str, first_epiweek: int
     return R.epiweek_panel(I.hourly_counts(spark, data_dir), first_epiweek, last_epiweek)
 
 
+def outage_free_panel(spark: SparkSession, data_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """The hourly-log panel without the weeks of a table of exclusion periods (series, from_epiweek, to_epiweek).
+
+    A period without a series holds for all. By default these are the two anomalous
+    periods and each series' own outages. The periods used are written to a table of the work folder.
+    """
+    hourly = I.hourly_counts(spark, data_dir)
+    if periods is None:
+        always = spark.createDataFrame([(None, *r) for r in P.DEFAULT_EXCLUSIONS], P.PERIODS)
+        periods = always.unionByName(R.outage_periods(hourly))
+    path = keyed_path(spark, "exclusion_periods", data_dir)
+    periods.write.mode("overwrite").parquet(path)
+    return P.drop_periods(R.epiweek_panel(hourly), spark.read.schema(P.PERIODS).parquet(path), "series")
+
+
 def relative_panel(spark: SparkSession, data_dir: str, first_epiweek: int = 200750,
                    last_epiweek: int = 201409) -> DataFrame:
     panel = R.epiweek_panel(I.hourly_counts(spark, data_dir), first_epiweek, last_epiweek)
@@ -198,14 +224,30 @@ def hourly_target_comparison(spark: SparkSession, data_dir: str, window_start: s
     """Saturday-ending weekly sums per series, mean-normalized, beside the daily target on that Saturday."""
     weekly = R.saturday_weeks(I.hourly_counts(spark, data_dir))
     weekly = weekly.where(F.col("week_end").between(F.lit(window_start).cast("date"), F.lit(window_end).cast("date")))
+    return _beside_daily_target(weekly, read_table(spark, data_dir, "daily_wili"))
+
+
+def _beside_daily_target(weekly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Weekly views, mean-normalized over the given weeks, beside the daily target of each week's Saturday."""
     normalized = P.mean_normalize(weekly, key="series", value="views", out="normalized")
     # One row per calendar day at most (a few repeated dates), so the target is bounded and broadcast.
-    target = (read_table(spark, data_dir, "daily_wili")
-              .groupBy(F.col("obs_date").alias("week_end")).agg(F.avg("wili").alias("target")))
+    target = daily.groupBy(F.col("obs_date").alias("week_end")).agg(F.avg("wili").alias("target"))
     return (normalized.join(F.broadcast(target), "week_end", "left")
             .select("series", "week_end", "views", "normalized", "target"))
 
 
+def hourly_file_comparison(spark: SparkSession, hourly: str, target: str) -> DataFrame:
+    """Weekly views per series beside the daily target, from a folder of wide hourly CSV files and a headerless target CSV.
+
+    The files' columns may differ; equal names are one series. The hourly values are also written as one long table
+    (series, ts, views) in the work folder.
+    """
+    path = keyed_path(spark, "hourly_values", hourly)
+    scan_wide_hourly_csv(spark, hourly).where("views is not null").select("series", "ts", "views").write.mode("overwrite").parquet(path)
+    weekly = R.saturday_weeks(spark.read.schema("series string, ts timestamp_ntz, views bigint").parquet(path))
+    return _beside_daily_target(weekly, scan_dated_target_csv(spark, target))
+
+
 ALL_WEEKS = "all"
 
 
@@ -232,7 +274,7 @@ def signal_rollup(spark: SparkSession, data_dir: str, series: Sequence[str] | No
     else:
         period = W.to_epiweek("ts")
         sel = None if epiweeks is ALL_WEEKS else epiweeks
-    rows = rows.select("series", period.alias("period"), "views").where(matches("period", sel))
+    rows = rows.select("series", period.alias("period"), "views").where(matches("period", sel, text_ranges=True))
     return (rows.where(F.col("views").isNotNull()).groupBy("series", "period")
             .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows")))
 
@@ -250,7 +292,7 @@ def twitter_signal_rollup(spark: SparkSession, data_dir: str, locations: Sequenc
     period = F.date_format("ts", "yyyyMMdd").cast("int") if dates is not None else W.to_epiweek("ts")
     chosen = dates if dates is not None else None if epiweeks is ALL_WEEKS else epiweeks
     rows = batches.where(F.col("location").isNotNull() & F.col("tweets").isNotNull() & matches("location", locations))
-    return (rows.select("location", period.alias("period"), "tweets").where(matches("period", chosen))
+    return (rows.select("location", period.alias("period"), "tweets").where(matches("period", chosen, text_ranges=True))
             .groupBy("location", "period").agg(F.sum("tweets").alias("tweets")))
 
 
@@ -489,3 +531,16 @@ SELECT 'epiweek' AS kind, CAST(epiweek AS VARCHAR) AS value FROM (
 UNION ALL
 SELECT 'article', n FROM (
   SELECT DISTINCT series AS n FROM hourly_panel INTERSECT SELECT DISTINCT article FROM api_panel WHERE views IS NOT NULL)"""
+
+OUTAGE_FREE_PANEL_SQL = "WITH " + I.HOURLY_PANEL_SQL + """,
+hours AS (SELECT DISTINCT CASE WHEN length(series) >= 3 THEN lower(substr(series, 4)) ELSE series END AS s, ts FROM hourly_counts),
+gaps AS (SELECT s, ts + INTERVAL 1 HOUR AS first_hour, lead(ts) OVER (PARTITION BY s ORDER BY ts) - INTERVAL 1 HOUR AS last_hour FROM hours),
+ends AS (SELECT s, CAST(first_hour AS DATE) AS a, CAST(last_hour AS DATE) AS b FROM gaps WHERE first_hour <= last_hour),
+periods AS (
+  SELECT s, year(a + 3 - dayofweek(a)::INT) * 100 + (dayofyear(a + 3 - dayofweek(a)::INT) - 1) // 7 + 1 AS first_week,
+         year(b + 3 - dayofweek(b)::INT) * 100 + (dayofyear(b + 3 - dayofweek(b)::INT) - 1) // 7 + 1 AS last_week
+  FROM ends
+)
+SELECT series, epiweek, views FROM hourly_panel h
+WHERE epiweek NOT BETWEEN 200914 AND 200939 AND epiweek NOT BETWEEN 201250 AND 201310
+  AND NOT EXISTS (SELECT 1 FROM periods WHERE s = h.series AND h.epiweek BETWEEN first_week AND last_week)"""

@@ -7,9 +7,11 @@ Only rows with ``result = 1`` contribute records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiwave.operators.rows import compute_once
+
 WIKI_RECORD_FIELDS = ("article", "epiweek", "count", "total", "hour")
 FLUVIEW_RECORD_FIELDS = (
     "release_date", "region", "issue", "epiweek", "lag",
@@ -41,6 +43,22 @@ def fluview_records(responses: DataFrame) -> DataFrame:
     return flatten_records(responses, keep=()).select(*FLUVIEW_RECORD_FIELDS).dropDuplicates()
 
 
+WIKI_RESPONSE_JSON = ("response_id bigint, requested_at string, endpoint string, epiweeks string, result int, message string, "
+                      "epidata array<struct<article: string, epiweek: int, count: bigint, total: bigint, hour: int>>")
+
+
+def scan_json_responses(spark: SparkSession, path: str, schema: str = WIKI_RESPONSE_JSON) -> DataFrame:
+    """Raw API responses, one JSON object a line, in the columns of ``schema``; absent fields are null and unknown ones ignored.
+
+    ``file`` names the file of each line. A line that isn't a whole JSON object has its text in ``broken``;
+    its other fields mean nothing, as its beginning may have been read.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "").select("value", F.col("_metadata.file_path").alias("file"))
+    parsed = F.from_json("value", f"{schema}, broken string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
+    fields = compute_once(lines, ["file"], response=parsed).select("response.*", "file")
+    return fields.withColumn("requested_at", F.col("requested_at").try_cast("timestamp_ntz"))
+
+
 def envelope_errors(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Every response that did not succeed, with its code, message and record count.
 

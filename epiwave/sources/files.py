@@ -17,14 +17,22 @@ from epiwave.functions.titles import strip_line
 def scan_wide_hourly_csv(spark: SparkSession, path: str, time_column: str = "timestamp") -> DataFrame:
     """Hourly counts from wide CSV files: one row per (ts, series), blank cells as NULL views.
 
-    Series names may contain dots or other special characters, so every name is
-    quoted when the columns are unpivoted.
+    The files may have different columns in any order; a line's cells are named by the header of its own file. All
+    are read in one scan, after one for the header lines. Names keep every character, commas and quotes included.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    series = [c for c in raw.columns if c != time_column]
-    quoted = [F.col(f"`{c}`").try_cast("bigint").alias(c) for c in series]
-    typed = raw.select(F.to_timestamp_ntz(F.col(f"`{time_column}`")).alias("ts"), *quoted)
-    return typed.unpivot(["ts"], [F.col(f"`{c}`") for c in series], "series", "views")
+    lines = spark.read.text(path).where(F.col("value").contains(time_column))
+    most = lines.agg(F.max(F.size(F.split("value", ",")))).first()[0]  # a quoted name with commas only makes it larger
+    if not most:
+        return spark.createDataFrame([], "ts timestamp_ntz, series string, views bigint")
+    schema = ", ".join(f"_c{i} string" for i in range(most))
+    raw = spark.read.schema(schema).option("header", False).option("escape", '"').csv(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.array(*[f"_c{i}" for i in range(most)]).alias("_cells"))
+    at = F.array_position("_cells", F.lit(time_column))
+    headers = raw.where(at > 0).select("_file", F.col("_cells").alias("_names"), at.cast("int").alias("_at")).distinct()
+    cells = raw.join(F.broadcast(headers), "_file").where(F.element_at("_cells", F.col("_at")) != time_column)  # a header a file
+    named = cells.select(F.element_at("_cells", F.col("_at")).try_cast("timestamp_ntz").alias("ts"), "_at", F.posexplode(F.arrays_zip("_names", "_cells")).alias("_i", "_cell"))
+    return named.where("_cell._names is not null and _i <> _at - 1").select("ts", F.col("_cell._names").alias("series"),
+                                                                            F.col("_cell._cells").try_cast("bigint").alias("views"))
 
 
 def scan_dated_target_csv(spark: SparkSession, path: str) -> DataFrame:

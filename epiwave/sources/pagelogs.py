@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from epiwave.operators.rows import compute_once
-from epiwave.sources.sinks import path_exists
+from epiwave.sources.sinks import list_files, path_exists
 
-_UNSIGNED_INT = r"^[0-9]+$"
+_UNSIGNED_INT = r"^[0-9]+\z"  # "$" would also match before a final line break
 
 
 def _day_key(day: _dt.date) -> str:
@@ -145,6 +145,23 @@ def scan_log_files(spark: SparkSession, root: str, start=None, end=None, source:
     return raw.select(rel.alias("file_name"), F.col("value").alias("line"), *origin).where(day_range_filter(start, end))
 
 
+def list_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """(source, version, date) of the gzip dumps under ``root``, from their names alone."""
+    try:
+        files = list_files(spark, f"{root.rstrip('/')}/*/*/pagecounts-*.gz")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "source string, version string, date date")
+    return files.select("*", day_of_key(file_day_key("source")).alias("date")).where("date is not null")
+
+
+def only_sources(lines: DataFrame, files: DataFrame, most: int = 5000) -> DataFrame:
+    """Lines of the named files only, which spares Spark the others; all lines if there are more than ``most`` names."""
+    names = [r.source for r in files.select("source").distinct().limit(most + 1).collect()]
+    return lines if len(names) > most else lines.where(F.col("source").isin(names))
+
+
 def parse_fields(lines: DataFrame) -> DataFrame:
     """Typed fields of each line, one row per input row, repeats kept.
 

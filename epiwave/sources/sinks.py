@@ -6,7 +6,7 @@ import logging
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any storage Spark reads."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created itself in this run."""
     fs, p = _fs_path(spark, path)
@@ -41,16 +47,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)  # no further partition columns
 
 
-def input_version(spark: SparkSession, *paths: str) -> str:
-    """Changes whenever a file of the inputs is added, removed or rewritten.
+def file_version() -> Column:
+    """Of the file a row was read from: changes when the file is rewritten."""
+    meta = F.col("_metadata")
+    return F.concat_ws("-", meta.file_size.cast("string"), F.unix_micros(meta.file_modification_time).cast("string"))
 
-    Only the files' names, sizes and times are read, and one row reaches the caller.
-    """
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """(source, version) of every file under a path or pattern; the version changes when the file is rewritten. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source"), file_version().alias("version"))
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file of the inputs is added, removed or rewritten."""
     versions = []
     for path in paths:
-        meta = F.col("_metadata")
-        files = spark.read.parquet(path).select(F.xxhash64(meta.file_path, meta.file_size, meta.file_modification_time).alias("h")).distinct()
-        n, total = files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+        n, total = list_files(spark, path).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("source", "version"))).first()
         versions.append(f"{n}-{total}")
     return "/".join(versions)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from epiwave.functions import weeks as W
 from epiwave.operators import revisions as V
-from epiwave.plans.logs import APPLIED, TOTALS, applied_lines, applied_path, daily_title_totals_frame
+from epiwave.plans.logs import APPLIED, TOTALS, applied_path, daily_title_totals_frame, held_days
 from epiwave.session import keyed_path
 from epiwave.sources import envelopes as E
 from epiwave.sources import sinks
 from epiwave.sources.pagelogs import file_day_key
-from epiwave.streaming.tables import append_batch, merge_partitions, read_stream_table, run_until_caught_up
+from epiwave.streaming.tables import append_batch, merge_partitions, read_stream_table, run_until_caught_up, stored_table
 
 LOG_LINE_SCHEMA = "file_name string, line string"
 COMMENT_SCHEMA = ("comment_id string, created_utc bigint, retrieved_utc bigint, subreddit string, "
@@ -48,7 +48,7 @@ def stream_daily_title_totals(spark: SparkSession, source: str, table: str, chec
     stream = read_stream_table(spark, source, LOG_LINE_SCHEMA, name_glob, files_per_batch)
     staged: list[str] = []
     merge = daily_totals_merger(spark, table, f"{checkpoint.rstrip('/')}/staged", staged)
-    run_until_caught_up(stream.select("*", F.col("_metadata.file_path").alias("source")), merge, checkpoint)
+    run_until_caught_up(stream.select("*", F.col("_metadata.file_path").alias("source"), sinks.file_version().alias("version")), merge, checkpoint)
     for done in staged:  # all batches are committed
         sinks.remove_own_folder(spark, done)
     return sinks.read_or_empty(spark, table, TOTALS)
@@ -70,14 +70,14 @@ def daily_totals_merger(spark: SparkSession, table: str, staging: str, staged: l
             staged.append(stage)
             before = sinks.read_or_empty(spark, ledger, f"{APPLIED}, month string")
             if "source" in batch.columns:
-                known = before.where("source <> ''").select(F.date_format("date", "yyyyMMdd").alias("_day"), "source")
+                known = before.where("done and source <> ''").select(F.date_format("date", "yyyyMMdd").alias("_day"), "source")
                 batch = batch.withColumn("_day", file_day_key("file_name")).join(known, ["_day", "source"], "left_anti")
             # The months come from the file names alone, so titles are cleaned once.
-            applied_lines(batch).write.mode("overwrite").parquet(f"{stage}/new")
+            held_days(batch).select("*", F.lit(True).alias("done")).write.mode("overwrite").parquet(f"{stage}/new")
             new = spark.read.schema(APPLIED).parquet(f"{stage}/new")
             months = F.broadcast(new.select(_month().alias("month")).distinct())
-            (before.join(months, "month", "left_semi").drop("month").unionByName(new).groupBy("date", "source")
-             .agg(F.sum("lines").alias("lines")).write.mode("overwrite").parquet(f"{stage}/applied"))
+            others = before.join(months, "month", "left_semi").drop("month").join(new, ["date", "source", "version"], "left_anti")
+            others.unionByName(new).write.mode("overwrite").parquet(f"{stage}/applied")
             current = sinks.read_or_empty(spark, table, f"{TOTALS}, month string").join(months, "month", "left_semi").drop("month")
             merged = current.unionByName(daily_title_totals_frame(batch)).groupBy("date", "title").agg(
                 F.sum("num_entries").alias("num_entries"), F.sum("num_requests").alias("num_requests"))
@@ -96,8 +96,7 @@ def daily_totals_merger(spark: SparkSession, table: str, staging: str, staged: l
 def daily_title_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily title totals computed incrementally from the stored dump lines."""
     base = keyed_path(spark, "stream_daily_title_totals", data_dir)
-    return stream_daily_title_totals(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                     name_glob="page_log_lines.parquet")
+    return stream_daily_title_totals(spark, table=f"{base}/table", checkpoint=f"{base}/checkpoint", **stored_table(spark, data_dir, "page_log_lines"))
 
 
 # --- epiweekly comment counts ---------------------------------------------------------------
@@ -135,8 +134,7 @@ def stream_comment_epiweek_counts(spark: SparkSession, source: str, table: str,
 def comment_epiweek_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epiweekly distinct comment counts kept current from the stored comment stream."""
     base = keyed_path(spark, "stream_comment_epiweek_counts", data_dir)
-    return stream_comment_epiweek_counts(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                         name_glob="forum_comments.parquet")
+    return stream_comment_epiweek_counts(spark, table=f"{base}/table", checkpoint=f"{base}/checkpoint", **stored_table(spark, data_dir, "forum_comments"))
 
 
 # --- keyed upserts ----------------------------------------------------------------------------
@@ -169,8 +167,7 @@ def stream_wiki_panel_upsert(spark: SparkSession, source: str, table: str, check
 def wiki_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weekly article views kept current from the stored responses."""
     base = keyed_path(spark, "stream_wiki_panel_upsert", data_dir)
-    return stream_wiki_panel_upsert(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                    name_glob="wiki_responses.parquet")
+    return stream_wiki_panel_upsert(spark, table=f"{base}/table", checkpoint=f"{base}/checkpoint", **stored_table(spark, data_dir, "wiki_responses"))
 
 
 def _greatest_issue(rows: DataFrame) -> DataFrame:
@@ -193,8 +190,55 @@ def stream_ili_revision_upsert(spark: SparkSession, source: str, table: str, che
 def ili_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current surveillance table (greatest issue per region and week) from the stored responses."""
     base = keyed_path(spark, "stream_ili_revision_upsert", data_dir)
-    return stream_ili_revision_upsert(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                      name_glob="fluview_responses.parquet")
+    return stream_ili_revision_upsert(spark, table=f"{base}/table", checkpoint=f"{base}/checkpoint", **stored_table(spark, data_dir, "fluview_responses"))
+
+
+# --- medians ----------------------------------------------------------------------------------
+
+MEDIANS = "article string, year int, sketch binary, batch_id bigint"
+
+
+def stream_article_medians(spark: SparkSession, source: str, table: str, checkpoint: str, name_glob: str = "*.parquet",
+                           files_per_batch: int | None = None, size: int = 1000) -> DataFrame:
+    """Keep each article's median weekly views current, per year and over all years, as responses arrive.
+
+    What is stored is one mergeable quantile sketch per article and year. A batch's observations are
+    sketched and merged with the state before it into a new state under the batch's id, so earlier
+    responses are never read again and a replayed batch writes the same state. A sketch of ``size`` keeps ranks within about 0.3%.
+    Returns article, year, observations, median_views, all_observations and all_median_views.
+    """
+    made: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = E.wiki_records(batch).where("article is not null and epiweek is not null and count is not null")
+        new = seen.groupBy("article", W.epiweek_year("epiweek").alias("year")).agg(F.kll_sketch_agg_bigint("count", F.lit(size)).alias("sketch"))
+        states = sinks.read_or_empty(spark, table, MEDIANS).where(F.col("batch_id") < batch_id)
+        last = states.agg(F.max("batch_id")).first()[0]
+        before = states.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        path = f"{table.rstrip('/')}/batch_id={batch_id}"
+        before.unionByName(new).groupBy("article", "year").agg(F.kll_merge_agg_bigint("sketch", F.lit(size)).alias("sketch")).write.mode("overwrite").parquet(path)
+        made.append(path)
+        for old in made[:-2]:  # the state before this one is needed if this batch is replayed
+            sinks.remove_own_folder(spark, old)
+            made.remove(old)
+
+    stream = read_stream_table(spark, source, WIKI_RESPONSE_SCHEMA, name_glob, files_per_batch)
+    run_until_caught_up(stream, handle, checkpoint)
+    states = sinks.read_or_empty(spark, table, MEDIANS)
+    now = states.where(F.col("batch_id") == F.lit(states.agg(F.max("batch_id")).first()[0]))
+    overall = now.groupBy("article").agg(F.kll_merge_agg_bigint("sketch", F.lit(size)).alias("sketch"))
+
+    def summary(prefix: str) -> list:
+        return [F.kll_sketch_get_n_bigint("sketch").alias(f"{prefix}observations"),
+                F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)).cast("double").alias(f"{prefix}median_views")]
+
+    return now.select("article", "year", *summary("")).join(overall.select("article", *summary("all_")), "article")
+
+
+def article_medians_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median weekly views of each article, per year and overall, kept current from the stored responses."""
+    base = keyed_path(spark, "stream_article_medians", data_dir)
+    return stream_article_medians(spark, table=f"{base}/table", checkpoint=f"{base}/checkpoint", **stored_table(spark, data_dir, "wiki_responses"))
 
 
 # --- SQL restatements of the final results (DuckDB dialect, tables registered as views) -----

@@ -7,6 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from epiwave.sources import sinks
+from epiwave.sources.tables import table_path
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Source folder and file pattern under which a stored table can be read as a stream, be it one file or a folder of them."""
+    path = table_path(data_dir, name)
+    if sinks.is_folder(spark, path):
+        return {"source": path, "name_glob": "*.parquet"}
+    return {"source": data_dir, "name_glob": f"{name}.parquet"}
 
 
 def read_stream_table(spark: SparkSession, folder: str, schema: str, name_glob: str = "*.parquet",

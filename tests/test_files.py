@@ -2,8 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from epiwave.functions.selectors import date_slice, split_flags
+from epiwave.operators.panel import PERIODS, drop_periods
 from epiwave.operators.resample import epiweek_panel
+from epiwave.plans import comments, panels
+from epiwave.sources.envelopes import scan_json_responses
 from epiwave.sources.files import scan_dated_target_csv, scan_watchlist_file, scan_wide_hourly_csv
 
 
@@ -35,3 +40,58 @@ def test_date_slice_and_split_flags(spark):
     flags = spark.createDataFrame([(201226,), (201301,)], "epiweek int").select(
         "epiweek", *split_flags("epiweek", (200801, 201226), (201226, 201401))).collect()
     assert [(r["in_train"], r["in_test"]) for r in flags] == [(True, True), (False, True)]
+
+
+def test_wide_files_with_different_columns(spark, tmp_path):
+    # Hourly counts made up for the test; one name holds a comma and quotes, and one file has its time column last.
+    (tmp_path / "a.csv").write_text('timestamp,en-Flu,"en-A,""b"""\n2008-01-06 00:00:00,3,\n2008-01-06 00:00:00,5,1\n')
+    (tmp_path / "b.csv").write_text("de,en-Flu,fr,timestamp\n10,20,30,2009-01-06 01:00:00\n")
+    (tmp_path / "c.csv").write_text("timestamp,it\n")
+    rows = sorted((str(r.ts), r.series, r.views) for r in scan_wide_hourly_csv(spark, str(tmp_path)).where("views is not null").collect())
+    assert rows == [("2008-01-06 00:00:00", 'en-A,"b"', 1), ("2008-01-06 00:00:00", "en-Flu", 3), ("2008-01-06 00:00:00", "en-Flu", 5),
+                    ("2009-01-06 01:00:00", "de", 10), ("2009-01-06 01:00:00", "en-Flu", 20), ("2009-01-06 01:00:00", "fr", 30)]
+
+
+def test_raw_json_responses(spark, tmp_path):
+    # Responses made up for the test: fields in any order, spaces, an unknown field, a failed request and broken documents.
+    good = '{"response_id": 1, "requested_at": "2016-01-02T03:04:05.000006", "result": 1, "epidata": [{"article": "a\\nb", "epiweek": 201601, "count": 5}]}'
+    other = '{ "epidata" : [ {"count":7,"new":{"x":[1]},"epiweek":201602 , "article":"c", "total":9,"hour":-1} ],"result":1, "extra":"}", "response_id":2}'
+    lines = [good, other, '{"response_id": 3, "result": -2, "message": "no results"}', good[:100], "", "nonsense", '{"response_id": 4, "result": 1, "epidata": []}']
+    (tmp_path / "r.json").write_text("\n".join(lines))
+    got = sorted(tuple(r) for r in panels.json_response_records(spark, str(tmp_path)).collect())
+    assert got == [(1, dt.datetime(2016, 1, 2, 3, 4, 5, 6), "a\nb", 201601, 5, None, None), (2, None, "c", 201602, 7, 9, -1)]
+    responses = scan_json_responses(spark, str(tmp_path))
+    assert sorted(r.broken for r in responses.where("broken is not null").collect()) == sorted([good[:100], "nonsense"])
+
+
+def test_unreadable_comment_records(spark, tmp_path):
+    # Comments made up for the test; the second has no number where one belongs.
+    names = "comment_id,created_utc,retrieved_utc,subreddit,link_id,author,body,score\n"
+    (tmp_path / "c.csv").write_text(names + '"a",1199728917,1199728918,"s","t3_x",,"  x\r\n""y"", \\ ",\n"b",soon,1,"s","t3_x","","z",1\n', newline="")
+    got = comments.comment_file_ingest(spark, str(tmp_path)).collect()
+    assert [(r.comment_id, r.author, r.body, r.score, r.copies) for r in got] == [("a", None, '  x\r\n"y", \\ ', None, 1)]
+
+
+def test_any_calendar(spark, sf001, tmp_path):
+    spark.createDataFrame([(n, 86400 * d + 5, "s") for n, d in (("a", 0), ("b", 3), ("c", 5), ("d", 9))], "comment_id string, created_utc bigint, subreddit string").toPandas().to_parquet(
+        tmp_path / "forum_comments.parquet")
+    day = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n)
+    calendar = spark.createDataFrame([(2, day(0), day(3)), (1, day(3), day(3)), (3, day(7), day(8)), (9, day(5), day(4))], "epiweek int, first_day date, last_day date")
+    got = {r.comment_id: (r.epiweek, r.matches) for r in comments.comment_calendar_weeks(spark, str(tmp_path), calendar).collect()}
+    assert got == {"a": (2, 1), "b": (1, 2), "c": (None, 0), "d": (None, 0)}
+    weeks = comments.assign_epiweek(spark, sf001)
+    mmwr = weeks.select("epiweek", F.col("week_start").alias("first_day"), F.date_add("week_start", 6).alias("last_day")).distinct()
+    tagged = comments.comment_calendar_weeks(spark, sf001, mmwr)
+    assert tagged.join(weeks, ["comment_id", "epiweek"]).where("matches = 1").count() == weeks.count()
+
+
+def test_exclusion_periods(spark):
+    panel = spark.createDataFrame([(s, 200800 + w, w) for s in "ab" for w in range(1, 11)], "series string, epiweek int, views int")
+
+    def left(*periods):
+        return sorted((r.series, r.epiweek % 100) for r in drop_periods(panel, spark.createDataFrame(list(periods), PERIODS), "series").collect())
+
+    every = [(s, w) for s in "ab" for w in range(1, 11)]
+    assert left() == every
+    assert left((None, 200803, 200805)) == left((None, 200803, 200804), (None, 200804, 200805), (None, 200803, 200805)) == [x for x in every if x[1] not in (3, 4, 5)]
+    assert left(("a", 200700, 200809), ("c", 200801, 200810)) == [x for x in every if x != ("a", 10) and x[0] == "b" or x == ("a", 10)]

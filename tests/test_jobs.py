@@ -112,3 +112,13 @@ def test_snapshot_follows_its_input(spark, sf001, tmp_path):
     pq.write_table(table, tmp_path / "wiki_responses.parquet")
     full = panels.wiki_weekly_panel(spark, str(tmp_path), output=out)
     assert full.where("not imputed").count() == panels.wiki_weekly_panel(spark, sf001).where("not imputed").count()
+
+
+@pytest.mark.parametrize("job", [forecasting.top_article_regression, forecasting.lasso_forecast])
+def test_no_article_selected_gives_no_predictions(spark, sf001, job):
+    assert job(spark, sf001, k=0).collect() == []
+
+
+def test_reports_of_chosen_dates(spark, sf001):
+    one = cases.case_totals_as_of(spark, sf001, report_dates=["2016-03-02"])
+    assert {str(r.as_of) for r in one.collect()} == {"2016-03-02"}

@@ -1,16 +1,18 @@
 """Page-log cleaning against a plain-Python restatement and hand-worked cases."""
 
 import datetime as dt
+import os
 import re
 from collections import Counter, defaultdict
 from urllib.parse import unquote_plus
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from epiwave.functions.titles import BLOCKED_TITLES, FILE_EXTENSIONS, NAMESPACES
 from epiwave.operators import pagelogs as L
-from epiwave.plans import logs
+from epiwave.plans import logs, periods
 
 NS = re.compile("^(?:" + "|".join(NAMESPACES) + "):")
 FILE = re.compile(r"\.(?:" + "|".join(FILE_EXTENSIONS) + r")\Z")
@@ -278,3 +280,88 @@ def test_late_file_and_ranges_of_the_daily_job(spark, tmp_path):
 def test_missing_dump_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         logs.dump_folder_daily_totals(spark, str(tmp_path / "nowhere"))
+
+
+def test_corrected_and_unchanged_files(spark, tmp_path):
+    # Dump lines invented for the test, in a table of two files.
+    folder, out = tmp_path / "page_log_lines.parquet", str(tmp_path / "daily")
+    folder.mkdir()
+
+    def stored(name, day, views):
+        spark.createDataFrame([(f"2008/2008-01/pagecounts-200801{day:02d}-000000.gz", f"en Influenza {views} 1")],
+                              "file_name string, line string").toPandas().to_parquet(folder / name)
+
+    def totals():
+        return sorted((r.date.day, r.num_requests) for r in logs.daily_title_totals(spark, str(tmp_path), output=out).collect())
+
+    stored("a.parquet", 4, 5)
+    stored("b.parquet", 5, 1)
+    assert totals() == [(4, 5), (5, 1)]
+    stored("a.parquet", 4, 7)  # as many lines as before
+    unchanged = (folder / "b.parquet").stat()
+    (folder / "b.parquet").write_bytes(b"\0" * unchanged.st_size)  # unreadable, but of the same size and time
+    os.utime(folder / "b.parquet", ns=(unchanged.st_atime_ns, unchanged.st_mtime_ns))
+    (folder / ".b.parquet.crc").unlink(missing_ok=True)
+    assert totals() == [(4, 7), (5, 1)]
+    (folder / "b.parquet").unlink()
+    assert totals() == [(4, 7)]
+
+
+def test_corrected_gzip_dump(spark, tmp_path):
+    import gzip
+    month = tmp_path / "dumps" / "2008" / "2008-01"
+    month.mkdir(parents=True)
+
+    def stored(day, views):
+        with gzip.open(month / f"pagecounts-200801{day:02d}-010000.gz", "wt") as fh:
+            fh.write(f"en Influenza {views} 10\n")
+
+    def totals(*days):
+        found = logs.dump_folder_daily_totals(spark, str(tmp_path / "dumps"), *days, output=str(tmp_path / "out"))
+        return sorted((r.date.day, r.num_requests) for r in found.collect())
+
+    stored(4, 5)
+    stored(5, 6)
+    assert totals("2008-01-04", "2008-01-05") == [(4, 5)]
+    assert totals() == [(4, 5), (5, 6)]
+    stored(4, 777)
+    assert totals() == [(4, 777), (5, 6)]
+
+
+def test_a_line_break_after_the_views_is_no_number(spark):
+    lines = spark.createDataFrame([("2008/2008-01/pagecounts-20080104-000000.gz", f"en Flu {v} 1") for v in ("12", "12\n")], "file_name string, line string")
+    from epiwave.sources.pagelogs import parse_fields
+    assert sorted((r.ok, r.views) for r in parse_fields(lines).collect()) == [(False, None), (True, 12)]
+
+
+def test_answers_from_day_summaries(spark, sf001):
+    daily = logs.daily_title_totals(spark, sf001).toPandas()
+    day = pd.to_datetime(daily["date"])
+    middle = day - pd.to_timedelta((day.dt.dayofweek + 1) % 7 - 3, unit="D")
+    daily["epiweek"], daily["month"], daily["year"] = middle.dt.year * 100 + (middle.dt.dayofyear - 1) // 7 + 1, day.dt.year * 100 + day.dt.month, day.dt.year
+    top = periods.top_titles_by_period(spark, sf001, k=3).toPandas()
+    distinct = {(r.period_type, r.period): r for r in periods.distinct_titles_by_period(spark, sf001).collect()}
+    seen = 0
+    for kind in ("epiweek", "month", "year"):
+        for period, rows in daily.groupby(kind):
+            seen += 1
+            exact = rows.groupby("title")["num_requests"].sum().sort_values(ascending=False)
+            allowed = exact.sum() / 1000
+            got = top[(top.period_type == kind) & (top.period == period)].sort_values("rank")
+            assert (abs(got["requests"].to_numpy() - exact[got["title"]].to_numpy()) <= allowed).all()
+            assert set(exact[exact > (exact.iloc[2] if len(exact) > 2 else 0) + 2 * allowed].index) <= set(got["title"])
+            row = distinct[kind, period]
+            assert (row.requests, row.days) == (exact.sum(), rows["date"].nunique()) and abs(row.titles - len(exact)) <= 0.05 * len(exact)
+    assert len(distinct) == seen
+
+
+def test_summaries_follow_their_days(spark, tmp_path):
+    def stored(views):
+        spark.createDataFrame([("2008/2008-01/pagecounts-20080104-000000.gz", f"en Influenza {v} 1") for v in views],
+                              "file_name string, line string").toPandas().to_parquet(tmp_path / "page_log_lines.parquet")
+
+    stored([5])
+    top = lambda: {(r.period_type, r.requests) for r in periods.top_titles_by_period(spark, str(tmp_path)).collect()}
+    assert top() == {("epiweek", 5), ("month", 5), ("year", 5)}
+    stored([7])
+    assert top() == {("epiweek", 7), ("month", 7), ("year", 7)}

@@ -155,3 +155,40 @@ def test_upsert_after_a_batch_of_failed_responses(spark, sf001, tmp_path):
     assert jobs.stream_wiki_panel_upsert(*args).count() == 0
     pq.write_table(table.slice(0, 50), src / "b.parquet")
     assert jobs.stream_wiki_panel_upsert(*args).count() > 0
+
+
+STREAMS = [("page_log_lines", jobs.daily_title_totals_stream), ("forum_comments", jobs.comment_epiweek_counts_stream), ("wiki_responses", jobs.wiki_panel_upsert),
+           ("fluview_responses", jobs.ili_revision_upsert), ("wiki_responses", jobs.article_medians_stream)]
+
+
+@pytest.mark.parametrize("name, job", STREAMS)
+def test_a_table_may_be_a_file_or_a_folder(spark, data_root, tmp_path, name, job):
+    source = f"{data_root}/sf0.001"
+    table = pq.read_table(f"{source}/{name}.parquet")
+    folder = tmp_path / f"{name}.parquet"
+    folder.mkdir()
+    _arrive(table, folder, 3, 0, 2)
+    job(spark, str(tmp_path))
+    _arrive(table, folder, 3, 2, 3)
+    got = _collect(job(spark, str(tmp_path)))
+    assert got and len(got) == job(spark, source).count()
+    if job is not jobs.article_medians_stream:  # a median may differ by the allowed error
+        assert got == _collect(job(spark, source))
+
+
+def test_medians_stay_within_their_error(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/wiki_responses.parquet")
+    src = tmp_path / "src"
+    src.mkdir()
+    args = (spark, str(src), str(tmp_path / "t"), str(tmp_path / "c"))
+    _arrive(table, src, 5, 3, 5)
+    jobs.stream_article_medians(*args, files_per_batch=1, size=200)
+    _arrive(table, src, 5, 0, 3)
+    got = jobs.stream_article_medians(*args, files_per_batch=1, size=200).collect()
+    seen = I.wiki_records(spark, sf001).where("count is not null").toPandas()
+    by_year = {k: v["count"].to_numpy() for k, v in seen.groupby([seen["article"], seen["epiweek"] // 100])}
+    by_article = {k: v["count"].to_numpy() for k, v in seen.groupby("article")}
+    assert {(r.article, r.year) for r in got} == set(by_year)
+    for r in got:
+        for values, n, median in ((by_year[r.article, r.year], r.observations, r.median_views), (by_article[r.article], r.all_observations, r.all_median_views)):
+            assert n == len(values) and max((values < median).mean(), (values > median).mean()) <= 0.51
