@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from copy import copy
-from math import ceil, log, log10
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,23 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _shares(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, rows: np.ndarray, grads: dict | None, name: str):
+    """Log of the chosen columns' softmax, and with grads the gradient of its negative by h."""
+    logits = h @ weights
+    logits += bias
+    if np.abs(weights).sum(0).max() + bias.max() > 80:  # states lie between -1 and 1, so otherwise nothing can overflow
+        logits -= logits.max(1, keepdims=True)
+    picked = logits[rows, chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    out = picked - np.log(total)
+    if grads is None:
+        return out, None
+    logits /= total[:, None]
+    logits[rows, chosen] -= 1
+    grads[name] += h.T @ logits
+    grads[f"{name}_bias"] += np.ones(len(logits), np.float32) @ logits
+    return out, logits @ weights.T
 
 
 class GatedModel:
@@ -56,56 +71,104 @@ class GatedModel:
         get = self.ids.get
         return np.fromiter((get(w, OTHER) for w in words), np.int32, len(words))
 
-    def step(self, h: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def gates(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Update gate, reset gate and new state apart, so that each is one piece of memory: what words add to them, and states."""
+        return [np.ascontiguousarray(x) for x in np.split(self.p["embed"] + self.p["bias"], 3, 1)], [
+            np.ascontiguousarray(x) for x in np.split(self.p["recur"], 3, 1)]
+
+    def step(self, h: np.ndarray, previous: np.ndarray, gates: tuple[list[np.ndarray], list[np.ndarray]]) -> tuple[np.ndarray, tuple]:
         """The state after reading one word in each text; h is the state before it."""
-        n = self.hidden
-        x, r = self.p["embed"][previous] + self.p["bias"], h @ self.p["recur"]
-        gates = _sigmoid(x[:, :2 * n] + r[:, :2 * n])
-        update, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n:] + reset * r[:, 2 * n:])
-        return h + update * (new - h), (h, previous, update, reset, new, r[:, 2 * n:])
+        words, states = gates
+        update, reset, new = (x.take(previous, 0) for x in words)
+        inner = h @ states[2]
+        for gate, r in ((update, states[0]), (reset, states[1])):
+            gate += h @ r
+            gate *= 0.5
+            np.tanh(gate, out=gate)  # the sigmoid by way of the hyperbolic tangent
+            gate *= 0.5
+            gate += 0.5
+        new += reset * inner
+        np.tanh(new, out=new)
+        after = new - h
+        after *= update
+        after += h
+        return after, (h, update, reset, new, inner)
 
     def log_chances(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None):
         """Natural log of the targets' probabilities; with grads, also the gradient of their negative sum by h."""
         kind, place = target % self.classes, target // self.classes
-        rows = np.arange(len(target))
-        logits = h @ self.p["class"] + self.p["class_bias"]
-        logits -= logits.max(1, keepdims=True)
-        shares = np.exp(logits)
-        total = shares.sum(1, keepdims=True)
-        out = logits[rows, kind] - np.log(total[:, 0])
-        if grads is not None:
-            shares /= total
-            shares[rows, kind] -= 1
-            grads["class"] += h.T @ shares
-            grads["class_bias"] += shares.sum(0)
-            back = shares @ self.p["class"].T
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(self.classes + 1))
+        order = np.argsort(kind.astype(np.int16), kind="stable")  # by class, so each class's rows lie together
+        h, kind, place, rows = h.take(order, 0), kind[order], place[order], np.arange(len(target))
+        cuts = np.searchsorted(kind, np.arange(self.classes + 1)).tolist()
+        chances, back = _shares(h, self.p["class"], self.p["class_bias"], kind, rows, grads, "class")
         for c, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            if a == b:
-                continue
-            own = order[a:b]
-            logits = h[own] @ self.p["word"][c] + self.p["word_bias"][c]
-            logits -= logits.max(1, keepdims=True)
-            shares = np.exp(logits)
-            total = shares.sum(1, keepdims=True)
-            out[own] += logits[np.arange(b - a), place[own]] - np.log(total[:, 0])
-            if grads is not None:
-                shares /= total
-                shares[np.arange(b - a), place[own]] -= 1
-                grads["word"][c] += h[own].T @ shares
-                grads["word_bias"][c] += shares.sum(0)
-                back[own] += shares @ self.p["word"][c].T
-        return out if grads is None else (out, back)
+            if a < b:
+                own = {k: v[c] for k, v in grads.items() if k in ("word", "word_bias")} if grads is not None else None
+                within, more = _shares(h[a:b], self.p["word"][c], self.p["word_bias"][c], place[a:b], rows[:b - a], own, "word")
+                chances[a:b] += within
+                if grads is not None:
+                    back[a:b] += more
+        out = np.empty_like(chances)
+        out[order] = chances
+        if grads is None:
+            return out
+        back_out = np.empty_like(back)
+        back_out[order] = back
+        return out, back_out
+
+    def gradients(self, h: np.ndarray, previous: np.ndarray, target: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Of the texts' negative log-likelihood over one window, by every weight, and the states after it.
+
+        ``previous`` and ``target`` have a row for each text: the words read and those to predict.
+        """
+        (batch, length), n, end = target.shape, self.hidden, self.ids.get(END, OTHER)
+        saved, states, gates = [], [], self.gates()
+        for i in range(length):
+            fresh = previous[:, i] == end
+            if fresh.any():
+                h = np.where(fresh[:, None], np.float32(0), h)  # a new text
+            h, kept = self.step(h, previous[:, i], gates)
+            saved.append(kept)
+            states.append(h)
+        grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+        _, back = self.log_chances(np.concatenate(states), target.T.ravel(), grads)
+        back = back.reshape(length, batch, n)
+        later, turned = np.zeros_like(h), [np.ascontiguousarray(r.T) for r in gates[1]]
+        to_update, to_reset, to_new, to_inner = np.empty((4, length, batch, n), np.float32)
+        for i in reversed(range(length)):
+            before, update, reset, new, inner = saved[i]
+            d = back[i]
+            d += later
+            rest = 1 - update
+            later = d * rest
+            d *= update
+            np.multiply(d, (new - before) * rest, out=to_update[i])
+            np.multiply(d, 1 - new * new, out=to_new[i])
+            np.multiply(to_new[i], reset, out=to_inner[i])
+            np.multiply(to_inner[i], inner * (1 - reset), out=to_reset[i])
+            later += to_update[i] @ turned[0]
+            later += to_reset[i] @ turned[1]
+            later += to_inner[i] @ turned[2]
+            fresh = previous[:, i] == end
+            if fresh.any():
+                later[fresh] = 0
+        flat = lambda x: x.reshape(-1, n)
+        before = np.concatenate([x[0] for x in saved])
+        grads["recur"] += np.concatenate([before.T @ flat(x) for x in (to_update, to_reset, to_inner)], 1)
+        words = previous.T.ravel()
+        order = np.argsort(words.astype(np.uint16) if len(self.ids) < 65535 else words, kind="stable")
+        kinds, first = np.unique(words[order], return_index=True)
+        for k, x in enumerate((to_update, to_reset, to_new)):
+            grads["embed"][kinds, k * n:(k + 1) * n] = np.add.reduceat(flat(x).take(order, 0), first, axis=0)
+        grads["bias"] += grads["embed"].sum(0)
+        return grads, h
 
     def fit(self, rows: list[np.ndarray], *, batch: int = 64, window: int = 24, updates: int | None = 1200, passes: int = 12,
-            rate: float = 0.01, steady: bool = False) -> bool:
+            rate: float = 0.01, steady: bool = False) -> None:
         """Truncated backpropagation: texts run on in ``batch`` rows, states carry over windows, gradients don't.
 
         Few texts are read ``passes`` times at most, so that they aren't learnt by heart. Without a number of
         ``updates`` all texts are read that often. The rate falls to 0 in the second half unless it is ``steady``.
-        Returns whether every text was read to its end.
         """
         # One more word outside the vocabulary, as texts without any would make such words all but impossible.
         stream = np.concatenate([*rows, np.array([OTHER], np.int32)])
@@ -115,7 +178,7 @@ class GatedModel:
         updates = whole if updates is None else min(updates, whole)
         stream = np.resize(stream, (batch, per))  # the last row is filled up from the start
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        h, at, n = np.zeros((batch, self.hidden), np.float32), 0, self.hidden
+        h, at = np.zeros((batch, self.hidden), np.float32), 0
         end = self.ids.get(END, OTHER)
         for t in range(1, updates + 1):
             if at >= per:
@@ -123,32 +186,7 @@ class GatedModel:
             length = min(window, per - at)
             target = stream[:, at:at + length]
             previous = np.concatenate([stream[:, at - 1:at] if at else np.full((batch, 1), end), target[:, :-1]], 1)
-            saved, states, inputs = [], [], []
-            for i in range(length):
-                h = np.where((previous[:, i] == end)[:, None], np.float32(0), h)  # a new text
-                h, kept = self.step(h, previous[:, i])
-                saved.append(kept)
-                states.append(h)
-            grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-            _, back = self.log_chances(np.concatenate(states), target.T.ravel(), grads)
-            back = back.reshape(length, batch, n)
-            later = np.zeros_like(h)
-            for i in reversed(range(length)):
-                before, word, update, reset, new, inner = saved[i]
-                d = back[i] + later
-                d_new = d * update * (1 - new * new)
-                d_gates = np.concatenate([d * (new - before) * update * (1 - update), d_new * inner * reset * (1 - reset)], 1)
-                d_x = np.concatenate([d_gates, d_new], 1)
-                d_r = np.concatenate([d_gates, d_new * reset], 1)
-                inputs.append((word, d_x))
-                grads["bias"] += d_x.sum(0)
-                grads["recur"] += before.T @ d_r
-                later = d * (1 - update) + d_r @ self.p["recur"].T
-                later[word == end] = 0
-            words, d_x = (np.concatenate(x) for x in zip(*inputs, strict=True))
-            order = np.argsort(words, kind="stable")
-            kinds, first = np.unique(words[order], return_index=True)
-            grads["embed"][kinds] = np.add.reduceat(d_x[order], first, axis=0)
+            grads, h = self.gradients(h, previous, target)
             for k, g in grads.items():
                 g /= batch * length
                 m, v = moments[k]
@@ -156,32 +194,30 @@ class GatedModel:
                 v += 0.01 * (g * g - v)
                 self.p[k] -= rate * (1 if steady else min(1, 2 - 2 * t / updates)) * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-6)
             at += length
-        return (updates - 1) * window >= per or steady and updates * window >= per
 
-    def score(self, rows: list[np.ndarray], window: int = 64) -> np.ndarray:
+    def score(self, rows: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
         """Natural log-likelihood of each row of word numbers, states carried from window to window to its end."""
         out = np.zeros(len(rows))
-        order = sorted(range(len(rows)), key=lambda i: -len(rows[i]))
-        lengths = np.array([len(rows[i]) for i in order])
-        end = self.ids.get(END, OTHER)
-        h, last = np.zeros((len(rows), self.hidden), np.float32), np.full(len(rows), end)
-        for at in range(0, int(lengths.max(initial=0)), window):
-            live = int((lengths > at).sum())
-            target = np.zeros((live, window), np.int32)
-            for j in range(live):
-                part = rows[order[j]][at:at + window]
-                target[j, :len(part)] = part
-            h, states, whose, what = h[:live], [], [], []
-            for i in range(min(window, int(lengths[0]) - at)):
-                now = int((lengths > at + i).sum())
-                h = h[:now]
-                h, _ = self.step(h, last[:now])
-                last = target[:now, i]
-                states.append(h)
-                whose.append(np.arange(now))
-                what.append(last)
-            chances = self.log_chances(np.concatenate(states), np.concatenate(what))
-            out[order] += np.bincount(np.concatenate(whose), chances, minlength=len(rows))
+        order = np.argsort([-len(r) for r in rows], kind="stable")
+        gates, end = self.gates(), self.ids.get(END, OTHER)
+        for begin in range(0, len(rows), together):  # of similar length, and few enough to stay in the processor's cache
+            own = order[begin:begin + together]
+            lengths = np.array([len(rows[i]) for i in own])
+            h, last, sums = np.zeros((len(own), self.hidden), np.float32), np.full(len(own), end), np.zeros(len(own))
+            for at in range(0, int(lengths[0]), window):
+                live = int((lengths > at).sum())
+                target = np.full((live, window), OTHER, np.int32)
+                for j, i in enumerate(own[:live].tolist()):
+                    part = rows[i][at:at + window]
+                    target[j, :len(part)] = part
+                states, h, last = [], h[:live], last[:live]
+                for i in range(window):
+                    h, _ = self.step(h, last, gates)
+                    last = target[:, i]
+                    states.append(h)
+                chances = self.log_chances(np.concatenate(states), target.T.ravel()).reshape(window, live)
+                sums[:live] += np.where(np.arange(window)[:, None] + at < lengths[:live], chances, 0).sum(0)
+            out[own] = sums
         return out
 
 
@@ -189,11 +225,10 @@ def _pieces(docs: DataFrame, blocks: int, id_col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(blocks)).cast("int")
 
 
-def count_words(docs: DataFrame, training: Column, blocks: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(block, word, n): how often each word of a block's texts occurs in all training texts.
+def count_words(docs: DataFrame, training: Column, blocks: int, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """(word, n), how often each word occurs in all training texts, and (block, word) for the words of each block's texts.
 
-    A task adds up the words of its texts by block first. Each word then meets its partial counts once, at most one for each
-    task and block, however frequent it is.
+    A task adds up the words of its texts by block first, so a frequent word brings one row for each task and block.
     """
     reach_workers(docs.sparkSession)
 
@@ -217,9 +252,8 @@ def count_words(docs: DataFrame, training: Column, blocks: int, *, id_col: str =
                                               "part": pa.array(own.values(), pa.int64())})
 
     parts = docs.select(text_col, _pieces(docs, blocks, id_col).alias("block"), training.alias("learn")).mapInArrow(count, "block int, word binary, part long")
-    by_block = parts.groupBy("word", "block").agg(F.sum("part").alias("part"))
-    word = Window.partitionBy("word")
-    return by_block.select("block", "word", F.sum("part").over(word).alias("n"), (F.min("block").over(word) == F.col("block")).alias("first"))
+    by_block = parts.groupBy("word", "block").agg(F.sum("part").alias("part")).checkpoint()
+    return by_block.groupBy("word").agg(F.sum("part").alias("n")).checkpoint(), by_block.select("block", "word")
 
 
 def _average(parts: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
@@ -280,17 +314,14 @@ def learn_from_all(model: GatedModel, docs: DataFrame, *, id_col: str = "doc_id"
 
 
 def fit_language_model(docs: DataFrame, counts: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rows: int = 1500, words: int = 2047) -> GatedModel:
-    """Vocabulary from the counts over all training texts; weights begin with about ``rows`` of the texts and go on with all.
-
-    If the first step has read all texts to their ends already, it is the only one: more passes would learn them by heart.
-    """
-    top = counts.filter("first and n > 0").orderBy(F.desc("n"), "word").limit(words).collect()
+    """Vocabulary from the counts over all training texts; weights begin with about ``rows`` of the texts and go on with all."""
+    top = counts.filter("n > 0").orderBy(F.desc("n"), "word").limit(words).collect()
     model = GatedModel([bytes(r.word) for r in top])
     numbered = map_texts(bounded_sample(docs, id_col, rows), lambda: lambda texts: [[model.numbers(words_of(t)).tolist() for t in texts]],
                          "numbers array<int>", text_col=text_col, carry=[id_col])
     got = sorted(numbered.toLocalIterator(), key=lambda r: str(r[0]))
-    complete = not got or model.fit([np.array(r.numbers, np.int32) for r in got])
-    if not complete or len(got) < docs.count():
+    if got:
+        model.fit([np.array(r.numbers, np.int32) for r in got])
         learn_from_all(model, docs, id_col=id_col, text_col=text_col)
     return model
 
@@ -298,40 +329,46 @@ def fit_language_model(docs: DataFrame, counts: DataFrame, *, id_col: str = "doc
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text", block_rows: int = 4000) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 10_000_000) -> DataFrame:
     """Log10 probability of every whole text, by the recurrent model and by smoothed word counts.
 
     ``training`` says which rows to learn from. Null texts count as empty: they consist of their end
-    alone. Without training rows every word is unknown. Repeated rows are scored alike.
+    alone. Without training rows every word is unknown. Repeated rows are scored alike. Texts are scored in blocks
+    of about ``block_bytes``; a longer text adds to its block.
     """
     spark = docs.sparkSession
     work_dir(spark)
-    blocks = max(1, ceil(docs.count() / block_rows))
-    counts = count_words(docs, training, blocks, id_col=id_col, text_col=text_col).checkpoint()
-    total, distinct = counts.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    blocks = max(1, ceil((docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) / block_bytes))
+    counts, by_block = count_words(docs, training, blocks, id_col=id_col, text_col=text_col)
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     model = fit_language_model(docs.filter(training), counts, id_col=id_col, text_col=text_col)
     vocabulary = spark.sparkContext.broadcast(model)
-    rare, rare_kinds = (counts.filter("first and n > 0").filter(~F.col("word").isin([bytearray(w) for w in model.ids]))
+    rare, rare_kinds = (counts.filter("n > 0").filter(~F.col("word").isin([bytearray(w) for w in model.ids]))
                         .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
     schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL(SCORES)])
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         model = vocabulary.value
-        n = dict(zip(known.column("word").to_pylist(), known.column("n").to_pylist(), strict=True))
-        base = {w: log10((c + 1) / (total + distinct + 1)) for w, c in n.items()}
+        words = known.column("word").to_pylist()
+        place = dict(zip(words, range(len(words)), strict=True)).__getitem__
+        n = known.column("n").to_numpy()
+        number = model.numbers(words)
+        base = np.log10((n + 1) / (total + distinct + 1))
         # Natural log of a rare word's share of all words outside the vocabulary.
-        share = {w: log((c + 1) / (rare + rare_kinds + 1)) for w, c in n.items() if w not in model.ids}
+        share = np.where(number == OTHER, np.log((n + 1) / (rare + rare_kinds + 1)), 0.0)
         rows, out = [], {k: [] for k in ("n_tokens", "n_known", "base_score", "other")}
         for text in texts.column("text").to_pylist():
-            words = words_of(text)
-            rows.append(model.numbers(words))
-            out["n_tokens"].append(len(words))
-            out["n_known"].append(sum(n[w] > 0 for w in words))
-            out["base_score"].append(sum(map(base.__getitem__, words)))
-            out["other"].append(sum(share.get(w, 0.0) for w in words))
+            tokens = words_of(text)
+            at = np.fromiter(map(place, tokens), np.int64, len(tokens))  # each word is looked up once
+            rows.append(number[at])
+            out["n_tokens"].append(len(at))
+            out["n_known"].append(int(np.count_nonzero(n[at])))
+            out["base_score"].append(float(base[at].sum()))
+            out["other"].append(float(share[at].sum()))
         scores = (model.score(rows) + np.array(out.pop("other"))) / log(10)
         return pa.table({id_col: texts.column("id"), "n_tokens": out["n_tokens"], "n_known": out["n_known"],
                          "train_tokens": pa.array([total] * len(rows), pa.int64()), "base_score": out["base_score"], "score": scores})
 
     texts = docs.select(_pieces(docs, blocks, id_col).alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.groupBy("block").cogroup(counts.select("block", "word", "n").groupBy("block")).applyInArrow(score, schema)
+    own = by_block.join(counts, "word").select("block", "word", "n")
+    return texts.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, schema)

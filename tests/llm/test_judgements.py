@@ -87,7 +87,7 @@ def test_likelihoods_match_direct_counts(docs, spark):
     words = {r.doc_id: neural_lm.words_of(r.text) for r in rows}
     counts = Counter(w for i, ws in words.items() if i in learn for w in ws)
     total = sum(counts.values())
-    scored = neural_lm.score_texts(unique, F.col("doc_id") % 3 != 0, block_rows=50).collect()
+    scored = neural_lm.score_texts(unique, F.col("doc_id") % 3 != 0, block_bytes=20_000).collect()
     assert len(scored) == len(rows)
     for r in scored:
         want = sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words[r.doc_id])
@@ -103,7 +103,7 @@ def test_every_training_text_shapes_the_weights(spark):
     docs = frame(texts)
     sampled = {r.doc_id for r in bounded_sample(docs, "doc_id", 10).collect()}
     other = next(i for i in texts if i not in sampled)
-    counts = neural_lm.count_words(docs, F.lit(True), 1).checkpoint()
+    counts, _ = neural_lm.count_words(docs, F.lit(True), 1)
     turned = frame(texts | {other: " ".join(reversed(texts[other].split()))})
     first, again, changed = (neural_lm.fit_language_model(d, counts, rows=10).p["recur"] for d in (docs, docs, turned))
     assert (first == again).all() and (first != changed).any()
@@ -119,6 +119,47 @@ def test_model_is_a_distribution_and_carries_its_state():
     assert model.score([row], window=7)[0] == pytest.approx(model.score([row, row[:5]], window=64)[0], rel=1e-4)
 
 
+def plain_log_likelihood(p, row, end, classes):
+    """One word after the other, in double precision, straight from the model's definition."""
+    import numpy as np
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    n, h, last, out = len(p["recur"]), np.zeros(len(p["recur"])), end, 0.0
+    for word in row:
+        h = np.zeros(n) if last == end else h
+        x, r = p["embed"][last] + p["bias"], h @ p["recur"]
+        update, reset = sigmoid(x[:n] + r[:n]), sigmoid(x[n:2 * n] + r[n:2 * n])
+        h = h + update * (np.tanh(x[2 * n:] + reset * r[2 * n:]) - h)
+        kind, place = word % classes, word // classes
+        for logits, chosen in ((h @ p["class"] + p["class_bias"], kind), (h @ p["word"][kind] + p["word_bias"][kind], place)):
+            out += logits[chosen] - np.log(np.exp(logits).sum())
+        last = word
+    return out
+
+
+def test_scores_and_gradients_equal_a_plain_restatement():
+    import numpy as np
+    rng = np.random.default_rng(3)
+    model = neural_lm.GatedModel([b"%d" % i for i in range(9)] + [neural_lm.END], hidden=5, classes=3)
+    model.p = {k: (v + 0.5 * rng.standard_normal(v.shape) * (v > -1e3)).astype(np.float32) for k, v in model.p.items()}
+    end, p = model.ids[neural_lm.END], {k: v.astype(float) for k, v in model.p.items()}
+    rows = [np.array([*rng.integers(0, 10, n), end], np.int32) for n in (0, 1, 7, 40, 3)]
+    assert np.allclose(model.score(rows, window=4, together=2), [plain_log_likelihood(p, r, end, 3) for r in rows], rtol=1e-4)
+
+    target = np.array([[1, 2, end, 3, 4], [5, 5, 0, 7, 8]], np.int32)
+    previous = np.c_[[end, end], target[:, :-1]]
+    grads, _ = model.gradients(np.zeros((2, 5), np.float32), previous, target)
+    loss = lambda: -sum(plain_log_likelihood(p, r, end, 3) for r in target)
+    for name in p:
+        for at in rng.integers(0, p[name].size, 12):
+            if p[name].flat[at] > -1e3:
+                p[name].flat[at] += 1e-5
+                more = loss()
+                p[name].flat[at] -= 2e-5
+                slope = (more - loss()) / 2e-5
+                p[name].flat[at] += 1e-5
+                assert grads[name].flat[at] == pytest.approx(slope, abs=2e-3), name
+
+
 PAGE = """<html><head><title>t</title></head><body><div id="header"><a href=/>Home</a></div><div class="cookie-banner">We use cookies, accept them all.</div>
 <div class="content"><h1>Title</h1><p>First &amp; long   paragraph, with<br>commas, read as text of the article by all.</p><p>Second paragraph, also
 long enough to be read, and it ends here.</p><div class="ad">Buy now!</div></div><div id="comments"><p>I think this is nice, thanks.</p></div></body></html>"""
