@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable
 from copy import copy
 from math import ceil, log
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -190,9 +191,17 @@ class GatedModel:
             for k, g in grads.items():
                 g /= batch * length
                 m, v = moments[k]
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                self.p[k] -= rate * (1 if steady else min(1, 2 - 2 * t / updates)) * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-6)
+                m *= 0.9
+                m += 0.1 * g
+                v *= 0.99
+                g *= g
+                g *= 0.01
+                v += g
+                np.sqrt(np.divide(v, 1 - 0.99 ** t, out=g), out=g)
+                g += 1e-6
+                np.divide(m, g, out=g)
+                g *= rate * (1 if steady else min(1, 2 - 2 * t / updates)) / (1 - 0.9 ** t)
+                self.p[k] -= g
             at += length
 
     def score(self, rows: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
@@ -221,22 +230,31 @@ class GatedModel:
         return out
 
 
-def _pieces(docs: DataFrame, blocks: int, id_col: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(blocks)).cast("int")
+def deal_to_blocks(docs: DataFrame, training: Column, path: str, block_bytes: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(block, id, text, learn) of every row, stored at ``path``; a block has about ``block_bytes`` of text and belongs to one task.
+
+    Rows stay in the partition they are read from, so a block's words are added up where its texts are.
+    """
+    docs.select(F.spark_partition_id().alias("part"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), training.alias("learn")).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    pieces = F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / block_bytes)
+    sizes = F.broadcast(stored.groupBy("part").agg(F.greatest(pieces, F.lit(1)).alias("pieces")))  # a row a partition
+    block = F.shiftleft(F.col("part").cast("long"), 32) + F.pmod(F.xxhash64("id", F.lit(11)), "pieces")
+    return stored.join(sizes, "part").select(block.alias("block"), "id", "text", "learn")
 
 
-def count_words(docs: DataFrame, training: Column, blocks: int, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+def count_words(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(word, n), how often each word occurs in all training texts, and (block, word) for the words of each block's texts.
 
-    A task adds up the words of its texts by block first, so a frequent word brings one row for each task and block.
+    ``texts`` has the columns of ``deal_to_blocks``. A frequent word brings one row for each block.
     """
-    reach_workers(docs.sparkSession)
+    reach_workers(texts.sparkSession)
 
     def count(frames):
         counts: dict[int, Counter] = {}
         size = 0
         for frame in frames:
-            for text, block, learn in zip(*(c.to_pylist() for c in frame.columns), strict=True):
+            for block, text, learn in zip(*(c.to_pylist() for c in frame.columns), strict=True):
                 words = words_of(text)
                 own = counts.setdefault(block, Counter())
                 own.update(words) if learn else own.update(dict.fromkeys(words, 0))
@@ -248,12 +266,11 @@ def count_words(docs: DataFrame, training: Column, blocks: int, *, id_col: str =
 
     def flush(counts):
         for block, own in counts.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(own), pa.int32()), "word": pa.array(own.keys(), pa.binary()),
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(own), pa.int64()), "word": pa.array(own.keys(), pa.binary()),
                                               "part": pa.array(own.values(), pa.int64())})
 
-    parts = docs.select(text_col, _pieces(docs, blocks, id_col).alias("block"), training.alias("learn")).mapInArrow(count, "block int, word binary, part long")
-    by_block = parts.groupBy("word", "block").agg(F.sum("part").alias("part")).checkpoint()
-    return by_block.groupBy("word").agg(F.sum("part").alias("n")).checkpoint(), by_block.select("block", "word")
+    parts = texts.select("block", "text", "learn").mapInArrow(count, "block long, word binary, part long").checkpoint()
+    return parts.groupBy("word").agg(F.sum("part").alias("n")).checkpoint(), parts.select("block", "word")
 
 
 def _average(parts: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
@@ -266,7 +283,7 @@ def _average(parts: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray | None
     return total, mean
 
 
-def learn_from_all(model: GatedModel, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4, rate: float = 0.004,
+def learn_from_all(model: GatedModel, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4, rate: float = 0.0056,
                    chunk: int = 1_500_000) -> None:
     """Improve the model's weights on every text, each read once in one of the rounds.
 
@@ -286,10 +303,10 @@ def learn_from_all(model: GatedModel, docs: DataFrame, *, id_col: str = "doc_id"
                 rows.append(own.numbers(words_of(text.as_py())))
                 size += len(rows[-1])
                 if size >= chunk:
-                    own.fit(rows, batch=256, updates=None, passes=1, rate=step, steady=True)
+                    own.fit(rows, batch=512, updates=None, passes=1, rate=step, steady=True)
                     rows, size, total = [], 0, total + size
         if rows:
-            own.fit(rows, batch=256, updates=None, passes=1, rate=step, steady=True)
+            own.fit(rows, batch=512, updates=None, passes=1, rate=step, steady=True)
         if total + size:
             yield packed(TaskContext.get().partitionId(), total + size, np.concatenate([v.ravel() for v in own.p.values()]))
 
@@ -337,11 +354,10 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
     of about ``block_bytes``; a longer text adds to its block.
     """
     spark = docs.sparkSession
-    work_dir(spark)
-    blocks = max(1, ceil((docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) / block_bytes))
-    counts, by_block = count_words(docs, training, blocks, id_col=id_col, text_col=text_col)
+    texts = deal_to_blocks(docs, training, f"{work_dir(spark)}/blocks/{uuid4().hex}", block_bytes, id_col=id_col, text_col=text_col)
+    counts, by_block = count_words(texts)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model = fit_language_model(docs.filter(training), counts, id_col=id_col, text_col=text_col)
+    model = fit_language_model(texts.filter("learn"), counts, id_col="id")
     vocabulary = spark.sparkContext.broadcast(model)
     rare, rare_kinds = (counts.filter("n > 0").filter(~F.col("word").isin([bytearray(w) for w in model.ids]))
                         .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
@@ -369,6 +385,5 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
         return pa.table({id_col: texts.column("id"), "n_tokens": out["n_tokens"], "n_known": out["n_known"],
                          "train_tokens": pa.array([total] * len(rows), pa.int64()), "base_score": out["base_score"], "score": scores})
 
-    texts = docs.select(_pieces(docs, blocks, id_col).alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     own = by_block.join(counts, "word").select("block", "word", "n")
-    return texts.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, schema)
+    return texts.select("block", "id", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, schema)
