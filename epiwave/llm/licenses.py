@@ -11,30 +11,62 @@ from pyspark.sql import functions as F
 
 from epiwave.llm.batches import map_texts
 
-#: Usual notices of common licences, by SPDX identifier.
+_GPL = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, " \
+       "either version {} of the License, or (at your option) any later version."
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: " \
+       "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. " \
+       "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the " \
+       "documentation and/or other materials provided with the distribution."
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+#: Usual notices of common licences, by SPDX identifier: short references and the standard headers or conditions.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License Version 3", _GPL.format("Affero General Public License", 3)],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
-                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", _BSD],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+                     _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+                            "from this software without specific prior written permission."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", _CC.format("Attribution")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", _CC.format("Attribution-NonCommercial")],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", _CC.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", _CC.format("Attribution-NoDerivatives")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", _CC.format("Attribution-ShareAlike")],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "This program is free software; you can redistribute it under the terms of the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it under the terms of the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "GNU General Public License Version 2", _GPL.format("General Public License", 2)],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "GNU General Public License Version 3", _GPL.format("General Public License", 3)],
+    "ISC": ["Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                                              "provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License Version 2.1", _GPL.format("Lesser General Public License", 2.1)],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License Version 3", _GPL.format("Lesser General Public License", 3)],
+    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the "
+            "Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
-#: Every notice has one of these words; lines without them aren't compared.
-CUES = re.compile(r"licen[cs]e|\bcc0\b|public domain|permission is hereby granted|redistribute", re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+|[0-9]+")
+#: Every template has one of these words; passages without them aren't compared.
+CUES = re.compile(r"licen[cs]e|\bcc0\b|public domain|permission (?:is|to)\b|redistribut", re.IGNORECASE)
+WORDS = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+#: Words that tell one variant of a licence from another; a notice must have the same ones as its template.
+VARIANTS = {"affero": "affero", "lesser": "lesser", "library": "lesser", "noncommercial": "nc", "nc": "nc", "sharealike": "sa", "sa": "sa", "noderivatives": "nd", "nd": "nd"}
+MARKS = re.compile(r"^[\s#*/;%!<>|-]+|[\s*/>-]+$")  # of comments, around a line
+BLOCK = re.compile(r"\n[^\w\n]*\n(?![^\w\n]*(?:[0-9]|neither)\b)", re.IGNORECASE)  # a line without words, unless a condition follows
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicen[cs]e)[^/]*$"
 
 
+def _traits(words: Counter) -> tuple[frozenset[str], frozenset[str]]:
+    """The variant words and the numbers (versions and numbered conditions) of a passage."""
+    return frozenset(VARIANTS[w] for w in words if w in VARIANTS), frozenset(w.removesuffix(".0") for w in words if w[0].isdigit())
+
+
 class NoticeMatcher:
-    """Cosine between the TF-IDF vectors of a line and of each template, over shared words only."""
+    """Cosine between the TF-IDF vectors of a passage and of each template, over shared words only.
+
+    A template counts only if the passage has its version and other numbers, and the same variant words.
+    """
 
     def __init__(self, templates: dict[str, list[str]]):
         texts = [(name, Counter(WORDS.findall(t.lower()))) for name, ts in templates.items() for t in ts]
@@ -47,30 +79,39 @@ class NoticeMatcher:
             for w, n in words.items():
                 self.index.setdefault(w, []).append((i, n * self.weight[w] / norm))
         self.names = [name for name, _ in texts]
+        self.traits = [_traits(words) for _, words in texts]
 
     def _norm(self, words: Counter) -> float:
         return sqrt(sum((n * self.weight.get(w, self.rare)) ** 2 for w, n in words.items())) or 1.0
 
-    def best(self, line: str) -> tuple[str | None, float]:
-        words = Counter(WORDS.findall(line.lower()))
+    def best(self, passage: str) -> tuple[str | None, float]:
+        words = Counter(WORDS.findall(passage.lower()))
+        variants, numbers = _traits(words)
         dots: dict[int, float] = {}
         for w, n in words.items():
             for i, x in self.index.get(w, ()):
                 dots[i] = dots.get(i, 0.0) + n * self.weight[w] * x
-        if not dots:
+        fitting = [i for i in dots if self.traits[i][0] == variants and self.traits[i][1] <= numbers]
+        if not fitting:
             return None, 0.0
-        i = max(dots, key=lambda k: (dots[k], -k))
+        i = max(fitting, key=lambda k: (dots[k], -k))
         return self.names[i], min(1.0, dots[i] / self._norm(words))
 
     def find(self, text: str | None, least: float) -> tuple[str | None, float]:
-        """The licence of the most similar line, or of two lines in a row; the first of equal ones."""
+        """The licence of the most similar passage: a line, two in a row, a sentence, or a whole block of lines; the first of equal ones."""
         found: tuple[str | None, float] = (None, 0.0)
         if not text or not CUES.search(text):
             return found
-        lines = text.split("\n")
-        for i, line in enumerate(lines):
-            if CUES.search(line):
-                for passage in (line, " ".join(lines[i:i + 2]), " ".join(lines[max(0, i - 1):i + 1])):
+        for block in BLOCK.split(text):
+            if not CUES.search(block):
+                continue
+            lines = [MARKS.sub("", line) for line in block.split("\n")]
+            passages = dict.fromkeys([" ".join(lines)])  # in order, once each
+            for i, line in enumerate(lines):
+                if CUES.search(line):
+                    passages |= dict.fromkeys([line, " ".join(lines[i:i + 2]), " ".join(lines[max(0, i - 1):i + 1]), *re.split(r"(?<=[a-z)][.:]) ", line)])
+            for passage in passages:
+                if CUES.search(passage):
                     name, score = self.best(passage)
                     if score >= least and score > found[1] + 1e-9:
                         found = name, score
