@@ -1,9 +1,9 @@
 """Toxic texts by compression distance: which of two trained dictionaries compresses a passage better.
 
 One zstandard dictionary is trained on toxic texts and one on ordinary texts. Every word is
-written as a code of fixed length made from a hash of its stem, so a word that a
+written as a code of fixed length made from its hash, so a word that a
 dictionary knows shortens the output by the same amount, long or short, and all others
-cost their full length under both. The windows of a text are compressed with each dictionary, and the
+cost their full length under both. Runs too long for a word, as in scripts without spaces, have a code for every two characters. The windows of a text are compressed with each dictionary, and the
 window that gains most from the toxic one decides, by a threshold calibrated on other texts.
 """
 
@@ -20,7 +20,7 @@ from epiwave.llm.batches import bounded_sample, map_texts
 from epiwave.llm.decontaminate import words_of
 
 CODE = 12  # bytes a word
-STEM = 5  # characters of a word that its code stands for
+LONGEST = 24  # characters of a word; a longer run has a code for every two characters
 WINDOW = 64  # words
 
 
@@ -32,7 +32,10 @@ class WordCodes(dict):
 
         if len(self) > 300_000:
             self.clear()
-        self[word] = code = xxhash.xxh3_128_digest(word.decode()[:STEM].encode())[:CODE]
+        run = word.decode()
+        if len(run) > LONGEST:
+            return b"".join([self[run[i:i + 2].encode()] for i in range(0, len(run), 2)])
+        self[word] = code = xxhash.xxh3_128_digest(word)[:CODE]
         return code
 
 

@@ -68,6 +68,14 @@ def test_languages_of_held_out_texts(docs):
     assert {r.lang_pred for r in found if r.doc_id in (900, 901, 902)} == {"und"}
 
 
+def test_every_character_reaches_the_compressor():
+    codes = toxicity.WordCodes()
+    base = toxicity.encoded("short words, " + "長" * 99 + "終", codes)
+    assert len(base) == (2 + 50) * toxicity.CODE
+    for changed in ("short wordz, " + "長" * 99 + "終", "short words, " + "長" * 99 + "始"):
+        assert toxicity.encoded(changed, codes) != base
+
+
 def test_toxic_texts_are_told_apart():
     rng = random.Random(3)
     plain = lambda: [f"w{rng.randint(0, 300)}" for _ in range(60)]
