@@ -14,12 +14,11 @@ from collections import Counter
 from collections.abc import Iterable
 from copy import copy
 from math import ceil, log
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,23 +229,24 @@ class GatedModel:
         return out
 
 
-def deal_to_blocks(docs: DataFrame, training: Column, path: str, block_bytes: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(block, id, text, learn) of every row, stored at ``path``; a block has about ``block_bytes`` of text and belongs to one task.
+def blocks_of(docs: DataFrame, block_bytes: int, *, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The block of each row, of about ``block_bytes`` of text each.
 
-    Rows stay in the partition they are read from, so a block's words are added up where its texts are.
+    Whole-number ids near each other share a block. A file mostly holds such ids, so its task adds up
+    the words of few blocks. Scattered ids and others are dealt evenly.
     """
-    docs.select(F.spark_partition_id().alias("part"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), training.alias("learn")).write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    pieces = F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / block_bytes)
-    sizes = F.broadcast(stored.groupBy("part").agg(F.greatest(pieces, F.lit(1)).alias("pieces")))  # a row a partition
-    block = F.shiftleft(F.col("part").cast("long"), 32) + F.pmod(F.xxhash64("id", F.lit(11)), "pieces")
-    return stored.join(sizes, "part").select(block.alias("block"), "id", "text", "learn")
+    rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_col))).first()
+    blocks = max(1, ceil((size or 0) / block_bytes))
+    each, key = max(1, ceil(rows / blocks)), F.col(id_col)
+    near = F.floor(key / each) if isinstance(docs.schema[id_col].dataType, T.IntegralType) else F.xxhash64(key)
+    return F.coalesce(F.pmod(near, F.lit(blocks)), F.lit(0)).cast("int")
 
 
-def count_words(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(word, n), how often each word occurs in all training texts, and (block, word) for the words of each block's texts.
+def count_words(texts: DataFrame) -> DataFrame:
+    """(block, word, n, first): how often each word of a block's texts occurs in all training texts; ``first`` marks one row a word.
 
-    ``texts`` has the columns of ``deal_to_blocks``. A frequent word brings one row for each block.
+    ``texts`` has the columns block, text and learn. A task adds up the words of its texts by block first. Each word then
+    meets its partial counts once, one for each block, however frequent it is.
     """
     reach_workers(texts.sparkSession)
 
@@ -266,11 +266,12 @@ def count_words(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def flush(counts):
         for block, own in counts.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(own), pa.int64()), "word": pa.array(own.keys(), pa.binary()),
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(own), pa.int32()), "word": pa.array(own.keys(), pa.binary()),
                                               "part": pa.array(own.values(), pa.int64())})
 
-    parts = texts.select("block", "text", "learn").mapInArrow(count, "block long, word binary, part long").checkpoint()
-    return parts.groupBy("word").agg(F.sum("part").alias("n")).checkpoint(), parts.select("block", "word")
+    parts = texts.select("block", "text", "learn").mapInArrow(count, "block int, word binary, part long")
+    by_block, word = parts.groupBy("word", "block").agg(F.sum("part").alias("part")), Window.partitionBy("word")
+    return by_block.select("block", "word", F.sum("part").over(word).alias("n"), (F.min("block").over(word) == F.col("block")).alias("first"))
 
 
 def _average(parts: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
@@ -332,7 +333,7 @@ def learn_from_all(model: GatedModel, docs: DataFrame, *, id_col: str = "doc_id"
 
 def fit_language_model(docs: DataFrame, counts: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rows: int = 1500, words: int = 2047) -> GatedModel:
     """Vocabulary from the counts over all training texts; weights begin with about ``rows`` of the texts and go on with all."""
-    top = counts.filter("n > 0").orderBy(F.desc("n"), "word").limit(words).collect()
+    top = counts.filter("first and n > 0").orderBy(F.desc("n"), "word").limit(words).collect()
     model = GatedModel([bytes(r.word) for r in top])
     numbered = map_texts(bounded_sample(docs, id_col, rows), lambda: lambda texts: [[model.numbers(words_of(t)).tolist() for t in texts]],
                          "numbers array<int>", text_col=text_col, carry=[id_col])
@@ -354,12 +355,14 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
     of about ``block_bytes``; a longer text adds to its block.
     """
     spark = docs.sparkSession
-    texts = deal_to_blocks(docs, training, f"{work_dir(spark)}/blocks/{uuid4().hex}", block_bytes, id_col=id_col, text_col=text_col)
-    counts, by_block = count_words(texts)
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    work_dir(spark)
+    block = blocks_of(docs, block_bytes, id_col=id_col, text_col=text_col)
+    texts = docs.select(block.alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), training.alias("learn"))
+    counts = count_words(texts).checkpoint()
+    total, distinct = counts.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     model = fit_language_model(texts.filter("learn"), counts, id_col="id")
     vocabulary = spark.sparkContext.broadcast(model)
-    rare, rare_kinds = (counts.filter("n > 0").filter(~F.col("word").isin([bytearray(w) for w in model.ids]))
+    rare, rare_kinds = (counts.filter("first and n > 0").filter(~F.col("word").isin([bytearray(w) for w in model.ids]))
                         .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
     schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL(SCORES)])
 
@@ -385,5 +388,4 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
         return pa.table({id_col: texts.column("id"), "n_tokens": out["n_tokens"], "n_known": out["n_known"],
                          "train_tokens": pa.array([total] * len(rows), pa.int64()), "base_score": out["base_score"], "score": scores})
 
-    own = by_block.join(counts, "word").select("block", "word", "n")
-    return texts.select("block", "id", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, schema)
+    return texts.select("block", "id", "text").groupBy("block").cogroup(counts.select("block", "word", "n").groupBy("block")).applyInArrow(score, schema)

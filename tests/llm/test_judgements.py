@@ -111,7 +111,7 @@ def test_every_training_text_shapes_the_weights(spark):
     docs = frame(texts)
     sampled = {r.doc_id for r in bounded_sample(docs, "doc_id", 10).collect()}
     other = next(i for i in texts if i not in sampled)
-    counts, _ = neural_lm.count_words(docs.select(F.lit(0).alias("block"), "text", F.lit(True).alias("learn")))
+    counts = neural_lm.count_words(docs.select(F.lit(0).alias("block"), "text", F.lit(True).alias("learn"))).checkpoint()
     turned = frame(texts | {other: " ".join(reversed(texts[other].split()))})
     first, again, changed = (neural_lm.fit_language_model(d, counts, rows=10).p["recur"] for d in (docs, docs, turned))
     assert (first == again).all() and (first != changed).any()
