@@ -107,7 +107,8 @@ def run_daily_title_totals(spark: SparkSession, lines: DataFrame, output: str, r
     # One row per day: bounded by the calendar.
     wanted = F.broadcast(todo.select(F.date_format("date", "yyyyMMdd").alias("_wanted")))
     if todo.take(1):
-        own = lines if files is None else S.only_sources(lines, now.join(F.broadcast(todo), "date", "left_semi"))
+        known = files is not None and bool(now.join(F.broadcast(todo), "date", "left_anti").take(1))  # otherwise every file is needed
+        own = S.only_sources(lines, now.join(F.broadcast(todo), "date", "left_semi")) if known else lines
         own = own.where(S.day_range_filter(start, end)).join(wanted, S.file_day_key("file_name") == F.col("_wanted"), "left_semi")
         replace_days(spark, output, daily_title_totals_frame(own, **cleaning), todo, TOTALS)
     touched = todo.union(gone).union(now.where("not done").select("date")).distinct()
