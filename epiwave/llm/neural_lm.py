@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from copy import copy
+from itertools import repeat
 from math import ceil, log
 
 import numpy as np
@@ -34,47 +35,57 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _shares(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, rows: np.ndarray, grads: dict | None, name: str):
-    """Log of the chosen columns' softmax, and with grads the gradient of its negative by h."""
+def _shares(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, bounded: bool, grads: tuple | None):
+    """Log of the chosen columns' softmax, and with grads (by weights, by bias) the gradient of its negative by h."""
     logits = h @ weights
     logits += bias
-    if np.abs(weights).sum(0).max() + bias.max() > 80:  # states lie between -1 and 1, so otherwise nothing can overflow
+    if not bounded:
         logits -= logits.max(1, keepdims=True)
-    picked = logits[rows, chosen]
+    at = np.arange(0, logits.size, logits.shape[1]) + chosen
+    picked = logits.take(at)
     np.exp(logits, out=logits)
     total = logits @ np.ones(logits.shape[1], np.float32)
     out = picked - np.log(total)
     if grads is None:
         return out, None
-    logits /= total[:, None]
-    logits[rows, chosen] -= 1
-    grads[name] += h.T @ logits
-    grads[f"{name}_bias"] += np.ones(len(logits), np.float32) @ logits
+    logits *= (1 / total)[:, None]
+    logits.ravel()[at] -= 1
+    by_weights, by_bias = grads
+    by_weights += h.T @ logits
+    by_bias += np.ones(len(logits), np.float32) @ logits
     return out, logits @ weights.T
 
 
 class GatedModel:
-    """One layer of gated recurrent units over word numbers; words are dealt to classes by frequency."""
+    """One layer of gated recurrent units over word numbers.
+
+    ``vocabulary`` has the most frequent word first. Classes are runs of it that grow with the rank, so
+    that frequent words share theirs with few others and most predictions need few columns.
+    """
 
     def __init__(self, vocabulary: list[bytes], hidden: int = 24, classes: int = 32, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.ids = {w: i + 1 for i, w in enumerate(vocabulary)}
-        size, self.hidden, self.classes = len(vocabulary) + 1, hidden, classes
-        self.each = ceil(size / classes)  # words a class
+        size, self.hidden = len(vocabulary) + 1, hidden
+        self.cuts = np.unique(np.ceil(size * (np.arange(classes + 1) / classes) ** 2).astype(int))  # where classes begin and end
+        classes = len(self.cuts) - 1
+        self.kind = np.repeat(np.arange(classes, dtype=np.int16), np.diff(self.cuts))
         new = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         self.p = {"embed": new(size, 3 * hidden), "recur": new(hidden, 3 * hidden), "bias": np.zeros(3 * hidden, np.float32),
                   "class": new(hidden, classes), "class_bias": np.zeros(classes, np.float32),
-                  "word": new(classes, hidden, self.each), "word_bias": np.zeros((classes, self.each), np.float32)}
-        self.p["word_bias"].ravel()[size:] = -1e4  # places without a word
+                  "word": new(hidden, size), "word_bias": np.zeros(size, np.float32)}
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        get = self.ids.get
-        return np.fromiter((get(w, OTHER) for w in words), np.int32, len(words))
+        return np.fromiter(map(self.ids.get, words, repeat(OTHER)), np.int32, len(words))
 
     def gates(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Update gate, reset gate and new state apart, so that each is one piece of memory: what words add to them, and states."""
-        return [np.ascontiguousarray(x) for x in np.split(self.p["embed"] + self.p["bias"], 3, 1)], [
-            np.ascontiguousarray(x) for x in np.split(self.p["recur"], 3, 1)]
+        """Update gate, reset gate and new state apart, so that each is one piece of memory: what words add to them, and states.
+
+        Both gates are halved, as their sigmoid is taken by way of the hyperbolic tangent of half the sum.
+        """
+        halves = np.repeat(np.array([0.5, 0.5, 1], np.float32), self.hidden)
+        return [np.ascontiguousarray(x) for x in np.split((self.p["embed"] + self.p["bias"]) * halves, 3, 1)], [
+            np.ascontiguousarray(x) for x in np.split(self.p["recur"] * halves, 3, 1)]
 
     def step(self, h: np.ndarray, previous: np.ndarray, gates: tuple[list[np.ndarray], list[np.ndarray]]) -> tuple[np.ndarray, tuple]:
         """The state after reading one word in each text; h is the state before it."""
@@ -83,8 +94,7 @@ class GatedModel:
         inner = h @ states[2]
         for gate, r in ((update, states[0]), (reset, states[1])):
             gate += h @ r
-            gate *= 0.5
-            np.tanh(gate, out=gate)  # the sigmoid by way of the hyperbolic tangent
+            np.tanh(gate, out=gate)
             gate *= 0.5
             gate += 0.5
         new += reset * inner
@@ -96,17 +106,19 @@ class GatedModel:
 
     def log_chances(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None):
         """Natural log of the targets' probabilities; with grads, also the gradient of their negative sum by h."""
-        kind, place = target % self.classes, target // self.classes
-        order = np.argsort(kind.astype(np.int16), kind="stable")  # by class, so each class's rows lie together
-        h, kind, place, rows = h.take(order, 0), kind[order], place[order], np.arange(len(target))
-        cuts = np.searchsorted(kind, np.arange(self.classes + 1)).tolist()
-        chances, back = _shares(h, self.p["class"], self.p["class_bias"], kind, rows, grads, "class")
-        for c, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            if a < b:
-                own = {k: v[c] for k, v in grads.items() if k in ("word", "word_bias")} if grads is not None else None
-                within, more = _shares(h[a:b], self.p["word"][c], self.p["word_bias"][c], place[a:b], rows[:b - a], own, "word")
+        p, kind = self.p, self.kind.take(target)
+        # States lie between -1 and 1, so with such weights no exponential can overflow.
+        bounded = all(np.abs(p[k]).sum(0).max() + p[f"{k}_bias"].max() < 80 for k in ("class", "word"))
+        order = np.argsort(kind, kind="stable")  # by class, so each class's rows lie together
+        h, kind, target = h.take(order, 0), kind.take(order), target.take(order)
+        rows = np.searchsorted(kind, np.arange(len(self.cuts))).tolist()
+        chances, back = _shares(h, p["class"], p["class_bias"], kind, bounded, grads and (grads["class"], grads["class_bias"]))
+        for a, b, low, high in zip(rows, rows[1:], self.cuts.tolist(), self.cuts[1:].tolist(), strict=False):
+            if a < b and high - low > 1:
+                own = grads and (grads["word"][:, low:high], grads["word_bias"][low:high])
+                within, more = _shares(h[a:b], p["word"][:, low:high], p["word_bias"][low:high], target[a:b] - low, bounded, own)
                 chances[a:b] += within
-                if grads is not None:
+                if grads:
                     back[a:b] += more
         out = np.empty_like(chances)
         out[order] = chances
@@ -133,7 +145,7 @@ class GatedModel:
         grads = {k: np.zeros_like(v) for k, v in self.p.items()}
         _, back = self.log_chances(np.concatenate(states), target.T.ravel(), grads)
         back = back.reshape(length, batch, n)
-        later, turned = np.zeros_like(h), [np.ascontiguousarray(r.T) for r in gates[1]]
+        later, turned = np.zeros_like(h), [np.ascontiguousarray(r.T) for r in np.split(self.p["recur"], 3, 1)]
         to_update, to_reset, to_new, to_inner = np.empty((4, length, batch, n), np.float32)
         for i in reversed(range(length)):
             before, update, reset, new, inner = saved[i]
@@ -203,29 +215,34 @@ class GatedModel:
                 self.p[k] -= g
             at += length
 
-    def score(self, rows: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
-        """Natural log-likelihood of each row of word numbers, states carried from window to window to its end."""
+    def score(self, rows: list[np.ndarray], window: int = 16384, together: int = 1024) -> np.ndarray:
+        """Natural log-likelihood of each row of word numbers, its state carried from the first word to the last.
+
+        ``together`` texts of similar length are read side by side, and their states turned into chances
+        ``window`` words at a time: few enough to stay in the processor's cache.
+        """
         out = np.zeros(len(rows))
         order = np.argsort([-len(r) for r in rows], kind="stable")
         gates, end = self.gates(), self.ids.get(END, OTHER)
-        for begin in range(0, len(rows), together):  # of similar length, and few enough to stay in the processor's cache
-            own = order[begin:begin + together]
+        for begin in range(0, len(rows), together):
+            own = order[begin:begin + together].tolist()
             lengths = np.array([len(rows[i]) for i in own])
-            h, last, sums = np.zeros((len(own), self.hidden), np.float32), np.full(len(own), end), np.zeros(len(own))
-            for at in range(0, int(lengths[0]), window):
-                live = int((lengths > at).sum())
-                target = np.full((live, window), OTHER, np.int32)
-                for j, i in enumerate(own[:live].tolist()):
-                    part = rows[i][at:at + window]
-                    target[j, :len(part)] = part
-                states, h, last = [], h[:live], last[:live]
-                for i in range(window):
-                    h, _ = self.step(h, last, gates)
-                    last = target[:, i]
-                    states.append(h)
-                chances = self.log_chances(np.concatenate(states), target.T.ravel()).reshape(window, live)
-                sums[:live] += np.where(np.arange(window)[:, None] + at < lengths[:live], chances, 0).sum(0)
-            out[own] = sums
+            live = len(own) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")  # texts with a word at each place
+            starts = np.cumsum(live) - live
+            # All first words, then all second words, and so on; texts that have ended leave no gap.
+            target, chances = np.empty(lengths.sum(), np.int32), np.empty(lengths.sum(), np.float32)
+            for j, i in enumerate(own):
+                target[starts[:len(rows[i])] + j] = rows[i]
+            h, last, states, done = np.zeros((len(own), self.hidden), np.float32), np.full(len(own), end), [], 0
+            for a, n in zip(starts.tolist(), live.tolist(), strict=True):
+                h, _ = self.step(h[:n], last[:n], gates)
+                last = target[a:a + n]
+                states.append(h)
+                if a + n - done >= window or a + n == len(target):
+                    chances[done:a + n] = self.log_chances(np.concatenate(states), target[done:a + n])
+                    states, done = [], a + n
+            for j, i in enumerate(own):
+                out[i] = chances[starts[:len(rows[i])] + j].sum(dtype=float)
         return out
 
 
@@ -270,7 +287,8 @@ def count_words(texts: DataFrame) -> DataFrame:
                                               "part": pa.array(own.values(), pa.int64())})
 
     parts = texts.select("block", "text", "learn").mapInArrow(count, "block int, word binary, part long")
-    by_block, word = parts.groupBy("word", "block").agg(F.sum("part").alias("part")), Window.partitionBy("word")
+    # Dealt by word alone, both the sums by block and those over all blocks find their rows in place after one shuffle.
+    by_block, word = parts.repartition("word").groupBy("word", "block").agg(F.sum("part").alias("part")), Window.partitionBy("word")
     return by_block.select("block", "word", F.sum("part").over(word).alias("n"), (F.min("block").over(word) == F.col("block")).alias("first"))
 
 

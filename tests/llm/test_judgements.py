@@ -127,7 +127,7 @@ def test_model_is_a_distribution_and_carries_its_state():
     assert model.score([row], window=7)[0] == pytest.approx(model.score([row, row[:5]], window=64)[0], rel=1e-4)
 
 
-def plain_log_likelihood(p, row, end, classes):
+def plain_log_likelihood(p, row, end, cuts):
     """One word after the other, in double precision, straight from the model's definition."""
     import numpy as np
     sigmoid = lambda x: 1 / (1 + np.exp(-x))
@@ -137,8 +137,9 @@ def plain_log_likelihood(p, row, end, classes):
         x, r = p["embed"][last] + p["bias"], h @ p["recur"]
         update, reset = sigmoid(x[:n] + r[:n]), sigmoid(x[n:2 * n] + r[n:2 * n])
         h = h + update * (np.tanh(x[2 * n:] + reset * r[2 * n:]) - h)
-        kind, place = word % classes, word // classes
-        for logits, chosen in ((h @ p["class"] + p["class_bias"], kind), (h @ p["word"][kind] + p["word_bias"][kind], place)):
+        kind = next(c for c in range(len(cuts)) if cuts[c] <= word < cuts[c + 1])
+        own = slice(cuts[kind], cuts[kind + 1])
+        for logits, chosen in ((h @ p["class"] + p["class_bias"], kind), (h @ p["word"][:, own] + p["word_bias"][own], word - cuts[kind])):
             out += logits[chosen] - np.log(np.exp(logits).sum())
         last = word
     return out
@@ -151,12 +152,12 @@ def test_scores_and_gradients_equal_a_plain_restatement():
     model.p = {k: (v + 0.5 * rng.standard_normal(v.shape) * (v > -1e3)).astype(np.float32) for k, v in model.p.items()}
     end, p = model.ids[neural_lm.END], {k: v.astype(float) for k, v in model.p.items()}
     rows = [np.array([*rng.integers(0, 10, n), end], np.int32) for n in (0, 1, 7, 40, 3)]
-    assert np.allclose(model.score(rows, window=4, together=2), [plain_log_likelihood(p, r, end, 3) for r in rows], rtol=1e-4)
+    assert np.allclose(model.score(rows, window=4, together=2), [plain_log_likelihood(p, r, end, model.cuts) for r in rows], rtol=1e-4)
 
     target = np.array([[1, 2, end, 3, 4], [5, 5, 0, 7, 8]], np.int32)
     previous = np.c_[[end, end], target[:, :-1]]
     grads, _ = model.gradients(np.zeros((2, 5), np.float32), previous, target)
-    loss = lambda: -sum(plain_log_likelihood(p, r, end, 3) for r in target)
+    loss = lambda: -sum(plain_log_likelihood(p, r, end, model.cuts) for r in target)
     for name in p:
         for at in rng.integers(0, p[name].size, 12):
             if p[name].flat[at] > -1e3:
