@@ -70,11 +70,12 @@ def _forest(left: np.ndarray, right: np.ndarray, bits: int) -> tuple[np.ndarray,
     return nodes[tied], nodes[low[tied]]
 
 
-def link_fingerprints(distinct: DataFrame, *, bits: int = 4, tile: int = 1024) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, *, bits: int = 4, tile: int = 1024, together: int = 64) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``bits`` bits; ``distinct`` has one row for each.
 
     Not all pairs are returned, but enough that what they connect is the same. A
-    slice value shared by very many fingerprints is spread over many tiles and tasks.
+    slice value with more than ``together`` tiles deals them to parts of about that size, and each two
+    parts meet in a task of their own.
     """
     keyed = distinct.select("fingerprint", F.posexplode(F.array(
         *[F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit(mask)) for a, mask in _slices(bits)])).alias("slice", "value"))
@@ -102,9 +103,16 @@ def link_fingerprints(distinct: DataFrame, *, bits: int = 4, tile: int = 1024) -
 
     tiles = (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(cut, "slice int, value long, low int, high int, first long, prints binary").checkpoint())
-    other = tiles.select("slice", "value", *[F.col(c).alias(f"{c}_") for c in ("low", "high", "first", "prints")])
+    parts = tiles.groupBy("slice", "value").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("parts"))
+    dealt = tiles.join(parts, ["slice", "value"]).withColumn("part", F.pmod(F.xxhash64("first"), "parts").cast("int"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meeting = ["slice", "value", "one", "two"]
+    dealt = dealt.select("slice", "value", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"), "part", "low", "high", "first", "prints")
+    other = dealt.select(*meeting, *[F.col(c).alias(f"{c}_") for c in ("part", "low", "high", "first", "prints")])
     near = (F.col("low_") - F.col("high") <= bits) & (F.col("low") - F.col("high_") <= bits) & (F.col("first") <= F.col("first_"))
-    return tiles.join(other, ["slice", "value"]).filter(near).select("prints", "prints_").mapInArrow(compare, "a long, b long")
+    # Tiles of one part see each other at every meeting of theirs, and are compared at one.
+    here = (F.least("part", "part_") == F.col("one")) & (F.greatest("part", "part_") == F.col("two"))
+    return dealt.join(other, meeting).filter(near & here).select("prints", "prints_").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, *, width: int = 4, bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
