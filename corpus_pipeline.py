@@ -32,12 +32,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and one row where rows repeat."""
     # Ids may be null or repeat, so a row is known by its id and a hash of its text.
-    key = F.struct(F.coalesce(F.col("doc_id"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("hash"))
-    keyed = docs.withColumn("__key", key)
-    rows = simhash.near_duplicate_groups(keyed, id_col="__key").groupBy("__key", "component_id").count().filter("__key = component_id").checkpoint()
-    once = keyed.join(rows.filter("count = 1").select("__key"), "__key", "left_semi")
-    repeated = keyed.join(rows.filter("count > 1").select("__key"), "__key", "left_semi").dropDuplicates(["__key"])
-    return once.unionByName(repeated).select(docs.columns)
+    key = F.struct(F.coalesce(F.col("document.doc_id"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("hash"))
+    keyed = _packed(docs).withColumn("key", key)
+    rows = simhash.near_duplicate_groups(keyed, id_col="key").groupBy("key", "component_id").count().filter("key = component_id").checkpoint()
+    once = keyed.join(rows.filter("count = 1").select("key"), "key", "left_semi")
+    repeated = keyed.join(rows.filter("count > 1").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return _unpacked(once.unionByName(repeated), docs.columns)
 
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
