@@ -2,7 +2,9 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, one_of_each_group, run
 
 
 def test_stages_on_odd_rows(spark, tmp_path):
@@ -19,3 +21,10 @@ def test_stages_on_odd_rows(spark, tmp_path):
     ids = [r.doc_id for r in out]
     assert sorted(i for i in ids if i is not None) == [*range(80), 401] and ids.count(None) == 1
     assert all(r.decodes_exactly for r in out) and len(STAGES) == 5
+
+
+def test_columns_named_like_helpers_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "f g h i j")], "doc_id long, text string")
+    docs = docs.select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in ("key", "__key", "document", "component_id", "count")])
+    kept = one_of_each_group(spark, docs, "").orderBy("doc_id").collect()
+    assert kept == docs.where("doc_id <> 2").orderBy("doc_id").collect()
